@@ -82,3 +82,19 @@ def with_parent(df: DataFrame, id_col: str, parent_col: str,
             c = F.coalesce(c, F.lit(defaults[dst]))
         out_cols.append(c.alias(dst))
     return joined.select(*out_cols)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+                  ) -> DataFrame:
+    """Join on equal keys, NULL matching NULL; keeps the left key columns only.
+
+    The right side's keys are renamed first, so the two sides may derive from
+    the same DataFrame.
+    """
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for c in keys:
+        e = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in keys])

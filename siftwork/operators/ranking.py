@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siftwork.operators.joins import join_on_keys
+
 
 def top_n(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], n: int,
           rank_col: str | None = None) -> DataFrame:
@@ -55,9 +57,7 @@ def ranks_by_value(df: DataFrame, by: Sequence[str], value: str, tie_break: str,
         *by, value,
         F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__ahead"),
         F.count(F.lit(1)).over(w).alias("__values_ahead"))
-    joined = df.join(counts, [df[b].eqNullSafe(counts[b]) for b in by]
-                     + [df[value].eqNullSafe(counts[value])], "inner")
-    joined = joined.select(*[df[c] for c in df.columns], "__ahead", "__values_ahead")
+    joined = join_on_keys(df, counts, [*by, value])
     if "row_number" in kinds:
         wt = Window.partitionBy(*grp, F.col(value)).orderBy(F.col(tie_break).asc())
         joined = joined.withColumn(

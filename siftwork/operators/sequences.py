@@ -16,15 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_UNB = Window.unboundedPreceding
-
+from siftwork.operators.joins import join_on_keys
 
-def _nullsafe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+_UNB = Window.unboundedPreceding
 
 
 def _bucketed_rows_sum(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
@@ -38,8 +32,7 @@ def _bucketed_rows_sum(df: DataFrame, value: str, order_by: Sequence[str], by: S
     totals = x.groupBy(*keys).agg(F.sum(value).alias("__bsum"))
     w_b = Window.partitionBy(*by).orderBy("__b").rowsBetween(_UNB, -1)
     offsets = totals.select(*keys, F.sum("__bsum").over(w_b).alias("__off"))
-    joined = x.join(offsets, _nullsafe_on(x, offsets, keys), "inner").select(
-        *[x[c] for c in x.columns], offsets["__off"])
+    joined = join_on_keys(x, offsets, keys)
     total = F.when(F.col("__local").isNull() & F.col("__off").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__off"), F.lit(0)))
     return joined.withColumn(out, total).drop("__b", "__local", "__off")
@@ -71,8 +64,7 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[str], out: str,
     per_key = per_key.withColumn("__kb", bucket)
     summed = _bucketed_rows_sum(per_key, "__kv", order_by, by, F.col("__kb"), out).drop(
         "__kv", "__kb")
-    joined = df.join(summed, _nullsafe_on(df, summed, keys), "inner").select(
-        *[df[c] for c in df.columns], summed[out])
+    joined = join_on_keys(df, summed, keys)
     return joined.withColumn(out, F.col(out).cast(result_type))
 
 
