@@ -41,3 +41,19 @@ def shared_root(spark: SparkSession) -> str:
 def table_dir(spark: SparkSession, *parts: str) -> str:
     """A stable location for a written table, below the shared root."""
     return os.path.join(shared_root(spark), "siftwork", *parts)
+
+
+def source_key(base_dir: str) -> str:
+    """A folder name identifying one source folder, so that tables built from
+    different sources never share a location."""
+    import hashlib
+
+    tail = os.path.basename(os.path.normpath(base_dir)) or "root"
+    safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tail)
+    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:10]
+    return f"{safe}-{digest}"
+
+
+def output_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Default location of the table ``name`` built from the tables in ``base_dir``."""
+    return table_dir(spark, "tables", source_key(base_dir), name)
