@@ -25,12 +25,18 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 
 
 def repeat_counts(df: DataFrame, name: str) -> DataFrame:
-    """One row: the table's rows, its distinct rows (NULLs equal) and the repeats."""
-    total = df.agg(F.count(F.lit(1)).alias("row_count"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return total.crossJoin(distinct).select(
-        F.lit(name).alias("table_name"), "row_count", "distinct_rows",
-        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"))
+    """One row: the table's rows, its distinct rows (NULLs equal) and the repeats.
+
+    One pass: rows are grouped by all their columns (partially per partition
+    before the shuffle), then the groups and their sizes are added up.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return groups.agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
+                      ).select(
+        F.lit(name).alias("table_name"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "distinct_rows",
+        (F.coalesce("row_count", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias(
+            "repeated_rows"))
 
 
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:

@@ -1,33 +1,56 @@
 """Summary tables built from the raw logs and written for dashboards.
 
-Each rollup is written partitioned by its period column. A full run replaces
-the whole table. A run over a range of periods recomputes those periods from
-the raw data and replaces exactly their partitions (dynamic partition
-overwrite), so a run stopped midway and started again leaves the same table as
-one clean run. Each job returns the rows read back from the written table.
+A rollup holds one row per period (and key), so its files are grouped by
+month: one folder per month keeps the file count small at any scale. A full
+run replaces the whole table. A run over a range of days recomputes those days
+from the raw data; the months they fall in are rewritten with the stored rows
+of their other days kept as they were (dynamic partition overwrite), so
+exactly the requested days change, and a run stopped midway and started again
+leaves the same table as one clean run. Each job returns the rows read back
+from the written table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from siftwork.functions.expressions import day, in_period, month_start
 from siftwork.plans.sales import DAILY_SALES_SQL, MONTHLY_SALES_SQL, daily_sales, monthly_sales
-from siftwork.sources.storage import output_dir
+from siftwork.sources.storage import output_dir, shared_root
 from siftwork.sources.tables import read_table
 
 
-def write_periods(rows: DataFrame, path: str, period: str, ranged: bool) -> None:
-    """Write ``rows`` partitioned by ``period``.
+def write_periods(rows: DataFrame, path: str, day_col: str, schema: str,
+                  replaced: Column | DataFrame | None = None) -> None:
+    """Write day-keyed ``rows`` into month folders at ``path``.
 
-    ``ranged`` replaces only the partitions present in ``rows``; otherwise the
-    whole table is replaced.
+    ``replaced`` names the days that ``rows`` recomputes, as a condition on
+    ``day_col`` or as a DataFrame of those days in a column ``__day``. Only the
+    months holding those days are rewritten, and their stored rows for other
+    days are carried over unchanged.
     """
-    writer = rows.repartition(period).write.partitionBy(period).mode("overwrite")
-    if ranged:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    spark = rows.sparkSession
+    rows = rows.withColumn("month", F.trunc(day_col, "month"))
+    if replaced is None:
+        rows.repartition("month").write.partitionBy("month").mode("overwrite").parquet(path)
+        return
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        months = rows.select("month").distinct()
+        kept = stored.join(F.broadcast(months), "month", "left_semi")
+        if isinstance(replaced, DataFrame):
+            kept = kept.join(F.broadcast(replaced), F.col(day_col) == F.col("__day"), "left_anti")
+        else:
+            kept = kept.where(~replaced)
+        shared_root(spark)
+        rows = kept.unionByName(rows).checkpoint(eager=True)
+    (rows.repartition("month").write.partitionBy("month").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def read_periods(spark: SparkSession, path: str, schema: str, where: Column | None = None
@@ -36,7 +59,7 @@ def read_periods(spark: SparkSession, path: str, schema: str, where: Column | No
     return out.where(where) if where is not None else out
 
 
-_DAILY_SCHEMA = "order_count bigint, daily_revenue decimal(28,2), order_date date"
+_DAILY_SCHEMA = "order_date date, order_count bigint, daily_revenue decimal(28,2), month date"
 
 
 def daily_sales_rollup(spark: SparkSession, base: str, out: str | None = None,
@@ -51,14 +74,14 @@ def daily_sales_rollup(spark: SparkSession, base: str, out: str | None = None,
     if start or end:
         period = in_period("order_date", day(start or "0001-01-01"), day(end or "9999-12-31"))
         orders = orders.where(period)
-    write_periods(daily_sales(orders), path, "order_date", ranged=period is not None)
+    write_periods(daily_sales(orders), path, "order_date", _DAILY_SCHEMA, period)
     return read_periods(spark, path, _DAILY_SCHEMA, period).select(
         "order_date", "order_count", "daily_revenue")
 
 
 DAILY_SALES_ROLLUP_SQL = DAILY_SALES_SQL
 
-_MONTHLY_SCHEMA = "order_count bigint, monthly_revenue decimal(28,2), sales_month date"
+_MONTHLY_SCHEMA = "sales_month date, order_count bigint, monthly_revenue decimal(28,2), month date"
 
 
 def monthly_sales_rollup(spark: SparkSession, base: str, out: str | None = None,
@@ -77,14 +100,15 @@ def monthly_sales_rollup(spark: SparkSession, base: str, out: str | None = None,
         hi = month_start(day(end_month or "9999-12-01"))
         orders = orders.where(in_period("order_date", lo, hi))
         period = in_period("sales_month", lo, hi)
-    write_periods(monthly_sales(orders), path, "sales_month", ranged=period is not None)
+    write_periods(monthly_sales(orders), path, "sales_month", _MONTHLY_SCHEMA, period)
     return read_periods(spark, path, _MONTHLY_SCHEMA, period).select(
         "sales_month", "order_count", "monthly_revenue")
 
 
 MONTHLY_SALES_ROLLUP_SQL = MONTHLY_SALES_SQL
 
-_CAMPAIGN_SCHEMA = "campaign_id bigint, clicks bigint, conversions bigint, activity_date date"
+_CAMPAIGN_SCHEMA = ("campaign_id bigint, activity_date date, clicks bigint, conversions bigint, "
+                    "month date")
 
 
 def campaign_days(logs: DataFrame) -> DataFrame:
@@ -106,13 +130,16 @@ def campaign_daily_rollup(spark: SparkSession, base: str, out: str | None = None
     """
     path = out or output_dir(spark, base, "campaign_daily")
     logs = read_table(spark, base, "app_logs")
-    ranged = received_since is not None
-    if ranged:
+    replaced = None
+    if received_since is not None:
         touched = (logs.where(F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz"))
                    .select(F.to_date("logged_at").alias("__day")).distinct())
+        shared_root(spark)
+        touched = touched.checkpoint(eager=True)
         logs = logs.join(F.broadcast(touched), F.to_date("logged_at") == F.col("__day"),
                          "left_semi")
-    write_periods(campaign_days(logs), path, "activity_date", ranged=ranged)
+        replaced = touched
+    write_periods(campaign_days(logs), path, "activity_date", _CAMPAIGN_SCHEMA, replaced)
     return read_periods(spark, path, _CAMPAIGN_SCHEMA).select(
         "campaign_id", "activity_date", "clicks", "conversions")
 
