@@ -79,6 +79,7 @@ def jobs_with_reference_sql():
             if attr.endswith("_SQL") and isinstance(value, str):
                 name = attr[: -len("_SQL")].lower()
                 job = getattr(mod, name, None)
-                if inspect.isfunction(job):
+                if inspect.isfunction(job) and list(
+                        inspect.signature(job).parameters)[:2] == ["spark", "base"]:
                     out.append((name, job, value))
     return sorted(out, key=lambda t: t[0])
