@@ -21,29 +21,35 @@ def above_mean(df: DataFrame, value: str, by: Sequence[str] = (),
 
     The test is made exactly, without dividing: ``value * n * den > sum * num``,
     where ``n`` and ``sum`` count and add the non-NULL values of the group. With
-    no ``by`` the group is the whole table, reduced to one row and joined as a
-    broadcast (its size is one row whatever the data).
+    no ``by`` the group is the whole table: ``n`` and ``sum`` are scalar
+    subqueries over one aggregated row. With ``by`` the per-group statistics are
+    joined back on the group key.
     """
     stats = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.count(value).alias("__n"), F.sum(value).alias("__sum"))
     if by:
-        joined = df.join(stats, list(by), "inner")
+        rows = df.join(stats, list(by), "inner")
+        n, total = F.col("__n"), F.col("__sum")
     else:
-        joined = df.crossJoin(F.broadcast(stats))
-    lhs = F.col(value).cast("decimal(38,2)") * F.col("__n") * F.lit(factor_den)
-    rhs = F.col("__sum").cast("decimal(38,2)") * F.lit(factor_num)
-    return joined.where(F.col(value).isNotNull() & (lhs > rhs)).drop("__n", "__sum")
+        rows = df
+        n, total = stats.select("__n").scalar(), stats.select("__sum").scalar()
+    lhs = F.col(value).cast("decimal(38,2)") * n * F.lit(factor_den)
+    rhs = total.cast("decimal(38,2)") * F.lit(factor_num)
+    out = rows.where(F.col(value).isNotNull() & (lhs > rhs))
+    return out.drop("__n", "__sum") if by else out
 
 
 def conversion_rate(cohort: DataFrame, conversions: DataFrame, user: str, by: str,
                     converted: Column | None = None, cohort_user: str | None = None,
-                    ) -> DataFrame:
+                    unique_cohort: bool = False) -> DataFrame:
     """Cohort rows per ``by`` value, how many distinct cohort users converted, and the rate.
 
     ``converted`` selects the qualifying conversion rows. The converting users
     are reduced to a distinct set before the join, so the join carries one row
     per user however many conversions they have. A NULL ``by`` group forms its
-    own row and is given 0 conversions.
+    own row and is given 0 conversions. With ``unique_cohort`` (each cohort
+    user on one row, as a key guarantees) converted rows are simply counted,
+    which saves the extra shuffle of a distinct count.
 
     Returns ``by, total_signups, converted_users, conversion_rate_pct``.
     """
@@ -54,30 +60,43 @@ def conversion_rate(cohort: DataFrame, conversions: DataFrame, user: str, by: st
                   .withColumn("__hit", F.lit(True)))
     joined = cohort.join(converters, cohort[cohort_user] == converters["__user"], "left")
     counted = F.when(F.col(by).isNotNull() & F.col("__hit"), F.col(cohort_user))
+    converted_users = F.count(counted) if unique_cohort else F.count_distinct(counted)
     out = joined.groupBy(by).agg(
-        F.count(F.lit(1)).alias("total_signups"),
-        F.count_distinct(counted).alias("converted_users"))
+        F.count(F.lit(1)).alias("total_signups"), converted_users.alias("converted_users"))
     return out.withColumn(
         "conversion_rate_pct",
         percent(F.col("converted_users"), F.col("total_signups")))
 
 
-def distinct_count(df: DataFrame, c: str, alias: str) -> DataFrame:
-    """One row holding the exact number of distinct non-NULL values of ``c``."""
-    return df.agg(F.count_distinct(c).alias(alias))
+def tagged_ids(stages: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The ids of every stage stacked as (``__stage``, ``__id``), NULL ids dropped."""
+    parts = [df.select(F.lit(name).alias("__stage"), F.col(c).cast("bigint").alias("__id"))
+             .where(F.col("__id").isNotNull()) for name, (df, c) in stages.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def one_row(per_stage: DataFrame, names: Sequence[str], value: str, zero) -> DataFrame:
+    """Turn (``__stage``, value) rows into one row with a column per stage."""
+    return per_stage.agg(*[
+        F.coalesce(F.max(F.when(F.col("__stage") == name, F.col(value))), F.lit(zero)).alias(name)
+        for name in names])
 
 
 def funnel(stages: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row of independent stage sizes, each the distinct users of its table.
+    """One row of independent stage sizes, each the exact distinct ids of its table.
 
-    Each stage is reduced to a one-row aggregate on its own; the one-row results
-    are then combined, so no table is joined to another.
+    The stages' ids are stacked with their stage name, counted distinct per
+    stage in one aggregation (partial per partition, then per (stage, id)),
+    and the few per-stage counts are turned into one row; no table is joined
+    to another.
     """
-    out = None
-    for name, (df, c) in stages.items():
-        one = distinct_count(df, c, name)
-        out = one if out is None else out.crossJoin(one)
-    return out
+    per_stage = tagged_ids(stages).groupBy("__stage").agg(
+        F.count_distinct("__id").alias("__n"))
+    return one_row(per_stage, list(stages), "__n", 0).select(
+        *[F.col(n).cast("bigint").alias(n) for n in stages])
 
 
 def revenue_per_item(items: DataFrame, sales: DataFrame, key: str, price: str,

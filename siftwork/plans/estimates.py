@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siftwork.operators.aggregates import one_row, tagged_ids
+from siftwork.sources.storage import shared_root
 from siftwork.sources.tables import read_table
 
 LG_K = 14
@@ -38,12 +40,12 @@ def daily_active_users_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def funnel_counts_approx(spark: SparkSession, base: str) -> DataFrame:
     """The one-row funnel with estimated distinct counts per stage."""
-    def est(table: str, c: str, name: str) -> DataFrame:
-        return read_table(spark, base, table).agg(distinct_estimate(c).alias(name))
-
-    out = (est("customers", "customer_id", "signups_estimate")
-           .crossJoin(est("app_logs", "user_id", "active_users_estimate"))
-           .crossJoin(est("subscriptions", "user_id", "paying_users_estimate")))
+    stages = {"signups_estimate": (read_table(spark, base, "customers"), "customer_id"),
+              "active_users_estimate": (read_table(spark, base, "app_logs"), "user_id"),
+              "paying_users_estimate": (read_table(spark, base, "subscriptions"), "user_id")}
+    per_stage = tagged_ids(stages).groupBy("__stage").agg(
+        distinct_estimate("__id").alias("__est"))
+    out = one_row(per_stage, list(stages), "__est", 0.0)
     rate = F.when(F.col("signups_estimate") > 0,
                   F.lit(100.0) * F.col("paying_users_estimate") / F.col("signups_estimate"))
     return out.withColumn("paying_conversion_rate", rate)
@@ -94,11 +96,15 @@ def top_movies_approx(spark: SparkSession, base: str, share: float = 0.01,
     views = read_table(spark, base, "watch_history").dropDuplicates().select(
         "movie_id", F.col("watch_time_minutes").alias("minutes"))
     summaries = views.mapInPandas(_misra_gries(counters), _SUMMARY)
-    total = summaries.where(F.col("movie_id").isNull()).agg(F.sum("minutes").alias("__t"))
-    est = (summaries.where(F.col("movie_id").isNotNull()).groupBy("movie_id")
-           .agg(F.sum("minutes").alias("__m")))
-    j = est.crossJoin(F.broadcast(total))
-    slack = F.col("__t") / F.lit(counters + 1)
-    return j.where(F.col("__m") >= F.lit(share) * F.col("__t") - slack).select(
+    # Partition summaries added up per movie; the NULL movie holds the exact
+    # total. The merged table (at most counters x partitions rows) is
+    # checkpointed so that the data pass runs once for both uses below.
+    shared_root(spark)
+    merged = summaries.groupBy("movie_id").agg(F.sum("minutes").alias("__m")).checkpoint(
+        eager=True)
+    total = merged.where(F.col("movie_id").isNull()).select("__m").scalar()
+    est = merged.where(F.col("movie_id").isNotNull())
+    slack = total / F.lit(counters + 1)
+    return est.where(F.col("__m") >= F.lit(share) * total - slack).select(
         "movie_id", F.col("__m").cast("double").alias("est_minutes"),
-        (F.col("__m") / F.col("__t")).cast("double").alias("share"))
+        (F.col("__m") / total).cast("double").alias("share"))

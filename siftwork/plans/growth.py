@@ -20,6 +20,7 @@ from siftwork.sources.tables import read_table
 
 
 def _signups_2026(spark: SparkSession, base: str) -> DataFrame:
+    # customer_id is the key of customers, so each signup is one row.
     return read_table(spark, base, "customers").where(in_year("signup_date", 2026))
 
 
@@ -32,7 +33,7 @@ def paid_conversion_by_channel(spark: SparkSession, base: str) -> DataFrame:
     subs = read_table(spark, base, "subscriptions")
     paid = fold("plan_type").isNotNull() & (fold("plan_type") != F.lit("FREE"))
     out = conversion_rate(_signups_2026(spark, base), subs, "user_id", "channel",
-                          converted=paid, cohort_user="customer_id")
+                          converted=paid, cohort_user="customer_id", unique_cohort=True)
     return out.select("channel", "total_signups", "converted_users",
                       "conversion_rate_pct").orderBy(
         F.col("conversion_rate_pct").desc_nulls_last(), F.col("channel").asc_nulls_first())
@@ -57,7 +58,7 @@ def conversion_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Share of 2026 signups per source code with any subscription at all."""
     subs = read_table(spark, base, "subscriptions")
     out = conversion_rate(_signups_2026(spark, base), subs, "user_id", "source",
-                          cohort_user="customer_id")
+                          cohort_user="customer_id", unique_cohort=True)
     return out.select("source", "total_signups", "converted_users",
                       "conversion_rate_pct").orderBy(
         F.col("conversion_rate_pct").desc_nulls_last(), F.col("source").asc_nulls_first())
