@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.expressions import at_least
 from siftwork.operators.aggregates import above_mean, revenue_per_item
 from siftwork.operators.ranking import top_n
+from siftwork.plans.sqlbits import pct
 from siftwork.sources.tables import read_table
 
 
@@ -132,3 +133,36 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_
 FROM c a JOIN c b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 5
 """
+
+
+def course_completion_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Per course category: enrolments, completed and refunded ones, and the completion rate.
+
+    Status labels are folded (trimmed, upper-cased). Enrolments naming no
+    course are left out. Enrolments are counted per course first, so the join
+    to the catalogue carries one row per course.
+    """
+    from siftwork.functions.expressions import fold, percent
+
+    status = fold("status")
+    per_course = read_table(spark, base, "enrollments").groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count(F.when(status == "COMPLETED", 1)).alias("__done"),
+        F.count(F.when(status == "REFUNDED", 1)).alias("__refunded"))
+    courses = read_table(spark, base, "courses").select("course_id", "category")
+    per_cat = courses.join(per_course, "course_id", "inner").groupBy("category").agg(
+        F.sum("__n").cast("bigint").alias("enrollments"),
+        F.sum("__done").cast("bigint").alias("completed"),
+        F.sum("__refunded").cast("bigint").alias("refunded"))
+    return per_cat.withColumn("completion_rate_pct",
+                              percent(F.col("completed"), F.col("enrollments")))
+
+
+COURSE_COMPLETION_BY_CATEGORY_SQL = f"""
+WITH e AS (SELECT c.category, upper(trim(e.status)) AS s FROM enrollments e
+           JOIN courses c ON c.course_id = e.course_id)
+SELECT category, count(*) AS enrollments, count(*) FILTER (WHERE s = 'COMPLETED') AS completed,
+       count(*) FILTER (WHERE s = 'REFUNDED') AS refunded,
+       {pct("count(*) FILTER (WHERE s = 'COMPLETED')", 'count(*)')} AS completion_rate_pct
+FROM e GROUP BY category
+"""

@@ -115,3 +115,39 @@ SELECT customer_id, payment_date AS transaction_date, payment_id AS transaction_
            AS cumulative_spend
 FROM (SELECT DISTINCT * FROM payments)
 """
+
+
+def payment_method_mix_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and payment method: settled amount and its share of the month, in percent.
+
+    A payment is settled when its folded status is PROCESSED or COMPLETED and
+    it has an amount; repeated deliveries count once. A NULL method forms its
+    own group. The month totals come from a window over the small
+    (month, method) table.
+    """
+    from pyspark.sql import Window
+
+    from siftwork.functions.expressions import percent
+
+    p = distinct_payments(spark, base).where(
+        label_is("status", "PROCESSED", "Completed") & F.col("amount").isNotNull())
+    per = p.groupBy(month_start("payment_date").alias("payment_month"), "payment_method").agg(
+        F.sum("amount").cast(MONEY).alias("total_amount"))
+    month_total = F.sum("total_amount").over(Window.partitionBy("payment_month"))
+    return per.withColumn("share_pct", percent(F.col("total_amount"), month_total, money=True))
+
+
+PAYMENT_METHOD_MIX_MONTHLY_SQL = """
+WITH p AS (SELECT CAST(date_trunc('month', payment_date) AS DATE) AS payment_month, payment_method,
+                  sum(amount) AS total_amount
+           FROM (SELECT DISTINCT * FROM payments)
+           WHERE upper(trim(status)) IN ('PROCESSED', 'COMPLETED') AND amount IS NOT NULL
+           GROUP BY 1, 2),
+t AS (SELECT *, sum(total_amount) OVER (PARTITION BY payment_month) AS month_total FROM p)
+SELECT payment_month, payment_method, CAST(total_amount AS DECIMAL(28,2)) AS total_amount,
+       CASE WHEN month_total = 0 THEN NULL ELSE CAST(CAST(sign(total_amount) * sign(month_total)
+            * ((20000 * abs(CAST(total_amount * 100 AS HUGEINT)) + abs(CAST(month_total * 100 AS HUGEINT)))
+               // (2 * abs(CAST(month_total * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100
+            AS DECIMAL(10,2)) END AS share_pct
+FROM t
+"""

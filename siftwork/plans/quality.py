@@ -55,33 +55,46 @@ DUPLICATE_DELIVERY_REPORT_SQL = "\nUNION ALL\n".join(
     f"AS repeated_rows" for t in RAW_TABLES)
 
 
-def reference_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-                     child_name: str) -> DataFrame:
-    """One row: child rows checked, NULL references, and references naming no parent.
-
-    The parent keys are reduced to a distinct set before the outer join, so the
-    join never multiplies child rows.
+def reference_counts(children: list[tuple[str, str, DataFrame]], parent: DataFrame,
+                     parent_column: str) -> DataFrame:
+    """Per reference to one parent key: child rows, NULL references, dangling references.
+
+    The references of every child table that points at this parent are stacked
+    with their (table, column) tag and matched against the parent's distinct
+    keys in one join, so each parent table is read and shuffled once however
+    many tables point at it.
     """
     keys = parent.select(F.col(parent_column).alias("__key")).where(
         F.col("__key").isNotNull()).distinct().withColumn("__found", F.lit(True))
-    j = child.select(F.col(column).alias("__ref")).join(
-        keys, F.col("__ref") == F.col("__key"), "left")
-    return j.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count(F.when(F.col("__ref").isNull(), 1)).alias("null_refs"),
-        F.count(F.when(F.col("__ref").isNotNull() & F.col("__found").isNull(), 1)).alias(
-            "orphan_refs"),
-    ).select(F.lit(child_name).alias("child_table"), F.lit(column).alias("child_column"),
-             "rows_checked", "null_refs", "orphan_refs")
+    spark = parent.sparkSession
+    refs = None
+    for name, column, child in children:
+        tag = [F.lit(name).alias("child_table"), F.lit(column).alias("child_column")]
+        part = child.select(*tag, F.col(column).alias("__ref"), F.lit(1).alias("__w"))
+        # one weightless row per reference, so an empty child still reports zeros
+        marker = spark.range(1).select(*tag, F.lit(None).cast("bigint").alias("__ref"),
+                                       F.lit(0).alias("__w"))
+        part = part.unionByName(marker)
+        refs = part if refs is None else refs.unionByName(part)
+    j = refs.join(keys, F.col("__ref") == F.col("__key"), "left")
+    w = F.col("__w")
+    return j.groupBy("child_table", "child_column").agg(
+        F.sum(w).cast("bigint").alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("__ref").isNull(), w)), F.lit(0)).cast("bigint").alias(
+            "null_refs"),
+        F.coalesce(F.sum(F.when(F.col("__ref").isNotNull() & F.col("__found").isNull(), w)),
+                   F.lit(0)).cast("bigint").alias("orphan_refs"))
 
 
 def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
     """For each reference between tables, rows pointing at nothing or at a missing row."""
-    parts = [reference_counts(read_table(spark, base, c), cc, read_table(spark, base, p), pc, c)
-             for c, cc, p, pc in REFERENCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    by_parent: dict[tuple[str, str], list[tuple[str, str, DataFrame]]] = {}
+    for c, cc, p, pc in REFERENCES:
+        by_parent.setdefault((p, pc), []).append((c, cc, read_table(spark, base, c)))
+    out = None
+    for (p, pc), children in by_parent.items():
+        part = reference_counts(children, read_table(spark, base, p), pc)
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -74,3 +74,33 @@ SELECT m.month,
      AND s.started_at < m.e AND (s.ended_at IS NULL OR s.ended_at >= m.e)), 0) AS DECIMAL(28,2)) AS mrr
 FROM m ORDER BY m.month
 """
+
+
+def plan_churn_90d(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
+    """Per paid plan: subscriptions started, those ended within ``days`` days, and the rate.
+
+    The plan is the trimmed, upper-cased plan type; unknown and FREE plans are
+    left out. A subscription churns when it has ended before
+    ``started_at + days``.
+    """
+    from siftwork.functions.expressions import percent
+
+    subs = read_table(spark, base, "subscriptions")
+    plan = F.upper(F.trim("plan_type"))
+    paid = subs.where(plan.isNotNull() & (plan != "FREE")).withColumn("plan", plan)
+    churned = F.col("ended_at").isNotNull() & (
+        F.col("ended_at") < F.col("started_at") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    out = paid.groupBy("plan").agg(F.count(F.lit(1)).alias("started"),
+                                   F.count(F.when(churned, 1)).alias("churned_90d"))
+    return out.withColumn("churn_rate_pct", percent(F.col("churned_90d"), F.col("started")))
+
+
+PLAN_CHURN_90D_SQL = """
+WITH s AS (SELECT upper(trim(plan_type)) AS plan,
+                  (ended_at IS NOT NULL AND ended_at < started_at + INTERVAL 90 DAY) AS churned
+           FROM subscriptions WHERE upper(trim(plan_type)) <> 'FREE')
+SELECT plan, count(*) AS started, count(*) FILTER (WHERE churned) AS churned_90d,
+       CAST(CAST((20000 * count(*) FILTER (WHERE churned) + count(*)) // (2 * count(*))
+                 AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS churn_rate_pct
+FROM s GROUP BY plan
+"""
