@@ -83,3 +83,24 @@ def jobs_with_reference_sql():
                         inspect.signature(job).parameters)[:2] == ["spark", "base"]:
                     out.append((name, job, value))
     return sorted(out, key=lambda t: t[0])
+
+
+def scan_output_rows(df) -> list[int]:
+    """Rows produced by each Parquet scan of ``df`` after running it (from Spark's metrics)."""
+    df.collect()
+    out = []
+
+    def walk(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return walk(node.plan())
+        if name == "FileSourceScanExec":
+            out.append(node.metrics().get("numOutputRows").get().value())
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return out

@@ -85,18 +85,38 @@ def test_heavy_hitter_summary_bound(spark):
         assert exact - total / (k + 1) * 3 <= est <= exact
 
 
-def test_layout_copy_skips_other_folders_and_row_groups(spark, data_root, tmp_path):
+@pytest.mark.parametrize("job,table", [
+    (layouts.layout_users_recent, "customers"), (layouts.layout_orders_by_store, "shop_orders"),
+    (layouts.layout_covering_payments, "payments"), (layouts.layout_covering_payroll, "employees")])
+def test_layout_copy_is_read_selectively(spark, data_root, tmp_path, job, table):
+    from oracle import scan_output_rows
+
     base = os.path.join(data_root, "sf0.01")
-    out = layouts.layout_orders_by_store(spark, base, out=str(tmp_path / "copy"))
-    rows = out.collect()
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or rows is not None
-    copy = spark.read.parquet(str(tmp_path / "copy"))
-    files_all = len(copy.inputFiles())
-    picked = copy.where((F.col("store_key") == 101) & (F.col("status_key") == "SHIPPED"))
-    picked.collect()
-    assert 0 < len(picked.select(F.input_file_name()).distinct().collect()) < files_all
-    assert all(r["order_id"] is not None for r in rows)
+    out = job(spark, base, out=str(tmp_path / "copy"))
+    scanned = scan_output_rows(out)
+    total = read_table(spark, base, table).count()
+    assert len(scanned) == 1 and scanned[0] < total
+
+
+def test_estimates_stay_within_their_bounds(spark, data_root):
+    for data_set in ("sf0.01", "odd"):
+        base = os.path.join(data_root, data_set)
+        est = {r[0]: r[1] for r in estimates.daily_active_users_approx(spark, base).collect()}
+        exact = {r[0]: r[1] for r in growth.daily_active_users(spark, base).collect() if r[1]}
+        assert set(est) == set(exact)
+        assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+        f_est = estimates.funnel_counts_approx(spark, base).collect()[0]
+        f = growth.funnel_counts(spark, base).collect()[0]
+        for a, b in zip(f_est[:3], f[:3]):
+            assert abs(a - b) <= 0.05 * b
+        views = spark.read.parquet(os.path.join(base, "watch_history.parquet")).dropDuplicates()
+        per = {r[0]: r[1] or 0 for r in views.groupBy("movie_id").agg(
+            F.sum("watch_time_minutes")).collect()}
+        total = sum(per.values())
+        got = {r[0]: r[1] for r in estimates.top_movies_approx(spark, base).collect()}
+        assert {m for m, v in per.items() if v >= 0.01 * total} <= set(got)
+        assert not {m for m, v in per.items() if v < 0.005 * total} & set(got)
+        assert all(abs(got[m] - per[m]) <= 0.01 * per[m] for m in got)
 
 
 def test_daily_rollup_rerun_replaces_only_the_range(spark, tmp_path):
