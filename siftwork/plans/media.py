@@ -33,7 +33,7 @@ def top_aggregate_per_group(spark: SparkSession, base: str) -> DataFrame:
 
 
 TOP_AGGREGATE_PER_GROUP_SQL = """
-WITH t AS (SELECT user_id, movie_id, sum(watch_time_minutes) AS total_watch_time,
+WITH t AS (SELECT user_id, movie_id, CAST(sum(watch_time_minutes) AS BIGINT) AS total_watch_time,
                   max(watched_at) AS last_watched
            FROM (SELECT DISTINCT * FROM watch_history) GROUP BY 1, 2),
 k AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY total_watch_time DESC NULLS LAST,

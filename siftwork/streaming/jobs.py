@@ -281,7 +281,8 @@ FROM shop_orders WHERE upper(trim(status)) IN ('COMPLETED', 'SHIPPED') GROUP BY
 """
 
 WATCH_TOTALS_STREAM_SQL = """
-SELECT user_id, movie_id, sum(watch_time_minutes) AS total_watch_time, max(watched_at) AS last_watched
+SELECT user_id, movie_id, CAST(sum(watch_time_minutes) AS BIGINT) AS total_watch_time,
+       max(watched_at) AS last_watched
 FROM (SELECT DISTINCT * FROM watch_history) GROUP BY 1, 2
 """
 
