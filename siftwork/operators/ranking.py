@@ -36,7 +36,8 @@ def top_n(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], n: int,
 
 
 def ranks_by_value(df: DataFrame, by: Sequence[str], value: str, tie_break: str,
-                   kinds: Sequence[str] = ("row_number", "dense_rank", "rank")) -> DataFrame:
+                   kinds: Sequence[str] = ("row_number", "dense_rank", "rank"),
+                   tie_width: int = 1 << 16) -> DataFrame:
     """Rank rows within ``by`` groups by ``value`` descending, NULL values last.
 
     ``row_number`` orders ties by ``tie_break`` ascending; ``dense_rank`` and
@@ -47,7 +48,10 @@ def ranks_by_value(df: DataFrame, by: Sequence[str], value: str, tie_break: str,
     for each value the number of rows with a higher value (``rank - 1``) and the
     number of higher distinct values (``dense_rank - 1``); the counts are joined
     back on (group, value). ``row_number`` adds each row's position among its
-    ties, a window over one (group, value) only.
+    ties: a running count in ``tie_break`` order inside (group, value),
+    bucketed by ``floor(tie_break / tie_width)`` so that a value shared by a
+    large share of the rows is numbered by many tasks. ``tie_break`` must be a
+    unique integer column.
     """
     grp = [F.col(b) for b in by]
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__cnt"))
@@ -59,9 +63,14 @@ def ranks_by_value(df: DataFrame, by: Sequence[str], value: str, tie_break: str,
         F.count(F.lit(1)).over(w).alias("__values_ahead"))
     joined = join_on_keys(df, counts, [*by, value])
     if "row_number" in kinds:
-        wt = Window.partitionBy(*grp, F.col(value)).orderBy(F.col(tie_break).asc())
+        from siftwork.operators.sequences import running_sum
+
+        joined = running_sum(joined.withColumn("__one", F.lit(1)), "__one", [tie_break],
+                             "__pos", by=[*by, value], frame="rows",
+                             bucket=F.floor(F.col(tie_break) / F.lit(tie_width)),
+                             result_type="bigint")
         joined = joined.withColumn(
-            "row_number", (F.col("__ahead") + F.row_number().over(wt)).cast("int"))
+            "row_number", (F.col("__ahead") + F.col("__pos")).cast("int")).drop("__one", "__pos")
     if "dense_rank" in kinds:
         joined = joined.withColumn("dense_rank", (F.col("__values_ahead") + 1).cast("int"))
     if "rank" in kinds:

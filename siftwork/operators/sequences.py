@@ -85,26 +85,41 @@ def previous_row_growth(df: DataFrame, value: str, order_by: str, by: Sequence[s
     return out.withColumn(pct_col, growth)
 
 
-def sequence_gaps(df: DataFrame, c: str, width: int = 1 << 20,
+def sequence_gaps(df: DataFrame, c: str, width: int = 1 << 20, row_id: str | None = None,
                   n_col: str = "n", next_col: str = "next_n") -> DataFrame:
     """Positions where the next number of the sorted sequence is not this one plus 1.
 
-    NULLs are ignored and repeats kept: a repeated number reports ``(n, n)``
-    once per extra copy, a skip reports ``(n, m)``, and the last number reports
-    nothing. Numbers are bucketed by ``floor(n / width)``; the successor of a
-    bucket's last number is the first number of the next non-empty bucket.
+    NULLs are ignored and repeats kept: a number held by k rows reports
+    ``(n, n)`` k - 1 times, a skip reports ``(n, m)``, and the last number
+    reports nothing.
+
+    The numbers are first counted per distinct value (partial aggregation, so
+    a number repeated on a large share of the rows costs one row per input
+    partition). Skips come from the distinct values, bucketed by
+    ``floor(n / width)``: the successor of a bucket's last value is the first
+    value of the next non-empty bucket. Repeats come from the rows themselves:
+    every row except the one with the smallest ``row_id`` of its number yields
+    ``(n, n)``, found by joining the rows to the per-number minimum, so no
+    window ever holds the copies of one number. Without ``row_id`` a
+    generated id is used.
     """
-    x = df.where(F.col(c).isNotNull()).select(F.col(c).alias("__n"))
-    x = x.withColumn("__b", F.floor(F.col("__n") / F.lit(width)))
+    rows = df.where(F.col(c).isNotNull())
+    rid = F.col(row_id) if row_id else F.monotonically_increasing_id()
+    rows = rows.select(F.col(c).alias("__n"), rid.alias("__id"))
+    per = rows.groupBy("__n").agg(F.min("__id").alias("__first_id"))
+    d = per.select("__n").withColumn("__b", F.floor(F.col("__n") / F.lit(width)))
     w = Window.partitionBy("__b").orderBy("__n")
-    x = x.withColumn("__next", F.lead("__n", 1).over(w))
-    firsts = x.groupBy("__b").agg(F.min("__n").alias("__first"))
+    d = d.withColumn("__next", F.lead("__n", 1).over(w))
+    firsts = d.groupBy("__b").agg(F.min("__n").alias("__first"))
     firsts = firsts.select(
         "__b", F.lead("__first", 1).over(Window.orderBy("__b")).alias("__next_first"))
-    x = x.join(firsts, "__b", "inner")
+    d = d.join(firsts, "__b", "inner")
     nxt = F.coalesce(F.col("__next"), F.col("__next_first"))
-    return (x.select(F.col("__n").alias(n_col), nxt.alias(next_col))
-            .where(F.col(next_col).isNotNull() & (F.col(next_col) != F.col(n_col) + 1)))
+    skips = (d.select(F.col("__n").alias(n_col), nxt.alias(next_col))
+             .where(F.col(next_col).isNotNull() & (F.col(next_col) != F.col(n_col) + 1)))
+    repeats = (rows.join(per, "__n", "inner").where(F.col("__id") != F.col("__first_id"))
+               .select(F.col("__n").alias(n_col), F.col("__n").alias(next_col)))
+    return skips.unionByName(repeats)
 
 
 def sequence_islands(df: DataFrame, c: str, width: int = 1 << 20) -> DataFrame:

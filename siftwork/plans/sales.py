@@ -314,7 +314,7 @@ SELECT store_id, sales_month, order_count, revenue, prev_revenue,
 
 def sequence_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Places where the sorted invoice numbers skip or repeat a number."""
-    return seq.sequence_gaps(orders(spark, base), "invoice_number",
+    return seq.sequence_gaps(orders(spark, base), "invoice_number", row_id="order_id",
                          n_col="missing_after_invoice_number",
                          next_col="next_actual_invoice_number")
 

@@ -107,6 +107,9 @@ def test_gaps_and_islands_match_brute_force(spark, width):
     df = spark.createDataFrame([(n,) for n in nums], "n bigint")
     gaps = sorted(tuple(r) for r in sequence_gaps(df, "n", width=width).collect())
     assert gaps == _gaps_brute(nums)
+    with_ids = df.withColumn("id", F.monotonically_increasing_id())
+    assert sorted(tuple(r) for r in sequence_gaps(with_ids, "n", width=width, row_id="id")
+                  .collect()) == _gaps_brute(nums)
     islands = sorted(tuple(r) for r in sequence_islands(df, "n", width=width).collect())
     assert islands == _islands_brute(nums)
     distinct = {n for n in nums if n is not None}
@@ -169,7 +172,7 @@ def test_ranks_by_value_match_window_functions(spark):
     rows = [(i, rnd.choice([10, 20, None]), rnd.choice([None, 1, 2, 2, 3, 3, 3, 9]))
             for i in range(120)]
     df = spark.createDataFrame(rows, "id bigint, g bigint, v bigint")
-    got = ranks_by_value(df, ["g"], "v", "id")
+    got = ranks_by_value(df, ["g"], "v", "id", tie_width=8)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.select("id", F.row_number().over(w.orderBy(F.col("v").desc_nulls_last(), "id"))
                      .alias("row_number"), F.dense_rank().over(w).alias("dense_rank"),
