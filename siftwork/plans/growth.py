@@ -7,11 +7,10 @@ results in DuckDB SQL over views named like the tables, for testing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.expressions import (day, fold, in_day, in_period, in_year,
-                                            month_start, percent, ts)
+from siftwork.functions.expressions import fold, in_day, in_year, month_start, percent, ts
 from siftwork.operators.aggregates import conversion_rate, funnel
 from siftwork.operators.ranking import top_n
 from siftwork.operators.sequences import date_runs, sessionize

@@ -7,13 +7,11 @@ running totals, the growth report and the written rollup tables.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.expressions import (above, at_least, day, in_day, in_period, in_year,
-                                            label_is, month_start, percent, tier)
+from siftwork.functions.expressions import (at_least, day, in_day, in_period, label_is,
+                                            month_start, percent, tier)
 from siftwork.operators.aggregates import above_mean
 from siftwork.operators.ranking import at_group_max, top_n
 from siftwork.operators.reshape import pivot_sum, to_long

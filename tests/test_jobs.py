@@ -4,11 +4,10 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from siftwork.plans import curation, customers, estimates, growth, layouts, rollups, sales
+from siftwork.plans import curation, customers, estimates, growth, layouts, rollups
 from siftwork.sources.tables import SCHEMAS, SchemaMismatch, read_table
 from siftwork.streaming import jobs
 
