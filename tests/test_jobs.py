@@ -224,3 +224,50 @@ def test_watermark_stream_drops_rows_behind_the_watermark(spark, tmp_path):
     got = {r[0]: r[1] for r in jobs.hourly_events_watermark_stream(
         spark, os.path.join(landing, "*"), out).collect()}
     assert got[T0] == 1
+
+
+def test_curated_orders_and_quarantine_split_every_order(spark, tmp_path):
+    # made-up customers and orders: a known, a missing and an unknown customer
+    customers_rows = [(1, "a", "A", "B", None, None, None, None, None, dt.date(2026, 1, 1), T0, None)]
+    d = dt.date(2026, 2, 2)
+    base = write_tables(spark, str(tmp_path / "t"), {
+        "customers": customers_rows,
+        "shop_orders": [order(1, 1, d, status=" shipped "), order(2, None, d), order(3, 77, d)]})
+    out = str(tmp_path / "cur")
+    curated = curation.curate_shop_orders(spark, base, out=out)
+    assert [(r["order_id"], r["status"]) for r in curated.collect()] == [(1, "SHIPPED")]
+    assert "product_rating" not in curated.columns
+    quarantine = {r["order_id"]: r["reason"] for r in
+                  spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert quarantine == {2: "missing customer", 3: "unknown customer"}
+
+
+def test_curated_payments_drop_repeats_and_quarantine_missing_amounts(spark, tmp_path):
+    # made-up ledger rows: one payment delivered twice, one without an amount
+    p = (10, 1, 1, " credit ", "VISA", "processed", dt.date(2026, 1, 5), T0, Decimal("5.00"))
+    q = (11, 1, 1, "Wire", None, "Completed", dt.date(2026, 1, 6), T0, None)
+    base = write_tables(spark, str(tmp_path / "t"), {"payments": [p, p, q]})
+    out = str(tmp_path / "cur")
+    rows = curation.curate_payments(spark, base, out=out).collect()
+    assert [(r["payment_id"], r["payment_type"], r["status"]) for r in rows] == [
+        (10, "CREDIT", "PROCESSED")]
+    assert [r["payment_id"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()
+            ] == [11]
+
+
+def test_quality_reports_count_repeats_and_broken_references(spark, tmp_path):
+    from siftwork.plans import quality
+
+    d = dt.date(2026, 2, 2)
+    customers_rows = [(1, "a", "A", "B", None, None, None, None, None, d, T0, None)]
+    base = write_tables(spark, str(tmp_path / "t"), {
+        "customers": customers_rows,
+        "shop_orders": [order(1, 1, d), order(2, None, d), order(3, 77, d), order(3, 77, d)]})
+    dup = {r["table_name"]: (r["row_count"], r["distinct_rows"], r["repeated_rows"])
+           for r in quality.duplicate_delivery_report(spark, base).collect()}
+    assert dup["shop_orders"] == (4, 3, 1) and dup["app_logs"] == (0, 0, 0)
+    refs = {(r[0], r[1]): tuple(r[2:]) for r in
+            quality.orphan_reference_report(spark, base).collect()}
+    assert len(refs) == 12
+    assert refs[("shop_orders", "customer_id")] == (4, 1, 2)
+    assert refs[("app_logs", "user_id")] == (0, 0, 0)
