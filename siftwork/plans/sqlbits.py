@@ -1,6 +1,6 @@
-"""Fragments of DuckDB SQL shared by the reference queries of the jobs.
+"""Fragments of DuckDB SQL shared by the ``*_SQL`` checking queries of the jobs.
 
-The reference queries state each job's result independently of the Spark code.
+The checking queries state each job's result independently of the Spark code.
 Rounding is written with integer arithmetic so that ties round half away from
 zero exactly as the jobs do.
 """

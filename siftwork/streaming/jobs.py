@@ -259,7 +259,7 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
                                "purchase_count bigint, bucket int").drop("bucket")
 
 
-# Reference queries: after the whole table has landed, each stream's table
+# Checking queries: after the whole table has landed, each stream's table
 # equals these batch results.
 CAMPAIGN_COUNTS_STREAM_SQL = """
 SELECT campaign_id, CAST(logged_at AS DATE) AS activity_date,
