@@ -126,3 +126,39 @@ def run_until_caught_up(df: DataFrame, sink: PartitionUpsert | None, checkpoint:
         writer = writer.format("parquet").option("path", path)
     query: StreamingQuery = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+class ChangelogAppend:
+    """``foreachBatch`` sink that appends each batch's changed rows as a changelog.
+
+    Update-mode aggregates emit one row per changed key with its new absolute
+    value. The rows go to their own folder ``batch_id=<n>``, replaced if the
+    same batch is replayed after a failure, so nothing stored is ever
+    rewritten and a batch costs only its own changes however large the table
+    grows. :func:`latest_per_key` reads the current table back.
+    """
+
+    def __init__(self, path: str, finalize: Callable[[DataFrame], DataFrame] | None = None):
+        self.path = path
+        self.finalize = finalize
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self.finalize(batch) if self.finalize else batch
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
+         .partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self.path))
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
+                   ) -> DataFrame:
+    """The current table of a changelog: per key, the row of the latest batch.
+
+    ``schema`` lists the stored columns (without ``batch_id``). One aggregation
+    with partial aggregation per partition, so a key changed in many batches
+    is reduced before the shuffle.
+    """
+    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
+    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])

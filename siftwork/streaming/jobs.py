@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from siftwork.functions.expressions import label_is
-from siftwork.streaming.io import (PartitionUpsert, as_instant, bucket_of, from_micros,
-                                   landing_stream, micros, run_until_caught_up)
+from siftwork.streaming.io import (ChangelogAppend, PartitionUpsert, as_instant, bucket_of,
+                                   from_micros, landing_stream, latest_per_key, micros,
+                                   run_until_caught_up)
 
 USER_BUCKETS = 64
 
@@ -113,20 +114,20 @@ def order_revenue_stream(spark: SparkSession, landing: str, out: str, glob: str
 
 def watch_totals_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
                         files_per_batch: int | None = None) -> DataFrame:
-    """Total minutes and last viewing per (user, movie), updated as viewings land."""
+    """Total minutes and last viewing per (user, movie), updated as viewings land.
+
+    The table is a changelog of the changed pairs of each batch; the current
+    totals are the latest row per pair.
+    """
     table, ckpt = _paths(out)
     views = landing_stream(spark, landing, "watch_history", glob, files_per_batch)
     totals = views.dropDuplicates().groupBy("user_id", "movie_id").agg(
         F.sum("watch_time_minutes").alias("total_watch_time"),
         F.max("watched_at").alias("last_watched"))
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.withColumn("bucket", bucket_of("user_id", USER_BUCKETS))
-
-    run_until_caught_up(totals, PartitionUpsert(table, ["user_id", "movie_id"], "bucket", finish),
-                        ckpt)
-    return _read(spark, table, "user_id bigint, movie_id bigint, total_watch_time bigint, "
-                               "last_watched timestamp_ntz, bucket int").drop("bucket")
+    run_until_caught_up(totals, ChangelogAppend(table), ckpt)
+    return latest_per_key(spark, table, "user_id bigint, movie_id bigint, total_watch_time bigint, "
+                                        "last_watched timestamp_ntz", ["user_id", "movie_id"])
 
 
 def login_latest_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
@@ -147,12 +148,11 @@ def login_latest_stream(spark: SparkSession, landing: str, out: str, glob: str =
 
     def finish(b: DataFrame) -> DataFrame:
         return b.select("user_id", F.col("best.device").alias("device_type"),
-                        F.col("best.at").alias("login_timestamp"),
-                        bucket_of("user_id", USER_BUCKETS).alias("bucket"))
+                        F.col("best.at").alias("login_timestamp"))
 
-    run_until_caught_up(best, PartitionUpsert(table, ["user_id"], "bucket", finish), ckpt)
-    return _read(spark, table, "user_id bigint, device_type string, login_timestamp timestamp_ntz,"
-                               " bucket int").drop("bucket")
+    run_until_caught_up(best, ChangelogAppend(table, finish), ckpt)
+    return latest_per_key(spark, table, "user_id bigint, device_type string, "
+                                        "login_timestamp timestamp_ntz", ["user_id"])
 
 
 def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str,

@@ -1,4 +1,4 @@
-"""Comparison of a job's DataFrame with its DuckDB reference query."""
+"""Comparison of a job's DataFrame with its DuckDB checking query."""
 
 from __future__ import annotations
 
