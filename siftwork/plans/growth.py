@@ -14,7 +14,7 @@ from siftwork.functions.expressions import fold, in_day, in_year, month_start, p
 from siftwork.operators.aggregates import conversion_rate, funnel
 from siftwork.operators.ranking import top_n
 from siftwork.operators.sequences import date_runs, sessionize
-from siftwork.plans.sqlbits import pct
+from siftwork.plans.sqlbits import mean, pct
 from siftwork.sources.tables import read_table
 
 
@@ -290,3 +290,60 @@ SELECT user_id, min(logged_at) AS session_start, max(logged_at) AS session_end,
        count(*) AS event_count, count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
 FROM g GROUP BY user_id, sid
 """
+
+
+def cohort_revenue_ltv(spark: SparkSession, base: str) -> DataFrame:
+    """Per signup-month cohort and month since signup: sales, cumulative sales and
+    cumulative sales per cohort customer (lifetime value to date).
+
+    Completed or shipped orders (any spelling) of cohort customers count from
+    the signup month on. Orders are summed per (customer, month) before they
+    meet the customers; the running total runs over the small
+    (cohort, month) table.
+    """
+    from pyspark.sql import Window
+
+    from siftwork.functions.expressions import label_is, mean_half_up
+
+    customers = read_table(spark, base, "customers").where(F.col("signup_date").isNotNull())
+    cohorts = customers.select("customer_id", month_start("signup_date").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    sales = (read_table(spark, base, "shop_orders")
+             .where(label_is("status", "Completed", "Shipped") & F.col("customer_id").isNotNull())
+             .groupBy("customer_id", month_start("order_date").alias("order_month"))
+             .agg(F.sum("order_amount").alias("__amt")))
+    joined = cohorts.join(sales, "customer_id", "inner").where(
+        F.col("order_month") >= F.col("cohort_month"))
+    per = joined.groupBy("cohort_month", F.months_between("order_month", "cohort_month")
+                         .cast("int").alias("months_since_signup")).agg(
+        F.coalesce(F.sum("__amt"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    w = (Window.partitionBy("cohort_month").orderBy("months_since_signup")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = per.join(sizes, "cohort_month", "inner").withColumn(
+        "cumulative_revenue", F.sum("revenue").over(w).cast("decimal(28,2)"))
+    return out.select("cohort_month", "months_since_signup", "cohort_size", "revenue",
+                      "cumulative_revenue",
+                      mean_half_up(F.col("cumulative_revenue"), F.col("cohort_size"))
+                      .alias("ltv_per_customer"))
+
+
+COHORT_REVENUE_LTV_SQL = f"""
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
+           FROM customers WHERE signup_date IS NOT NULL),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+o AS (SELECT c.cohort_month,
+             CAST(date_diff('month', c.cohort_month, CAST(date_trunc('month', o.order_date) AS DATE))
+                  AS INTEGER) AS months_since_signup,
+             o.order_amount
+      FROM shop_orders o JOIN c ON c.customer_id = o.customer_id
+      WHERE upper(trim(o.status)) IN ('COMPLETED', 'SHIPPED')
+        AND date_trunc('month', o.order_date) >= c.cohort_month),
+r AS (SELECT cohort_month, months_since_signup,
+             CAST(coalesce(sum(order_amount), 0) AS DECIMAL(28,2)) AS revenue FROM o GROUP BY 1, 2),
+k AS (SELECT r.*, s.cohort_size,
+             CAST(sum(revenue) OVER (PARTITION BY r.cohort_month ORDER BY months_since_signup)
+                  AS DECIMAL(28,2)) AS cumulative_revenue
+      FROM r JOIN s USING (cohort_month))
+SELECT cohort_month, months_since_signup, cohort_size, revenue, cumulative_revenue,
+       {mean('cumulative_revenue', 'cohort_size')} AS ltv_per_customer FROM k
+"""
