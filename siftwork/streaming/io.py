@@ -1,12 +1,13 @@
 """Stream sources and sinks shared by the streaming jobs.
 
 Sources are Parquet files landing in a folder, read with the table's declared
-schema. The sink keeps an output table partitioned by one column and, for every
-micro-batch, rewrites only the partitions the batch touched: the rows the
-batch changed replace the stored rows with the same key, and every other row
-of those partitions is kept. Aggregates arrive in update mode as absolute
-values, so replaying a micro-batch after a failure writes the same partitions
-again and nothing is counted twice.
+schema. Two sinks keep output tables. ``PartitionUpsert`` serves small day-keyed
+tables: every micro-batch rewrites only the month folders it touched, the
+changed rows replacing the stored rows with the same key. ``ChangelogAppend``
+serves tables keyed by user: every micro-batch appends its changed rows in a
+folder of its own, and readers take the latest row per key. Aggregates arrive
+in update mode as absolute values, so replaying a micro-batch after a failure
+writes the same rows again and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -54,11 +55,6 @@ def as_instant(c: str | Column) -> Column:
     return F.timestamp_micros(micros(c))
 
 
-def bucket_of(c: str, buckets: int) -> Column:
-    """A stable hash bucket of a key column, used as the output partition."""
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
-
 def _read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -77,23 +73,17 @@ def _null_safe(keys: Sequence[str], prefix: str) -> Column:
 class PartitionUpsert:
     """``foreachBatch`` sink that upserts changed rows into a partitioned Parquet table.
 
-    ``keys`` identify a row; ``partition`` is the folder column (a date or a hash
-    bucket), so the set of partitions one batch touches is small and bounded.
-    ``replaces`` optionally widens what a changed row replaces: it receives the
-    stored rows and the changed rows (keys prefixed ``__n_``) and returns the
-    condition under which a stored row is dropped.
+    ``keys`` identify a row; ``partition`` is the folder column (a month of a
+    day-keyed table), so the set of partitions one batch touches is small and
+    bounded by the calendar.
     """
 
     def __init__(self, path: str, keys: Sequence[str], partition: str,
-                 finalize: Callable[[DataFrame], DataFrame] | None = None,
-                 replaces: Callable[[], Column] | None = None,
-                 replace_on: Sequence[str] | None = None):
+                 finalize: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
         self.keys = list(keys)
         self.partition = partition
         self.finalize = finalize
-        self.replaces = replaces
-        self.replace_on = list(replace_on) if replace_on else self.keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -106,10 +96,8 @@ class PartitionUpsert:
         if existing is not None:
             touched = changed.select(self.partition).distinct()
             stored = existing.join(F.broadcast(touched), self.partition, "left_semi")
-            probe = changed.select(*[F.col(c).alias(f"__n_{c}") for c in
-                                     dict.fromkeys([*self.replace_on, *self.keys])])
-            cond = self.replaces() if self.replaces else _null_safe(self.keys, "__n_")
-            kept = stored.join(probe, cond, "left_anti")
+            probe = changed.select(*[F.col(c).alias(f"__n_{c}") for c in self.keys])
+            kept = stored.join(probe, _null_safe(self.keys, "__n_"), "left_anti")
             changed = kept.unionByName(changed).checkpoint(eager=True)
         (changed.repartition(self.partition).write.partitionBy(self.partition)
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))

@@ -22,12 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from siftwork.functions.expressions import label_is
-from siftwork.streaming.io import (ChangelogAppend, PartitionUpsert, as_instant, bucket_of,
-                                   from_micros, landing_stream, latest_per_key, micros,
-                                   run_until_caught_up)
-
-USER_BUCKETS = 64
-
+from siftwork.streaming.io import (ChangelogAppend, PartitionUpsert, as_instant, from_micros,
+                                   landing_stream, latest_per_key, micros, run_until_caught_up)
 
 def _paths(out: str) -> tuple[str, str]:
     return os.path.join(out, "table"), os.path.join(out, "_checkpoint")
@@ -177,7 +173,7 @@ def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str,
 _SESSION_OUT = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("start_us", T.LongType()),
     T.StructField("end_us", T.LongType()), T.StructField("event_count", T.LongType()),
-    T.StructField("purchase_count", T.LongType())])
+    T.StructField("purchase_count", T.LongType()), T.StructField("removed", T.BooleanType())])
 _SESSION_STATE = T.StructType([
     T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType())),
     T.StructField("events", T.ArrayType(T.LongType())),
@@ -190,8 +186,9 @@ def _session_update(gap_us: int):
     The state holds the user's sessions as sorted (start, end, events,
     purchases) lists. New rows become one-row sessions; everything is sorted by
     start and swept once, merging neighbours whose gap is at most ``gap_us``.
-    Only sessions that are new or changed are emitted; a merged session covers
-    the stored sessions it absorbed.
+    Sessions that are new or changed are emitted, and a stored session whose
+    start no longer begins a session (it was absorbed by an earlier one) is
+    emitted once more, marked removed.
     """
     def update(key, frames: Iterator[pd.DataFrame], state):
         (user,) = key
@@ -212,13 +209,17 @@ def _session_update(gap_us: int):
             else:
                 merged.append([s, e, n, p])
         before = set(old)
-        changed = [m for m in merged if tuple(m) not in before]
+        starts = {m[0] for m in merged}
+        changed = [(*m, False) for m in merged if tuple(m) not in before]
+        changed += [(*o, True) for o in old if o[0] not in starts]
         state.update(([m[0] for m in merged], [m[1] for m in merged],
                       [m[2] for m in merged], [m[3] for m in merged]))
-        yield pd.DataFrame({"user_id": [user] * len(changed),
-                            "start_us": [m[0] for m in changed], "end_us": [m[1] for m in changed],
-                            "event_count": [m[2] for m in changed],
-                            "purchase_count": [m[3] for m in changed]}, dtype="int64")
+        cols = list(zip(*changed)) if changed else [()] * 5
+        out = pd.DataFrame({"user_id": [user] * len(changed), "start_us": cols[0],
+                            "end_us": cols[1], "event_count": cols[2], "purchase_count": cols[3]},
+                           dtype="int64")
+        out["removed"] = pd.Series([c[4] for c in changed], dtype="bool")
+        yield out
     return update
 
 
@@ -228,8 +229,10 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
     """User sessions (split at silences over ``gap_minutes``) maintained as logs land.
 
     A custom stateful operator keeps each user's sessions; a late row can
-    extend or join sessions already written, and the sink then replaces every
-    stored session of that user that the merged session overlaps.
+    extend or join sessions already written. The table is a changelog keyed
+    by (user, session start): changed sessions are appended, and a session
+    absorbed into an earlier one is appended once more as removed, so the
+    current sessions are the latest row per key that is not removed.
     """
     table, ckpt = _paths(out)
     logs = landing_stream(spark, landing, "app_logs", glob, files_per_batch)
@@ -243,20 +246,14 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
     def finish(b: DataFrame) -> DataFrame:
         return b.select("user_id", from_micros("start_us").alias("session_start"),
                         from_micros("end_us").alias("session_end"), "event_count",
-                        "purchase_count", bucket_of("user_id", USER_BUCKETS).alias("bucket"))
-
-    def overlaps():
-        return ((F.col("user_id") == F.col("__n_user_id"))
-                & (F.col("session_start") <= F.col("__n_session_end"))
-                & (F.col("session_end") >= F.col("__n_session_start")))
-
-    sink = PartitionUpsert(table, ["user_id", "session_start"], "bucket", finish,
-                           replaces=overlaps, replace_on=["user_id", "session_start",
-                                                          "session_end"])
-    run_until_caught_up(sessions, sink, ckpt)
-    return _read(spark, table, "user_id bigint, session_start timestamp_ntz, "
-                               "session_end timestamp_ntz, event_count bigint, "
-                               "purchase_count bigint, bucket int").drop("bucket")
+                        "purchase_count", "removed")
+
+    run_until_caught_up(sessions, ChangelogAppend(table, finish), ckpt)
+    current = latest_per_key(spark, table, "user_id bigint, session_start timestamp_ntz, "
+                                           "session_end timestamp_ntz, event_count bigint, "
+                                           "purchase_count bigint, removed boolean",
+                             ["user_id", "session_start"])
+    return current.where(~F.col("removed")).drop("removed")
 
 
 # Checking queries: after the whole table has landed, each stream's table
