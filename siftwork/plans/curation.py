@@ -87,7 +87,7 @@ def readable_json_object(c: str | Column) -> Column:
 _LOG_COLUMNS = [f.name for f in SCHEMAS["app_logs"].fields]
 _CURATED_LOG_SCHEMA = ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["app_logs"].fields
-) + ", is_late boolean, event_date date"
+) + ", is_late boolean, outcome string, event_date date"
 
 
 def _progress_path(root: str) -> str:
@@ -113,13 +113,15 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
                     incremental: bool = False) -> DataFrame:
     """Distinct, readable app log rows with normalised device, event date and a late flag.
 
-    Unreadable payloads go to a quarantine table. The curated rows are written
-    partitioned by event date. With ``incremental`` the job processes only the
-    event days touched by rows received after the last completed run: those
-    whole days are recomputed from the full log and their partitions replaced,
-    so repeats arriving in different runs still count once. The point reached
-    is recorded only after both tables are written, so a run stopped midway is
-    simply done again.
+    Unreadable payloads go to a quarantine table instead, with their columns
+    as stored. Both tables come from one pass (one de-duplication, one parse)
+    written partitioned by outcome and event date: ``<out>/outcome=logs`` is
+    the curated table and ``<out>/outcome=quarantine`` the quarantine. With
+    ``incremental`` the job processes only the event days touched by rows
+    received after the last completed run: those whole days are recomputed
+    from the full log and their partitions replaced, so repeats arriving in
+    different runs still count once. The point reached is recorded only after
+    the tables are written, so a run stopped midway is simply done again.
     """
     root = out or output_dir(spark, base, "curated_app_logs")
     logs = read_table(spark, base, "app_logs")
@@ -131,21 +133,27 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
                    .select(F.to_date("logged_at").alias("__day")).distinct())
         logs = logs.join(F.broadcast(touched), F.to_date("logged_at") == F.col("__day"),
                          "left_semi")
-    rows = logs.dropDuplicates().withColumn("event_date", F.to_date("logged_at"))
     ok = readable_json_object("payload")
-    curated = rows.where(ok).withColumns({
-        "device_type": F.lower(F.trim("device_type")),
-        "is_late": F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 24 HOURS")})
-    curated = curated.select(*_LOG_COLUMNS, "is_late", "event_date")
-    quarantine = rows.where(~ok)
-    for df, name in ((curated, "logs"), (quarantine, "quarantine")):
-        writer = df.repartition("event_date").write.partitionBy("event_date").mode("overwrite")
-        if ranged:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(os.path.join(root, name))
+    rows = logs.dropDuplicates().select(
+        *[F.when(ok, F.lower(F.trim("device_type"))).otherwise(F.col("device_type"))
+          .alias("device_type") if c == "device_type" else F.col(c) for c in _LOG_COLUMNS],
+        (F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 24 HOURS")).alias("is_late"),
+        F.to_date("logged_at").alias("event_date"),
+        F.when(ok, F.lit("logs")).otherwise(F.lit("quarantine")).alias("outcome"))
+    writer = (rows.repartition("outcome", "event_date").write
+              .partitionBy("outcome", "event_date").mode("overwrite"))
+    if ranged:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(root)
     _write_progress(spark, root, newest)
-    out_df = spark.read.schema(_CURATED_LOG_SCHEMA).parquet(os.path.join(root, "logs"))
-    return out_df.select(*_LOG_COLUMNS, "event_date", "is_late")
+    return curated_app_logs(spark, root).select(*_LOG_COLUMNS, "event_date", "is_late")
+
+
+def curated_app_logs(spark: SparkSession, root: str, outcome: str = "logs") -> DataFrame:
+    """Read the curated app logs written at ``root`` (or, with ``outcome='quarantine'``,
+    the quarantined rows)."""
+    return (spark.read.schema(_CURATED_LOG_SCHEMA).option("basePath", root)
+            .parquet(os.path.join(root, f"outcome={outcome}")))
 
 
 CURATE_APP_LOGS_SQL = """
