@@ -131,6 +131,7 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
     if ranged:
         touched = (logs.where(F.col("received_at") > F.lit(since).cast("timestamp_ntz"))
                    .select(F.to_date("logged_at").alias("__day")).distinct())
+        # one row per calendar day touched: bounded by the calendar, not the data
         logs = logs.join(F.broadcast(touched), F.to_date("logged_at") == F.col("__day"),
                          "left_semi")
     ok = readable_json_object("payload")

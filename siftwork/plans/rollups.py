@@ -42,6 +42,7 @@ def write_periods(rows: DataFrame, path: str, day_col: str, schema: str,
         stored = None
     if stored is not None:
         months = rows.select("month").distinct()
+        # sets of months and days: bounded by the calendar, not the data
         kept = stored.join(F.broadcast(months), "month", "left_semi")
         if isinstance(replaced, DataFrame):
             kept = kept.join(F.broadcast(replaced), F.col(day_col) == F.col("__day"), "left_anti")

@@ -95,6 +95,7 @@ class PartitionUpsert:
         existing = _read_existing(spark, self.path, changed.schema)
         if existing is not None:
             touched = changed.select(self.partition).distinct()
+            # the months one batch touched: bounded by the calendar, not the data
             stored = existing.join(F.broadcast(touched), self.partition, "left_semi")
             probe = changed.select(*[F.col(c).alias(f"__n_{c}") for c in self.keys])
             kept = stored.join(probe, _null_safe(self.keys, "__n_"), "left_anti")
