@@ -271,3 +271,18 @@ def test_quality_reports_count_repeats_and_broken_references(spark, tmp_path):
     assert len(refs) == 12
     assert refs[("shop_orders", "customer_id")] == (4, 1, 2)
     assert refs[("app_logs", "user_id")] == (0, 0, 0)
+
+
+def test_layout_rerun_replaces_the_copy(spark, tmp_path):
+    from siftwork.plans import layouts as lay
+
+    d = dt.date(2026, 3, 1)
+    first = write_tables(spark, str(tmp_path / "a"), {"shop_orders": [
+        order(1, 1, d, status="Shipped"), order(2, 1, d, status="shipped ", store=7)]})
+    second = write_tables(spark, str(tmp_path / "b"), {"shop_orders": [
+        order(3, 1, d, status=" SHIPPED"), order(4, None, d, status="Shipped"),
+        order(5, 1, dt.date(2025, 12, 31), status="Shipped")]})
+    out = str(tmp_path / "copy")
+    assert [r[0] for r in lay.layout_orders_by_store(spark, first, out=out).collect()] == [1]
+    assert [r[0] for r in lay.layout_orders_by_store(spark, second, out=out).collect()] == [3, 4]
+    assert spark.read.parquet(out).count() == 3
