@@ -108,16 +108,38 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple[str, str, int, int]] = set()
+
+
+def _version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Modification time and length of a stored table, from its file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+            .getFileStatus(hpath)
+        return int(status.getModificationTime()), int(status.getLen())
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
     The stored schema is checked first (from the Parquet footer only), then the
     data is read with the declared schema so that column types never depend on
-    inference.
+    inference. The check runs once per stored version of the table (path,
+    modification time and length) in this process, so jobs reading the same
+    unchanged table do not repeat it.
     """
     path = table_path(base_dir, name)
     declared = SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    version = _version(spark, path)
+    key = (name, path, *version) if version else None
+    if key is None or key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        if key is not None:
+            _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
