@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from siftwork.functions.expressions import label_is
+from siftwork.plans import growth, rollups
 from siftwork.streaming.io import (ChangelogAppend, PartitionUpsert, as_instant, from_micros,
                                    landing_stream, latest_per_key, micros, run_until_caught_up)
 
@@ -257,47 +258,14 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
 
 
 # Checking queries: after the whole table has landed, each stream's table
-# equals these batch results.
-CAMPAIGN_COUNTS_STREAM_SQL = """
-SELECT campaign_id, CAST(logged_at AS DATE) AS activity_date,
-       count(*) FILTER (WHERE event_type = 'click') AS clicks,
-       count(*) FILTER (WHERE event_type = 'purchase') AS conversions
-FROM (SELECT DISTINCT * FROM app_logs) WHERE campaign_id IS NOT NULL GROUP BY 1, 2
-"""
-
-DAILY_ACTIVE_USERS_STREAM_SQL = """
-SELECT CAST(logged_at AS DATE) AS activity_date, count(DISTINCT user_id) AS active_users,
-       count(*) AS events
-FROM (SELECT DISTINCT * FROM app_logs) GROUP BY 1
-"""
-
-ORDER_REVENUE_STREAM_SQL = """
-SELECT order_date, count(*) AS order_count,
-       CAST(coalesce(sum(order_amount), 0) AS DECIMAL(28,2)) AS daily_revenue
-FROM shop_orders WHERE upper(trim(status)) IN ('COMPLETED', 'SHIPPED') GROUP BY order_date
-"""
-
+# equals the result of the batch job it maintains.
+CAMPAIGN_COUNTS_STREAM_SQL = rollups.CAMPAIGN_DAILY_ROLLUP_SQL
+DAILY_ACTIVE_USERS_STREAM_SQL = growth.DAILY_ACTIVE_USERS_SQL
+ORDER_REVENUE_STREAM_SQL = rollups.DAILY_SALES_ROLLUP_SQL
+LOGIN_LATEST_STREAM_SQL = growth.LATEST_ROW_PER_KEY_SQL
+SESSION_WINDOWS_STREAM_SQL = growth.SESSION_SUMMARY_SQL
 WATCH_TOTALS_STREAM_SQL = """
 SELECT user_id, movie_id, CAST(sum(watch_time_minutes) AS BIGINT) AS total_watch_time,
        max(watched_at) AS last_watched
 FROM (SELECT DISTINCT * FROM watch_history) GROUP BY 1, 2
 """
-
-LOGIN_LATEST_STREAM_SQL = """
-SELECT user_id, device_type, logged_at AS login_timestamp FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY logged_at DESC, log_id DESC NULLS LAST,
-                               device_type ASC) AS rn
-  FROM app_logs WHERE event_type = 'login' AND user_id IS NOT NULL) WHERE rn = 1
-"""
-
-SESSION_WINDOWS_STREAM_SQL = """
-WITH r AS (SELECT DISTINCT * FROM app_logs WHERE user_id IS NOT NULL),
-f AS (SELECT *, CASE WHEN lag(logged_at) OVER (PARTITION BY user_id ORDER BY logged_at) IS NULL
-                       OR logged_at > lag(logged_at) OVER (PARTITION BY user_id ORDER BY logged_at)
-                                      + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s FROM r),
-g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY logged_at
-                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
-SELECT user_id, min(logged_at) AS session_start, max(logged_at) AS session_end,
-       count(*) AS event_count, count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
-FROM g GROUP BY user_id, sid
-"""
