@@ -214,7 +214,9 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Per event day: rows, rows that arrived more than a day late, and the longest delay."""
     logs = read_table(spark, base, "app_logs").dropDuplicates()
     micros = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("received_at"))
-    delay = F.floor(micros / F.lit(1000000))
+    # whole seconds rounded down (also below zero): the remainder is taken off
+    # first, so the division is exact
+    delay = ((micros - F.pmod(micros, F.lit(1000000))) / F.lit(1000000)).cast("bigint")
     return logs.groupBy(F.to_date("logged_at").alias("event_date")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 24 HOURS"), 1)
