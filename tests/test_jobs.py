@@ -286,3 +286,16 @@ def test_layout_rerun_replaces_the_copy(spark, tmp_path):
     assert [r[0] for r in lay.layout_orders_by_store(spark, first, out=out).collect()] == [1]
     assert [r[0] for r in lay.layout_orders_by_store(spark, second, out=out).collect()] == [3, 4]
     assert spark.read.parquet(out).count() == 3
+
+
+def test_command_line_runs_a_job_and_keeps_existing_output(spark, data_root, tmp_path):
+    from siftwork.__main__ import jobs, main
+
+    assert "growth.paid_conversion_by_channel" in jobs()
+    base = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "tiers")
+    assert main(["run", "sales.case_tiering", base, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == read_table(spark, base, "shop_orders").count()
+    with pytest.raises(Exception):
+        main(["run", "sales.case_tiering", base, "--out", out])
+    assert main(["run", "sales.case_tiering", base, "--out", out, "--replace"]) == 0
