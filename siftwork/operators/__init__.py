@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: joins, aggregates, reshaping, ranking, ordered windows,
+hierarchies and laid-out copies."""
