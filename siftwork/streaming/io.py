@@ -104,16 +104,30 @@ class PartitionUpsert:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
 
-def run_until_caught_up(df: DataFrame, sink: PartitionUpsert | None, checkpoint: str,
-                        output_mode: str = "update", path: str | None = None) -> None:
+def run_until_caught_up(df: DataFrame, sink, checkpoint: str, output_mode: str = "update",
+                        path: str | None = None, state_partitions: int | None = None) -> None:
     """Process everything that has landed, then stop; state and progress stay in
-    ``checkpoint``, so the next run resumes where this one ended."""
+    ``checkpoint``, so the next run resumes where this one ended.
+
+    ``state_partitions`` sets the number of partitions of the query's state
+    (and of its shuffles) when the checkpoint is first created; Spark keeps it
+    in the checkpoint from then on. The query takes its own copy of the session
+    settings when it starts, so the setting is put back right after the start.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink is not None:
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", path)
-    query: StreamingQuery = writer.trigger(availableNow=True).start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query: StreamingQuery = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
 
 

@@ -45,9 +45,9 @@ def _with_month(date_col: str):
     return add
 
 
-def campaign_counts_stream(spark: SparkSession, landing: str, out: str,
-                           glob: str = "*.parquet", files_per_batch: int | None = None
-                           ) -> DataFrame:
+def campaign_counts_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
+                           files_per_batch: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Clicks and purchases per campaign and day, updated day by day as logs land."""
     table, ckpt = _paths(out)
     logs = landing_stream(spark, landing, "app_logs", glob, files_per_batch)
@@ -56,15 +56,16 @@ def campaign_counts_stream(spark: SparkSession, landing: str, out: str,
                   F.count(F.when(F.col("event_type") == "click", 1)).alias("clicks"),
                   F.count(F.when(F.col("event_type") == "purchase", 1)).alias("conversions")))
     run_until_caught_up(counts, PartitionUpsert(table, ["campaign_id", "activity_date"], "month",
-                                                _with_month("activity_date")), ckpt)
+                                                _with_month("activity_date")), ckpt,
+                        state_partitions=state_partitions)
     return _read(spark, table, "campaign_id bigint, activity_date date, clicks bigint, "
                                "conversions bigint, month date").select(
         "campaign_id", "activity_date", "clicks", "conversions")
 
 
-def daily_active_users_stream(spark: SparkSession, landing: str, out: str,
-                              glob: str = "*.parquet", files_per_batch: int | None = None
-                              ) -> DataFrame:
+def daily_active_users_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
+                              files_per_batch: int | None = None,
+                              state_partitions: int | None = None) -> DataFrame:
     """Exact distinct users and distinct events per day, as logs land.
 
     Two streams share the landing folder: one counts distinct rows per day,
@@ -78,11 +79,14 @@ def daily_active_users_stream(spark: SparkSession, landing: str, out: str,
         F.count(F.lit(1)).alias("events"))
     users = (logs.where(F.col("user_id").isNotNull())
              .select(F.to_date("logged_at").alias("activity_date"), "user_id")
-             .dropDuplicates().groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users")))
+             .dropDuplicates().groupBy("activity_date")
+             .agg(F.count(F.lit(1)).alias("active_users")))
     run_until_caught_up(events, PartitionUpsert(ev_table, ["activity_date"], "month",
-                                                _with_month("activity_date")), ev_ckpt)
+                                                _with_month("activity_date")), ev_ckpt,
+                        state_partitions=state_partitions)
     run_until_caught_up(users, PartitionUpsert(us_table, ["activity_date"], "month",
-                                               _with_month("activity_date")), us_ckpt)
+                                               _with_month("activity_date")), us_ckpt,
+                        state_partitions=state_partitions)
     ev = _read(spark, ev_table, "activity_date date, events bigint, month date")
     us = _read(spark, us_table, "activity_date date, active_users bigint, month date").drop("month")
     j = ev.join(us, "activity_date", "left")
@@ -92,7 +96,8 @@ def daily_active_users_stream(spark: SparkSession, landing: str, out: str,
 
 
 def order_revenue_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     """The daily sales table, updated date by date as orders land, late ones included."""
     table, ckpt = _paths(out)
     orders = landing_stream(spark, landing, "shop_orders", glob, files_per_batch)
@@ -104,13 +109,15 @@ def order_revenue_stream(spark: SparkSession, landing: str, out: str, glob: str
             "decimal(28,2)"))
         return _with_month("order_date")(b)
 
-    run_until_caught_up(daily, PartitionUpsert(table, ["order_date"], "month", finish), ckpt)
+    run_until_caught_up(daily, PartitionUpsert(table, ["order_date"], "month", finish), ckpt,
+                        state_partitions=state_partitions)
     return _read(spark, table, "order_date date, order_count bigint, daily_revenue decimal(28,2), "
                                "month date").select("order_date", "order_count", "daily_revenue")
 
 
 def watch_totals_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Total minutes and last viewing per (user, movie), updated as viewings land.
 
     The table is a changelog of the changed pairs of each batch; the current
@@ -122,13 +129,14 @@ def watch_totals_stream(spark: SparkSession, landing: str, out: str, glob: str =
         F.sum("watch_time_minutes").alias("total_watch_time"),
         F.max("watched_at").alias("last_watched"))
 
-    run_until_caught_up(totals, ChangelogAppend(table), ckpt)
+    run_until_caught_up(totals, ChangelogAppend(table), ckpt, state_partitions=state_partitions)
     return latest_per_key(spark, table, "user_id bigint, movie_id bigint, total_watch_time bigint, "
                                         "last_watched timestamp_ntz", ["user_id", "movie_id"])
 
 
 def login_latest_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Each user's latest login, kept current as logs land; a late, older login never wins.
 
     The latest login is the smallest of (minus time, NULL-id flag, minus log id,
@@ -147,13 +155,15 @@ def login_latest_stream(spark: SparkSession, landing: str, out: str, glob: str =
         return b.select("user_id", F.col("best.device").alias("device_type"),
                         F.col("best.at").alias("login_timestamp"))
 
-    run_until_caught_up(best, ChangelogAppend(table, finish), ckpt)
+    run_until_caught_up(best, ChangelogAppend(table, finish), ckpt,
+                        state_partitions=state_partitions)
     return latest_per_key(spark, table, "user_id bigint, device_type string, "
                                         "login_timestamp timestamp_ntz", ["user_id"])
 
 
-def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str,
-                                   glob: str = "*.parquet", files_per_batch: int | None = None,
+def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
+                                   files_per_batch: int | None = None,
+                                   state_partitions: int | None = None,
                                    delay: str = "6 hours") -> DataFrame:
     """Hourly event counts that drop rows arriving behind a ``delay`` event-time watermark.
 
@@ -167,7 +177,8 @@ def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str,
     hourly = timed.groupBy(F.window("__t", "1 hour")).agg(F.count(F.lit(1)).alias("events"))
     hourly = hourly.select(from_micros(F.unix_micros(F.col("window.start"))).alias("hour_start"),
                            "events")
-    run_until_caught_up(hourly, None, ckpt, output_mode="append", path=table)
+    run_until_caught_up(hourly, None, ckpt, output_mode="append", path=table,
+                        state_partitions=state_partitions)
     return _read(spark, table, "hour_start timestamp_ntz, events bigint")
 
 
@@ -176,7 +187,8 @@ _SESSION_OUT = T.StructType([
     T.StructField("end_us", T.LongType()), T.StructField("event_count", T.LongType()),
     T.StructField("purchase_count", T.LongType()), T.StructField("removed", T.BooleanType())])
 _SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType())),
+    T.StructField("starts", T.ArrayType(T.LongType())),
+    T.StructField("ends", T.ArrayType(T.LongType())),
     T.StructField("events", T.ArrayType(T.LongType())),
     T.StructField("purchases", T.ArrayType(T.LongType()))])
 
@@ -225,8 +237,9 @@ def _session_update(gap_us: int):
 
 
 def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
-                           files_per_batch: int | None = None, gap_minutes: int = 30
-                           ) -> DataFrame:
+                           files_per_batch: int | None = None,
+                           state_partitions: int | None = None,
+                           gap_minutes: int = 30) -> DataFrame:
     """User sessions (split at silences over ``gap_minutes``) maintained as logs land.
 
     A custom stateful operator keeps each user's sessions; a late row can
@@ -249,7 +262,8 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
                         from_micros("end_us").alias("session_end"), "event_count",
                         "purchase_count", "removed")
 
-    run_until_caught_up(sessions, ChangelogAppend(table, finish), ckpt)
+    run_until_caught_up(sessions, ChangelogAppend(table, finish), ckpt,
+                        state_partitions=state_partitions)
     current = latest_per_key(spark, table, "user_id bigint, session_start timestamp_ntz, "
                                            "session_end timestamp_ntz, event_count bigint, "
                                            "purchase_count bigint, removed boolean",

@@ -299,3 +299,15 @@ def test_command_line_runs_a_job_and_keeps_existing_output(spark, data_root, tmp
     with pytest.raises(Exception):
         main(["run", "sales.case_tiering", base, "--out", out])
     assert main(["run", "sales.case_tiering", base, "--out", out, "--replace"]) == 0
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, tmp_path):
+    schema = SCHEMAS["shop_orders"]
+    d = dt.date(2026, 3, 3)
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, 0, [order(1, 1, d), order(2, 1, d)], schema)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = jobs.order_revenue_stream(spark, os.path.join(landing, "*"), str(tmp_path / "o"),
+                                    state_partitions=3).collect()
+    assert [(r[0], r[1]) for r in got] == [(d, 2)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
