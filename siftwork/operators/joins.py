@@ -27,40 +27,50 @@ def _condition(left: DataFrame, right: DataFrame, on) -> Column:
     return cond
 
 
+def _key_set(right: DataFrame, on, where: Column | None) -> DataFrame:
+    """The distinct keys of ``right``: a key held by a large share of its rows is
+    reduced per partition before the shuffle, so the join never sees it more
+    than once (adaptive execution cannot split that side of a semi or anti join)."""
+    if where is not None:
+        right = right.where(where)
+    return right.select(*[rc for _, rc in _pairs(on)]).distinct()
+
+
 def with_match(left: DataFrame, right: DataFrame, on, where: Column | None = None) -> DataFrame:
     """Rows of ``left`` with at least one row of ``right`` on the key (each once).
 
-    An existence test, planned as a left semi join: several matches never repeat
-    a row, and NULL keys match nothing.
+    An existence test, planned as a left semi join against the distinct keys:
+    several matches never repeat a row, and NULL keys match nothing.
     """
-    if where is not None:
-        right = right.where(where)
-    keys = [rc for _, rc in _pairs(on)]
-    right = right.select(*keys)
-    return left.join(right, _condition(left, right, on), "left_semi")
+    keys = _key_set(right, on, where)
+    return left.join(keys, _condition(left, keys, on), "left_semi")
 
 
 def without_match(left: DataFrame, right: DataFrame, on, where: Column | None = None) -> DataFrame:
     """Rows of ``left`` with no row of ``right`` on the key, as a left anti join."""
-    if where is not None:
-        right = right.where(where)
-    keys = [rc for _, rc in _pairs(on)]
-    right = right.select(*keys)
-    return left.join(right, _condition(left, right, on), "left_anti")
+    keys = _key_set(right, on, where)
+    return left.join(keys, _condition(left, keys, on), "left_anti")
 
 
 def outer_unmatched(left: DataFrame, right: DataFrame, on: str, probe: str,
                     keep: Sequence[str], right_cols: Sequence[str] = ()) -> DataFrame:
-    """Left outer match keeping the rows whose ``probe`` column came back NULL.
-
-    This is the outer-join form of an anti join. It equals ``without_match``
-    only while ``probe`` is never NULL in ``right``; :func:`without_match`
-    states the intent directly and plans a cheaper anti join.
+    """Left outer match keeping the left rows whose matches all lack ``probe``.
+
+    This is the outer-join form of an anti join: a left row is kept when no
+    right row shares its key, or when every right row that does has a NULL
+    ``probe``. It equals ``without_match`` while ``probe`` is never NULL in
+    ``right``. The right side is first reduced to one row per key, saying
+    whether any of its rows has a ``probe`` value (partial aggregation, so a
+    key held by many right rows costs one row per partition), and the left
+    join then meets one row per key. ``right_cols`` are returned empty, with
+    the right side's types.
     """
-    r = right.select(F.col(on).alias("__key"), *{probe, *right_cols})
-    joined = left.join(r, left[on] == r["__key"], "left")
-    return joined.where(r[probe].isNull()).select(
-        *[left[c] for c in keep], *[r[c] for c in right_cols])
+    seen = (right.where(F.col(on).isNotNull()).groupBy(F.col(on).alias("__key"))
+            .agg(F.max(F.col(probe).isNotNull()).alias("__has")))
+    joined = left.join(seen, left[on] == seen["__key"], "left")
+    types = {f.name: f.dataType for f in right.schema.fields}
+    return joined.where(~F.coalesce(F.col("__has"), F.lit(False))).select(
+        *[left[c] for c in keep], *[F.lit(None).cast(types[c]).alias(c) for c in right_cols])
 
 
 def with_parent(df: DataFrame, id_col: str, parent_col: str,

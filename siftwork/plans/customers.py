@@ -97,8 +97,8 @@ ORDER BY o.order_id
 
 def left_join_unmatched(spark: SparkSession, base: str) -> DataFrame:
     """Customers who never placed an order, with empty order columns."""
-    out = outer_unmatched(_customers(spark, base), _orders(spark, base), "customer_id", "order_id",
-                          keep=["customer_id", "customer_name"],
+    out = outer_unmatched(_customers(spark, base), _orders(spark, base), "customer_id",
+                          "customer_id", keep=["customer_id", "customer_name"],
                           right_cols=["order_id", "order_amount"])
     return out.select("customer_id", "customer_name", "order_id", "order_amount").orderBy(
         "customer_id")

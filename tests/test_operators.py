@@ -218,3 +218,19 @@ def test_cut_off_rows_name_the_reason(spark):
     reached = {r[0] for r in hierarchy_levels(df, "id", "parent").collect()}
     assert not reached & set(got)
     assert reached | set(got) == {r[0] for r in df.collect()}
+
+
+def test_outer_unmatched_and_matches_against_a_hot_key(spark):
+    from siftwork.operators.joins import outer_unmatched, with_match, without_match
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "k bigint, name string")
+    # key 1 is hot; key 2 is matched only by rows without a probe value
+    right = spark.createDataFrame([(1, 10)] * 50 + [(2, None), (2, None), (None, 7)],
+                                  "k bigint, probe bigint")
+    got = sorted((tuple(r) for r in outer_unmatched(left, right, "k", "probe", ["k", "name"],
+                                                    right_cols=["probe"]).collect()),
+                 key=lambda r: r[1])
+    assert got == [(2, "b", None), (3, "c", None), (None, "d", None)]
+    assert sorted(r[0] for r in with_match(left, right, "k").collect()) == [1, 2]
+    assert sorted((r[0] is None, r[0]) for r in without_match(left, right, "k").collect()) == [
+        (False, 3), (True, None)]
