@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,36 +198,44 @@ def _session_update(gap_us: int):
     """State update for one user: merge the new rows into the stored sessions.
 
     The state holds the user's sessions as sorted (start, end, events,
-    purchases) lists. New rows become one-row sessions; everything is sorted by
-    start and swept once, merging neighbours whose gap is at most ``gap_us``.
-    Sessions that are new or changed are emitted, and a stored session whose
-    start no longer begins a session (it was absorbed by an earlier one) is
-    emitted once more, marked removed.
+    purchases) arrays. New rows become one-row sessions; everything is sorted
+    by start, and a new session begins wherever a start lies more than
+    ``gap_us`` after the running maximum of the ends before it. The merge is
+    done with numpy array operations, so a user with very many rows in one
+    batch costs a sort, not a Python loop over rows. Sessions that are new or
+    changed are emitted, and a stored session whose start no longer begins a
+    session (it was absorbed by an earlier one) is emitted once more, marked
+    removed.
     """
     def update(key, frames: Iterator[pd.DataFrame], state):
         (user,) = key
         new = pd.concat(list(frames), ignore_index=True)
-        old = []
         if state.exists:
-            s, e, n, p = state.get
-            old = list(zip(s, e, n, p))
-        pts = [(int(t), int(t), 1, int(b)) for t, b in zip(new["t"], new["purchase"])]
-        items = sorted(old + pts)
-        merged: list[list[int]] = []
-        for s, e, n, p in items:
-            if merged and s - merged[-1][1] <= gap_us:
-                m = merged[-1]
-                m[1] = max(m[1], e)
-                m[2] += n
-                m[3] += p
-            else:
-                merged.append([s, e, n, p])
-        before = set(old)
-        starts = {m[0] for m in merged}
-        changed = [(*m, False) for m in merged if tuple(m) not in before]
-        changed += [(*o, True) for o in old if o[0] not in starts]
-        state.update(([m[0] for m in merged], [m[1] for m in merged],
-                      [m[2] for m in merged], [m[3] for m in merged]))
+            old = [np.asarray(a, dtype=np.int64) for a in state.get]
+        else:
+            old = [np.empty(0, dtype=np.int64) for _ in range(4)]
+        t = new["t"].to_numpy(dtype=np.int64)
+        starts = np.concatenate([old[0], t])
+        ends = np.concatenate([old[1], t])
+        events = np.concatenate([old[2], np.ones(len(t), dtype=np.int64)])
+        purchases = np.concatenate([old[3], new["purchase"].to_numpy(dtype=np.int64)])
+        order = np.lexsort((ends, starts))
+        starts, ends, events, purchases = (a[order] for a in (starts, ends, events, purchases))
+        reach = np.maximum.accumulate(ends)
+        begins = np.ones(len(starts), dtype=bool)
+        begins[1:] = starts[1:] - reach[:-1] > gap_us
+        first = np.flatnonzero(begins)
+        m_start = starts[first]
+        m_end = np.maximum.reduceat(ends, first)
+        m_events = np.add.reduceat(events, first)
+        m_purchases = np.add.reduceat(purchases, first)
+        merged = set(zip(m_start.tolist(), m_end.tolist(), m_events.tolist(),
+                         m_purchases.tolist()))
+        stored = set(zip(*(a.tolist() for a in old)))
+        changed = [(*m, False) for m in merged - stored]
+        kept_starts = set(m_start.tolist())
+        changed += [(*o, True) for o in stored if o[0] not in kept_starts]
+        state.update((m_start.tolist(), m_end.tolist(), m_events.tolist(), m_purchases.tolist()))
         cols = list(zip(*changed)) if changed else [()] * 5
         out = pd.DataFrame({"user_id": [user] * len(changed), "start_us": cols[0],
                             "end_us": cols[1], "event_count": cols[2], "purchase_count": cols[3]},

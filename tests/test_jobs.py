@@ -311,3 +311,53 @@ def test_state_partitions_apply_to_the_stream_only(spark, tmp_path):
                                     state_partitions=3).collect()
     assert [(r[0], r[1]) for r in got] == [(d, 2)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+class _State:
+    """A stand-in for Spark's group state, holding one value."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_session_state_update_merges_late_rows(spark):
+    import random
+
+    import pandas as pd
+
+    gap = 30
+    update = jobs._session_update(gap)
+    state = _State()
+    rnd = random.Random(2)
+    first = sorted(rnd.randrange(0, 20000) for _ in range(5000))
+    out1 = next(update((7,), iter([pd.DataFrame({"t": first, "purchase": [0] * len(first)})]),
+                       state))
+    assert not out1["removed"].any()
+    # a late batch: one row bridging the first two sessions, one far away
+    starts, ends = state.value[0], state.value[1]
+    bridge = ends[0] + (starts[1] - ends[0]) // 2 if len(starts) > 1 else ends[0]
+    late = [bridge, 10**6]
+    out2 = next(update((7,), iter([pd.DataFrame({"t": late, "purchase": [1, 0]})]), state))
+    everything = sorted(first + late)
+    sessions, current = [], [everything[0], everything[0], 1]
+    for t in everything[1:]:
+        if t - current[1] > gap:
+            sessions.append(tuple(current))
+            current = [t, t, 1]
+        else:
+            current[1], current[2] = t, current[2] + 1
+    sessions.append(tuple(current))
+    assert list(zip(state.value[0], state.value[1], state.value[2])) == sessions
+    if len(starts) > 1 and starts[1] - ends[0] <= 2 * gap:
+        assert out2["removed"].sum() == 1
