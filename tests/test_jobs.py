@@ -361,3 +361,18 @@ def test_session_state_update_merges_late_rows(spark):
     assert list(zip(state.value[0], state.value[1], state.value[2])) == sessions
     if len(starts) > 1 and starts[1] - ends[0] <= 2 * gap:
         assert out2["removed"].sum() == 1
+
+
+def test_unique_cohort_shortcut_equals_the_distinct_count(spark, data_root):
+    from siftwork.functions.expressions import in_year
+    from siftwork.operators.aggregates import conversion_rate
+
+    for data_set in ("sf0.01", "odd"):
+        base = os.path.join(data_root, data_set)
+        cohort = read_table(spark, base, "customers").where(in_year("signup_date", 2026))
+        subs = read_table(spark, base, "subscriptions")
+        fast = conversion_rate(cohort, subs, "user_id", "channel", cohort_user="customer_id",
+                               unique_cohort=True)
+        exact = conversion_rate(cohort, subs, "user_id", "channel", cohort_user="customer_id")
+        assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, exact.collect()),
+                                                                     key=str)
