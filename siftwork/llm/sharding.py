@@ -57,7 +57,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Da
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Shards 0 to 39 of equal bytes for all ``documents``, with a checksum of each text."""
-    placed = shard_by_bytes(read(spark, base, "documents").select("doc_id", "text"), 40)
-    return placed.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    docs = read(spark, base, "documents").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shard_by_bytes(docs, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
