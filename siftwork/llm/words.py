@@ -40,12 +40,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold about ``SLICE_BYTES`` of text each."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold about ``most`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     start, total = 0, 0
     for i, size in enumerate(sizes):
-        if total and total + size > SLICE_BYTES:
+        if total and total + size > most:
             yield start, i
             start, total = i, 0
         total += int(size)
@@ -53,6 +53,17 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over the bytes of ``data`` from which :func:`span_codes` codes any span."""
+    sums = np.cumsum(_VALUE[data] * _power(_BASE, len(data)), dtype=np.uint64)
+    return np.r_[np.uint64(0), sums]
+
+
+def span_codes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Codes of byte spans; equal bytes have equal codes, wherever they stand."""
+    return mix((sums[stops] - sums[starts]) * _power(_UNBASE, len(sums))[starts])
+
+
 def word_codes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all words, the position of each text's first word (and the end), and the words'
     first and last byte in the joined texts.
@@ -74,9 +85,7 @@ def word_codes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     after = np.r_[inside, False]
     starts = np.flatnonzero(after & (~before | edge))
     stops = np.flatnonzero(before & (~after | edge))
-    sums = np.cumsum(_VALUE[_LOWER[data] if lower else data] * _power(_BASE, len(data)), dtype=np.uint64)
-    sums = np.r_[np.uint64(0), sums]
-    codes = mix((sums[stops] - sums[starts]) * _power(_UNBASE, len(data))[starts])
+    codes = span_codes(prefix_sums(_LOWER[data] if lower else data), starts, stops)
     return codes, np.searchsorted(starts, np.r_[0, ends]), np.stack((starts, stops))
 
 
