@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from siftwork.llm.common import read, settled
+from siftwork.llm.common import read, settled, without
 from siftwork.llm.words import slices, window_codes, word_codes
 
 #: Words of an anchor, a short run that is chosen from the content of each window alone.
@@ -208,20 +209,19 @@ def _group_matches(group: list[tuple], window: int):
                 run = 0
 
 
-def _remove(window: int):
-    names = ["doc_id", "text", "n_words", "n_removed"]
-
+def _remove(window: int, names: list[str], rejoin: bool):
     def run(batches):
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 part = batch.slice(start, stop - start)
-                data = [(t or "").encode() for t in part["text"].to_pylist()]
+                texts = part["text"].to_pylist()
                 _, at, edges = word_codes(part["text"])
                 base, kept, total, removed = 0, [], [], []
                 for i, (text, runs, copy) in enumerate(zip(
-                        data, part["runs"].to_pylist(), part["copy"].to_pylist())):
+                        texts, part["runs"].to_pylist(), part["copy"].to_pylist())):
+                    data = (text or "").encode()
                     words = (edges[:, at[i]:at[i + 1]] - base).T
-                    base += len(text)
+                    base += len(data)
                     change = np.zeros(len(words) + 1, np.int64)
                     if copy and len(words) >= window:
                         change[0] = 1
@@ -229,16 +229,18 @@ def _remove(window: int):
                         change[r["start"]] += 1
                         change[r["start"] + r["windows"] + window - 1] -= 1
                     keep = np.cumsum(change[:-1]) == 0
-                    kept.append(b" ".join([text[a:b] for a, b in words[keep].tolist()]).decode())
                     total.append(len(words))
                     removed.append(len(words) - int(keep.sum()))
+                    kept.append(b" ".join([data[a:b] for a, b in words[keep].tolist()]).decode()
+                                if rejoin or removed[-1] else text)
+                made = {"text": pa.array(kept, pa.string()), "n_words": pa.array(total, pa.int64()),
+                        "n_removed": pa.array(removed, pa.int64())}
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(kept, pa.string()), pa.array(total, pa.int64()),
-                     pa.array(removed, pa.int64())], names)
+                    [made[n] if n in made else part[n] for n in names], names)
     return run
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, rejoin: bool = True) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
@@ -251,15 +253,17 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     there before. Equal pieces are merged first, and the shard of a very frequent anchor is
     split by whole windows.
 
-    ``docs`` has ``doc_id`` (bigint) and ``text``. Returns a row per row: ``doc_id``, ``text`` (the
-    words kept, joined by one space), ``n_words`` and ``n_removed``. Null texts have no words. Null ids
-    come last in the order. Rows with equal ids but different texts are ordered by a hash;
-    repeated rows get the same result and do not count as earlier for each other. Other
-    columns are ignored.
+    ``docs`` has ``doc_id`` (bigint) and ``text``. Returns its rows and columns with the words kept,
+    joined by one space, as ``text``, and adds ``n_words`` and ``n_removed`` (input columns of those
+    names are replaced). With ``rejoin`` off, texts that lose nothing stay as they are. Null
+    texts have no words. Null ids come last in the order. Rows with equal ids but different
+    texts are ordered by a hash; repeated rows get the same result and do not count as earlier
+    for each other.
     """
     last = (1 << 63) - 1
-    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(last)).alias("place"),
-                       F.xxhash64("doc_id", "text").alias("row_key"))
+    given = without(docs, "n_words", "n_removed", "place", "row_key", "runs", "copy")
+    docs = given.withColumns({"place": F.coalesce("doc_id", F.lit(last)),
+                              "row_key": F.xxhash64("doc_id", "text")})
     slim = settled(docs.select("place", "row_key", F.xxhash64("text").alias("print"),
                                F.octet_length("text").alias("bytes")))
     size = slim.agg(F.sum("bytes")).first()[0] or 0
@@ -289,12 +293,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         F.collect_list(F.struct("start", "windows")).alias("runs"), F.lit(False).alias("copy"))
     none = F.array().cast("array<struct<start:int,windows:int>>")
     marks = runs.union(copies.select("row_key", none, "copy").distinct())
-    return docs.select("doc_id", "text", "row_key").join(marks, "row_key", "left").select(
-        "doc_id", "text", "runs", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(
-        _remove(window), "doc_id bigint, text string, n_words bigint, n_removed bigint")
+    schema = T.StructType([*given.schema.fields, T.StructField("n_words", T.LongType()),
+                           T.StructField("n_removed", T.LongType())])
+    return docs.drop("place").join(marks, "row_key", "left").drop("row_key").withColumn(
+        "copy", F.coalesce("copy", F.lit(False))).mapInArrow(
+        _remove(window, schema.names, rejoin), schema)
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of all ``documents`` without runs of 20 words that came before."""
-    return remove_repeats(read(spark, base, "documents")).select(
+    return remove_repeats(read(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
