@@ -114,7 +114,9 @@ def ratio_half_up(num: Column, den: Column, scale: int = 2,
 
     ``num`` and ``den`` must be integers (counts, or money in cents). The
     quotient is formed with integer division on DECIMAL(38,0), so no double and
-    no intermediate rounding is involved. NULL when ``den`` is 0 or NULL.
+    no intermediate rounding is involved. NULL when ``den`` is 0 or NULL, and
+    where the quotient has more digits than the result type holds, so that one
+    extreme figure does not stop a report.
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
@@ -126,7 +128,7 @@ def ratio_half_up(num: Column, den: Column, scale: int = 2,
     b = (ad * F.lit(2)).cast("decimal(38,0)")
     q = ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    out = (signed / unit).cast(f"decimal({precision},{scale})")
+    out = (signed / unit).try_cast(f"decimal({precision},{scale})")
     return F.when(d.isNull() | (d == 0), F.lit(None).cast(f"decimal({precision},{scale})")
                   ).otherwise(out)
 

@@ -167,40 +167,28 @@ def date_runs(df: DataFrame, by: Sequence[str], date_col: str) -> DataFrame:
                        (F.datediff("run_end", "run_start") + 1).cast("bigint").alias("run_days"))
 
 
-def sessionize(df: DataFrame, user: str, ts_col: str, gap_seconds: int,
-               bucket: Column | None = None) -> DataFrame:
-    """Number each row's session: a new session starts at a user's first row and
-    at every row more than ``gap_seconds`` after the user's previous row.
-
-    Adds ``session_no`` (1, 2, ... per user, in time order). The rows of one
-    user are split into day buckets (or ``bucket``, which must not decrease with
-    time); gaps are found inside each bucket, and the first row of a bucket is
-    compared with the last row of the user's previous bucket through a window
-    over the per-(user, bucket) summary table. A user with a large share of all
-    rows is thus spread over many tasks.
+def session_totals(df: DataFrame, user: str, ts_col: str, gap_seconds: int,
+                   totals: dict[str, Column], bucket: Column | None = None) -> DataFrame:
+    """Sessions per user: ``session_start``, ``session_end`` and the counts in ``totals``.
+
+    A session ends where a user is silent for more than ``gap_seconds``. Rows are
+    first reduced to sessions within a user's day (or ``bucket``, which must not
+    decrease with time). Those are few however many rows a user has, and are then
+    joined across bucket edges. ``totals`` are aggregates that can be summed.
     """
-    bucket = bucket if bucket is not None else F.to_date(F.col(ts_col))
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    x = df.withColumn("__b", bucket)
-    keys = [user, "__b"]
-    w = Window.partitionBy(*keys).orderBy(ts_col)
-    prev = F.lag(ts_col, 1).over(w)
-    x = x.withColumn("__local_start",
-                     F.when(prev.isNull(), F.lit(None).cast("int"))
-                     .when(F.col(ts_col) > prev + gap, F.lit(1)).otherwise(F.lit(0)))
-    summary = x.groupBy(*keys).agg(
-        F.min(ts_col).alias("__first"), F.max(ts_col).alias("__last"),
-        F.coalesce(F.sum("__local_start"), F.lit(0)).alias("__inner_starts"))
-    wb = Window.partitionBy(user).orderBy("__b")
-    prev_last = F.lag("__last", 1).over(wb)
-    summary = summary.withColumn(
-        "__first_starts",
-        F.when(prev_last.isNull() | (F.col("__first") > prev_last + gap), 1).otherwise(0))
-    summary = summary.withColumn("__starts", F.col("__inner_starts") + F.col("__first_starts"))
-    summary = summary.withColumn(
-        "__off", F.coalesce(F.sum("__starts").over(wb.rowsBetween(_UNB, -1)), F.lit(0)))
-    summary = summary.select(*keys, "__first_starts", "__off")
-    x = x.join(summary, [user, "__b"], "inner")
-    is_start = F.coalesce(F.col("__local_start"), F.col("__first_starts"))
-    x = x.withColumn("session_no", F.col("__off") + F.sum(is_start).over(w))
-    return x.drop("__b", "__local_start", "__first_starts", "__off")
+
+    def numbered(rows: DataFrame, by: list[str], start: str, end: str) -> DataFrame:
+        w = Window.partitionBy(*by).orderBy(start, end)
+        reached = F.max(end).over(w.rowsBetween(_UNB, -1))
+        begins = F.when(F.col(start) <= reached + gap, 0).otherwise(1)
+        return rows.withColumn("__begins", begins).withColumn(
+            "__no", F.sum("__begins").over(w.rowsBetween(_UNB, 0)))
+
+    days = df.withColumn("__b", bucket if bucket is not None else F.to_date(F.col(ts_col)))
+    local = numbered(days, [user, "__b"], ts_col, ts_col).groupBy(user, "__b", "__no").agg(
+        F.min(ts_col).alias("session_start"), F.max(ts_col).alias("session_end"),
+        *[c.alias(name) for name, c in totals.items()]).drop("__b", "__no")
+    return numbered(local, [user], "session_start", "session_end").groupBy(user, "__no").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[F.sum(name).alias(name) for name in totals]).drop("__no")

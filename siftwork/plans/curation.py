@@ -10,14 +10,31 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from siftwork.functions.expressions import fold
 from siftwork.sources.storage import output_dir
 from siftwork.sources.tables import SCHEMAS, read_table
 
+def split_by_outcome(rows: DataFrame, ok: Column, root: str, name: str) -> DataFrame:
+    """Write ``rows`` in one pass to ``<root>/outcome=<name>`` where ``ok`` holds and to
+    ``<root>/outcome=quarantine`` elsewhere, and read the first back."""
+    tagged = rows.withColumn("outcome", F.when(ok, F.lit(name)).otherwise(F.lit("quarantine")))
+    tagged.write.partitionBy("outcome").mode("overwrite").parquet(root)
+    return read_outcome(rows.sparkSession, root, name, tagged.schema).drop("outcome")
+
+
+def read_outcome(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """One part of a table written by outcome; empty if no row had that outcome."""
+    return spark.read.schema(schema).parquet(root).where(F.col("outcome") == name)
+
+
 _RATINGS = ("product_rating", "service_rating", "delivery_rating")
 
 
@@ -34,14 +51,10 @@ def curate_shop_orders(spark: SparkSession, base: str, out: str | None = None) -
     j = orders.join(known, orders["customer_id"] == known["__cid"], "left")
     reason = (F.when(F.col("customer_id").isNull(), F.lit("missing customer"))
               .when(F.col("__known").isNull(), F.lit("unknown customer")))
-    j = j.withColumn("reason", reason).drop("__cid", "__known")
-    kept = [c for c in orders.columns if c not in _RATINGS]
-    curated = j.where(F.col("reason").isNull()).select(
-        *[fold("status").alias("status") if c == "status" else F.col(c) for c in kept])
-    quarantine = j.where(F.col("reason").isNotNull()).select(*orders.columns, "reason")
-    curated.write.mode("overwrite").parquet(os.path.join(root, "orders"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
-    return spark.read.parquet(os.path.join(root, "orders"))
+    j = j.withColumn("reason", reason).drop("__cid", "__known").withColumn(
+        "status", F.when(F.col("reason").isNull(), fold("status")).otherwise(F.col("status")))
+    orders_kept = split_by_outcome(j, F.col("reason").isNull(), root, "orders")
+    return orders_kept.select(*[c for c in orders.columns if c not in _RATINGS])
 
 
 CURATE_SHOP_ORDERS_SQL = """
@@ -56,12 +69,9 @@ def curate_payments(spark: SparkSession, base: str, out: str | None = None) -> D
     """Distinct payments with an amount, type and status normalised; the rest quarantined."""
     root = out or output_dir(spark, base, "curated_payments")
     p = read_table(spark, base, "payments").dropDuplicates()
-    curated = p.where(F.col("amount").isNotNull()).withColumns(
-        {"payment_type": fold("payment_type"), "status": fold("status")})
-    quarantine = p.where(F.col("amount").isNull())
-    curated.write.mode("overwrite").parquet(os.path.join(root, "payments"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
-    return spark.read.parquet(os.path.join(root, "payments"))
+    ok = F.col("amount").isNotNull()
+    p = p.withColumns({c: F.when(ok, fold(c)).otherwise(F.col(c)) for c in ("payment_type", "status")})
+    return split_by_outcome(p, ok, root, "payments")
 
 
 CURATE_PAYMENTS_SQL = """
@@ -71,17 +81,48 @@ FROM (SELECT DISTINCT * FROM payments) WHERE amount IS NOT NULL
 """
 
 
+_STRING = re.compile(r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"')
+_SCALAR = re.compile(r"(?<![\w.+-])(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+                     r"|true|false|null)(?![\w.+-])")
+# \x01 stands for a string and \x02 for any other value; neither can occur in JSON text
+_NEST = re.compile(r"\{[ \t\r\n]*(?:\x01[ \t\r\n]*:[ \t\r\n]*[\x01\x02][ \t\r\n]*"
+                   r"(?:,[ \t\r\n]*\x01[ \t\r\n]*:[ \t\r\n]*[\x01\x02][ \t\r\n]*)*)?\}"
+                   r"|\[[ \t\r\n]*(?:[\x01\x02][ \t\r\n]*(?:,[ \t\r\n]*[\x01\x02][ \t\r\n]*)*)?\]")
+
+
+def is_json_object(text: str) -> bool:
+    """True when ``text`` is one JSON object, of any size and depth, keys repeated or not."""
+    text = text.strip(" \t\r\n")
+    if not text.startswith("{") or "\x01" in text or "\x02" in text:
+        return False
+    text, more = _SCALAR.sub("\x02", _STRING.sub("\x01", text)), 1
+    while more:  # innermost objects and arrays first
+        text, more = _NEST.subn("\x02", text)
+    return text == "\x02"
+
+
+@F.pandas_udf(BooleanType())
+def _settle(payload: pd.Series) -> pd.Series:
+    return payload.map(is_json_object, na_action="ignore").fillna(False).astype(bool)
+
+
 def readable_json_object(c: str | Column) -> Column:
     """True when the text is one well-formed JSON object.
 
-    ``try_parse_json`` checks the grammar strictly (it rejects truncation,
-    single quotes, trailing commas and NaN); the object must be the whole text,
-    so it has to end with its closing brace.
+    Spark's strict parser reads the text as the first element of an array that
+    ends in a zero, so anything after the object shows. The parser also refuses
+    repeated keys and very large or deep values, which are well-formed; texts that
+    it refuses although they begin and end like an object are settled by
+    :func:`is_json_object`, and only those travel to Python.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_parse_json(c)
-    return (F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
-            & c.rlike(r"\}\s*$"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    strict = F.coalesce(F.schema_of_variant(first).startswith("OBJECT<")
+                        & F.try_variant_get(parsed, "$[1]", "int").eqNullSafe(F.lit(0))
+                        & F.try_variant_get(parsed, "$[2]", "variant").isNull(), F.lit(False))
+    doubtful = ~strict & c.rlike(r"^[ \t\r\n]*\{") & c.rlike(r"\}[ \t\r\n]*$")
+    return strict | _settle(F.when(doubtful, c))
 
 
 _LOG_COLUMNS = [f.name for f in SCHEMAS["app_logs"].fields]
@@ -95,10 +136,12 @@ def _progress_path(root: str) -> str:
 
 
 def _read_progress(spark: SparkSession, root: str) -> str | None:
-    path = _progress_path(root)
+    """Where the last run ended; None before the first one. Other read errors stop the run."""
     try:
-        text = spark.read.text(path).collect()
-    except Exception:
+        text = spark.read.text(_progress_path(root)).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return json.loads("".join(r.value for r in text)).get("received_through") if text else None
 
@@ -118,7 +161,7 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
     written partitioned by outcome and event date: ``<out>/outcome=logs`` is
     the curated table and ``<out>/outcome=quarantine`` the quarantine. With
     ``incremental`` the job processes only the event days touched by rows
-    received after the last completed run: those whole days are recomputed
+    received at or after the time that the last completed run reached: those whole days are recomputed
     from the full log and their partitions replaced, so repeats arriving in
     different runs still count once. The point reached is recorded only after
     the tables are written, so a run stopped midway is simply done again.
@@ -129,7 +172,8 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
     ranged = since is not None
     newest = logs.agg(F.max("received_at").cast("string")).first()[0]
     if ranged:
-        touched = (logs.where(F.col("received_at") > F.lit(since).cast("timestamp_ntz"))
+        # rows that arrive at the very time recorded last may be new
+        touched = (logs.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
                    .select(F.to_date("logged_at").alias("__day")).distinct())
         # one row per calendar day touched: bounded by the calendar, not the data
         logs = logs.join(F.broadcast(touched), F.to_date("logged_at") == F.col("__day"),
@@ -141,7 +185,8 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
         (F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 24 HOURS")).alias("is_late"),
         F.to_date("logged_at").alias("event_date"),
         F.when(ok, F.lit("logs")).otherwise(F.lit("quarantine")).alias("outcome"))
-    writer = (rows.repartition("outcome", "event_date").write
+    # adaptive execution splits a large day over several writers and joins small ones
+    writer = (rows.hint("rebalance", F.col("outcome"), F.col("event_date")).write
               .partitionBy("outcome", "event_date").mode("overwrite"))
     if ranged:
         writer = writer.option("partitionOverwriteMode", "dynamic")

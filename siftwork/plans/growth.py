@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.expressions import fold, in_day, in_year, month_start, percent, ts
 from siftwork.operators.aggregates import conversion_rate, funnel
 from siftwork.operators.ranking import top_n
-from siftwork.operators.sequences import date_runs, sessionize
+from siftwork.operators.sequences import date_runs, session_totals
 from siftwork.plans.sqlbits import mean, pct
 from siftwork.sources.tables import read_table
 
@@ -273,12 +273,9 @@ SELECT user_id, min(d) AS streak_start, max(d) AS streak_end,
 def session_summary(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's app activity split into sessions at silences over ``gap_minutes``."""
     logs = read_table(spark, base, "app_logs").where(F.col("user_id").isNotNull()).dropDuplicates()
-    numbered = sessionize(logs, "user_id", "logged_at", gap_minutes * 60)
-    return numbered.groupBy("user_id", "session_no").agg(
-        F.min("logged_at").alias("session_start"), F.max("logged_at").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchase_count"),
-    ).drop("session_no")
+    return session_totals(logs, "user_id", "logged_at", gap_minutes * 60, {
+        "event_count": F.count(F.lit(1)),
+        "purchase_count": F.count(F.when(F.col("event_type") == "purchase", 1))})
 
 
 SESSION_SUMMARY_SQL = """

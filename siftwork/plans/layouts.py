@@ -55,18 +55,17 @@ def layout_orders_by_store(spark: SparkSession, base: str, out: str | None = Non
                            since: str = "2026-01-01 00:00:00") -> DataFrame:
     """Orders laid out by store, status and creation time; then one store's shipped orders.
 
-    Folders: store, folded status. Files sorted by creation day and time. A
-    store with a large share of orders is spread over several write tasks by
-    creation day.
+    Folders: folded status, of which there are few. Files sorted by store, creation
+    day and time, so that row groups of other stores are skipped. A store with a
+    large share of orders is spread over several write tasks by creation day.
     """
     path = out or output_dir(spark, base, "orders_by_store_status")
     o = read_table(spark, base, "shop_orders").withColumns({
-        "store_key": F.col("store_id"), "status_key": fold("status"),
-        "created_day": F.to_date("created_at")})
-    schema = write_clustered(o, path, ["store_key", "status_key"], ["created_day", "created_at"])
+        "status_key": fold("status"), "created_day": F.to_date("created_at")})
+    schema = write_clustered(o, path, ["status_key"], ["store_id", "created_day", "created_at"])
     copy = read_clustered(spark, path, schema)
     since_ts = ts(since)
-    hit = copy.where((F.col("store_key") == store_id)
+    hit = copy.where((F.col("store_id") == store_id)
                      & (F.col("status_key") == status.strip().upper())
                      & (F.col("created_day") >= F.to_date(since_ts))
                      & (F.col("created_at") >= since_ts))
@@ -90,13 +89,12 @@ def layout_covering_payments(spark: SparkSession, base: str, out: str | None = N
     distinct payments may agree on the five kept columns.
     """
     path = out or output_dir(spark, base, "payments_covering")
-    p = read_table(spark, base, "payments").dropDuplicates().withColumn(
-        "status_key", fold("status"))
-    schema = write_clustered(p, path, ["status_key"], ["payment_date"],
+    p = read_table(spark, base, "payments").dropDuplicates()
+    schema = write_clustered(p, path, ["status"], ["payment_date"],
                              include=["account_id", "payment_method", "status", "payment_date",
                                       "amount"])
     copy = read_clustered(spark, path, schema)
-    hit = copy.where((F.col("status_key") == status) & (F.col("payment_date") >= day(since)))
+    hit = copy.where((fold("status") == status) & (F.col("payment_date") >= day(since)))
     return hit.groupBy("account_id", "payment_method").agg(
         F.sum("amount").cast(MONEY).alias("total_amount"))
 
@@ -113,12 +111,12 @@ def layout_covering_payroll(spark: SparkSession, base: str, out: str | None = No
                             status: str = "ACTIVE", since: str = "2026-01-01") -> DataFrame:
     """A five-column payroll copy of employees; then salaries of recent active hires per team."""
     path = out or output_dir(spark, base, "payroll_covering")
-    e = read_table(spark, base, "employees").withColumn("status_key", fold("status"))
-    schema = write_clustered(e, path, ["status_key"], ["hire_date"],
+    e = read_table(spark, base, "employees")
+    schema = write_clustered(e, path, ["status"], ["hire_date"],
                              include=["department_id", "job_title", "salary", "status",
                                       "hire_date"])
     copy = read_clustered(spark, path, schema)
-    hit = copy.where((F.col("status_key") == status) & (F.col("hire_date") >= day(since)))
+    hit = copy.where((fold("status") == status) & (F.col("hire_date") >= day(since)))
     return hit.groupBy("department_id", "job_title").agg(
         F.sum("salary").cast(MONEY).alias("total_salary"))
 

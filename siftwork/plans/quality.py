@@ -64,26 +64,29 @@ def reference_counts(children: list[tuple[str, str, DataFrame]], parent: DataFra
     keys in one join, so each parent table is read and shuffled once however
     many tables point at it.
     """
-    keys = parent.select(F.col(parent_column).alias("__key")).where(
-        F.col("__key").isNotNull()).distinct().withColumn("__found", F.lit(True))
-    spark = parent.sparkSession
-    refs = None
+    keys = parent.select(F.col(parent_column).alias("__ref")).where(
+        F.col("__ref").isNotNull()).distinct().withColumn("__found", F.lit(True))
+    tag = ["child_table", "child_column"]
+    refs, names = None, []
     for name, column, child in children:
-        tag = [F.lit(name).alias("child_table"), F.lit(column).alias("child_column")]
-        part = child.select(*tag, F.col(column).alias("__ref"), F.lit(1).alias("__w"))
-        # one weightless row per reference, so an empty child still reports zeros
-        marker = spark.range(1).select(*tag, F.lit(None).cast("bigint").alias("__ref"),
-                                       F.lit(0).alias("__w"))
-        part = part.unionByName(marker)
+        part = child.select(F.lit(name).alias(tag[0]), F.lit(column).alias(tag[1]),
+                            F.col(column).alias("__ref"))
         refs = part if refs is None else refs.unionByName(part)
-    j = refs.join(keys, F.col("__ref") == F.col("__key"), "left")
-    w = F.col("__w")
-    return j.groupBy("child_table", "child_column").agg(
-        F.sum(w).cast("bigint").alias("rows_checked"),
-        F.coalesce(F.sum(F.when(F.col("__ref").isNull(), w)), F.lit(0)).cast("bigint").alias(
-            "null_refs"),
-        F.coalesce(F.sum(F.when(F.col("__ref").isNotNull() & F.col("__found").isNull(), w)),
-                   F.lit(0)).cast("bigint").alias("orphan_refs"))
+        names.append(F.struct(F.lit(name).alias(tag[0]), F.lit(column).alias(tag[1])))
+    # one row per value, however often it is referred to
+    counted = refs.groupBy(*tag, "__ref").agg(F.count(F.lit(1)).alias("__n"))
+    missing = F.col("__ref").isNull()
+    nulls = counted.where(missing).withColumn("__found", F.lit(None).cast("boolean"))
+    matched = counted.where(~missing).join(keys, "__ref", "left").unionByName(nulls)
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("bigint")
+    sums = matched.groupBy(*tag).agg(
+        total(F.lit(True)).alias("rows_checked"), total(missing).alias("null_refs"),
+        total(~missing & F.col("__found").isNull()).alias("orphan_refs"))
+    # an empty child table still reports zeros
+    listed = parent.sparkSession.range(1).select(F.inline(F.array(*names)))
+    return listed.join(sums, tag, "left").select(
+        *tag, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                for c in ("rows_checked", "null_refs", "orphan_refs")])
 
 
 def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:

@@ -29,19 +29,22 @@ def write_periods(rows: DataFrame, path: str, day_col: str, schema: str,
     ``replaced`` names the days that ``rows`` recomputes, as a condition on
     ``day_col`` or as a DataFrame of those days in a column ``__day``. Only the
     months holding those days are rewritten, and their stored rows for other
-    days are carried over unchanged.
+    days are carried over unchanged. A month left without rows is replaced by
+    one row that names only the month; :func:`read_periods` leaves it out.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("month", F.trunc(day_col, "month"))
     if replaced is None:
-        rows.repartition("month").write.partitionBy("month").mode("overwrite").parquet(path)
+        rows.hint("rebalance", F.col("month")).write.partitionBy("month").mode("overwrite").parquet(path)
         return
     try:
         stored = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         stored = None
     if stored is not None:
-        months = rows.select("month").distinct()
+        gone = (replaced.select(F.trunc("__day", "month").alias("month"))
+                if isinstance(replaced, DataFrame) else stored.where(replaced).select("month"))
+        months = rows.select("month").union(gone).distinct()
         # sets of months and days: bounded by the calendar, not the data
         kept = stored.join(F.broadcast(months), "month", "left_semi")
         if isinstance(replaced, DataFrame):
@@ -49,14 +52,18 @@ def write_periods(rows: DataFrame, path: str, day_col: str, schema: str,
         else:
             kept = kept.where(~replaced)
         shared_root(spark)
-        rows = kept.unionByName(rows).checkpoint(eager=True)
-    (rows.repartition("month").write.partitionBy("month").mode("overwrite")
+        rows = kept.unionByName(rows)
+        emptied = months.join(rows.select("month").distinct(), "month", "left_anti")
+        rows = rows.unionByName(emptied.where("month is not null"), allowMissingColumns=True)
+        rows = rows.checkpoint(eager=True)
+    (rows.hint("rebalance", F.col("month")).write.partitionBy("month").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
-def read_periods(spark: SparkSession, path: str, schema: str, where: Column | None = None
-                 ) -> DataFrame:
-    out = spark.read.schema(schema).parquet(path)
+def read_periods(spark: SparkSession, path: str, day_col: str, schema: str,
+                 where: Column | None = None) -> DataFrame:
+    out = spark.read.schema(schema).parquet(path).where(
+        F.col(day_col).isNotNull() | F.col("month").isNull())
     return out.where(where) if where is not None else out
 
 
@@ -76,7 +83,7 @@ def daily_sales_rollup(spark: SparkSession, base: str, out: str | None = None,
         period = in_period("order_date", day(start or "0001-01-01"), day(end or "9999-12-31"))
         orders = orders.where(period)
     write_periods(daily_sales(orders), path, "order_date", _DAILY_SCHEMA, period)
-    return read_periods(spark, path, _DAILY_SCHEMA, period).select(
+    return read_periods(spark, path, "order_date", _DAILY_SCHEMA, period).select(
         "order_date", "order_count", "daily_revenue")
 
 
@@ -102,7 +109,7 @@ def monthly_sales_rollup(spark: SparkSession, base: str, out: str | None = None,
         orders = orders.where(in_period("order_date", lo, hi))
         period = in_period("sales_month", lo, hi)
     write_periods(monthly_sales(orders), path, "sales_month", _MONTHLY_SCHEMA, period)
-    return read_periods(spark, path, _MONTHLY_SCHEMA, period).select(
+    return read_periods(spark, path, "sales_month", _MONTHLY_SCHEMA, period).select(
         "sales_month", "order_count", "monthly_revenue")
 
 
@@ -141,7 +148,7 @@ def campaign_daily_rollup(spark: SparkSession, base: str, out: str | None = None
                          "left_semi")
         replaced = touched
     write_periods(campaign_days(logs), path, "activity_date", _CAMPAIGN_SCHEMA, replaced)
-    return read_periods(spark, path, _CAMPAIGN_SCHEMA).select(
+    return read_periods(spark, path, "activity_date", _CAMPAIGN_SCHEMA).select(
         "campaign_id", "activity_date", "clicks", "conversions")
 
 

@@ -81,13 +81,16 @@ def plan_churn_90d(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
 
     The plan is the trimmed, upper-cased plan type; unknown and FREE plans are
     left out. A subscription churns when it has ended before
-    ``started_at + days``.
+    ``started_at + days``. Subscriptions that started less than ``days`` days before
+    the latest start or end on record are left out, since they may still churn.
     """
     from siftwork.functions.expressions import percent
 
     subs = read_table(spark, base, "subscriptions")
     plan = F.upper(F.trim("plan_type"))
     paid = subs.where(plan.isNotNull() & (plan != "FREE")).withColumn("plan", plan)
+    seen_until = subs.select(F.max(F.greatest("started_at", "ended_at"))).scalar()
+    paid = paid.where(F.col("started_at") + F.expr(f"INTERVAL {int(days)} DAYS") <= seen_until)
     churned = F.col("ended_at").isNotNull() & (
         F.col("ended_at") < F.col("started_at") + F.expr(f"INTERVAL {int(days)} DAYS"))
     out = paid.groupBy("plan").agg(F.count(F.lit(1)).alias("started"),
@@ -98,7 +101,9 @@ def plan_churn_90d(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
 PLAN_CHURN_90D_SQL = """
 WITH s AS (SELECT upper(trim(plan_type)) AS plan,
                   (ended_at IS NOT NULL AND ended_at < started_at + INTERVAL 90 DAY) AS churned
-           FROM subscriptions WHERE upper(trim(plan_type)) <> 'FREE')
+           FROM subscriptions WHERE upper(trim(plan_type)) <> 'FREE'
+             AND started_at + INTERVAL 90 DAY <=
+                 (SELECT max(greatest(started_at, ended_at)) FROM subscriptions))
 SELECT plan, count(*) AS started, count(*) FILTER (WHERE churned) AS churned_90d,
        CAST(CAST((20000 * count(*) FILTER (WHERE churned) + count(*)) // (2 * count(*))
                  AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS churn_rate_pct

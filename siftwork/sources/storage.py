@@ -45,12 +45,14 @@ def table_dir(spark: SparkSession, *parts: str) -> str:
 
 def source_key(base_dir: str) -> str:
     """A folder name identifying one source folder, so that tables built from
-    different sources never share a location."""
+    different sources never share a location. A local path is made absolute; an
+    address with a scheme (``s3a://...``) already is."""
     import hashlib
 
     tail = os.path.basename(os.path.normpath(base_dir)) or "root"
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tail)
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:10]
+    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return f"{safe}-{digest}"
 
 

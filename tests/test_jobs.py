@@ -47,7 +47,9 @@ def test_readable_json_object(spark):
     # made-up payloads, some deliberately broken
     cases = {'{"a":1}': True, '{"a":{"b":[1,2]}}': True, '{}': True, '[1]': False, '"s"': False,
              '{"a":': False, '': False, '{"a":1} x': False, "{'a':1}": False, '{"a":1,}': False,
-             ' {"a":1}\n': True}
+             ' {"a":1}\n': True, '{"a":1}{"b":2}': False, '{"a":1} x}': False, '{"a":1} }': False,
+             '{"a":1,"a":2}': True, '{"a":1},{"b":2}': False, '{"a":NaN,"a":1}': False,
+             '{"k":' * 1100 + '[true,null,"\\u00e9"]' + '}' * 1100: True, '{"a":1,"a":[1,]}': False}
     df = spark.createDataFrame([(k,) for k in cases], "p string")
     got = {r[0]: r[1] for r in df.select("p", curation.readable_json_object("p")).collect()}
     assert got == cases
@@ -154,6 +156,70 @@ def test_curate_app_logs_incremental_runs_equal_one_run(spark, tmp_path):
     assert [r[-1] for r in once] == [False, True, False]
 
 
+def test_incremental_curation_picks_up_rows_of_the_last_recorded_arrival(spark, tmp_path):
+    at = dt.datetime(2026, 5, 1, 9)
+    first = [log(1, 7, "login", at)]
+    more = first + [log(2, 8, "click", at - dt.timedelta(days=3), received=at)]
+    a = write_tables(spark, str(tmp_path / "a"), {"app_logs": first})
+    b = write_tables(spark, str(tmp_path / "b"), {"app_logs": more})
+    out = str(tmp_path / "curated")
+    curation.curate_app_logs(spark, a, out=out, incremental=True)
+    got = curation.curate_app_logs(spark, b, out=out, incremental=True)
+    assert sorted(r["log_id"] for r in got.collect()) == [1, 2]
+
+
+def test_a_ranged_rollup_clears_dates_and_months_without_sales(spark, tmp_path):
+    days = [dt.date(2026, 1, 5), dt.date(2026, 2, 5), dt.date(2026, 3, 5)]
+    before = write_tables(spark, str(tmp_path / "a"), {
+        "shop_orders": [order(i, 1, d) for i, d in enumerate(days)]})
+    after = write_tables(spark, str(tmp_path / "b"), {  # the only sale of February is cancelled
+        "shop_orders": [order(i, 1, d, "Cancelled" if i == 1 else "Completed")
+                        for i, d in enumerate(days)]})
+    daily, monthly = str(tmp_path / "daily"), str(tmp_path / "monthly")
+    rollups.daily_sales_rollup(spark, before, out=daily)
+    rollups.monthly_sales_rollup(spark, before, out=monthly)
+    ranged = rollups.daily_sales_rollup(spark, after, out=daily, start="2026-02-01", end="2026-03-01")
+    assert ranged.count() == 0
+    rollups.monthly_sales_rollup(spark, after, out=monthly, start_month="2026-02-01",
+                                 end_month="2026-03-01")
+    kept = rollups.read_periods(spark, daily, "order_date", rollups._DAILY_SCHEMA)
+    assert sorted(r["order_date"] for r in kept.collect()) == [days[0], days[2]]
+    kept = rollups.read_periods(spark, monthly, "sales_month", rollups._MONTHLY_SCHEMA)
+    assert sorted(r["sales_month"] for r in kept.collect()) == [days[0].replace(day=1),
+                                                                days[2].replace(day=1)]
+
+
+def test_output_folders_do_not_depend_on_the_working_directory(tmp_path, monkeypatch):
+    from siftwork.sources.storage import source_key
+
+    keys = set()
+    for place in (tmp_path, "/"):
+        monkeypatch.chdir(place)
+        keys.add(source_key("s3a://bucket/raw"))
+    assert len(keys) == 1
+    assert source_key("s3a://other/raw") not in keys
+
+
+def test_an_extreme_growth_figure_is_null_and_the_report_goes_on(spark, tmp_path):
+    from siftwork.plans import sales
+
+    base = write_tables(spark, str(tmp_path / "t"), {"shop_orders": [
+        order(1, 1, dt.date(2026, 1, 5), amount="0.01"),
+        order(2, 1, dt.date(2026, 2, 5), amount="1000001.00")]})
+    assert sales.period_growth(spark, base).count() >= 2
+    assert sales.store_month_report(spark, base).count() >= 2
+
+
+def test_churn_leaves_out_subscriptions_not_observed_long_enough(spark, tmp_path):
+    from siftwork.plans import subscriptions
+
+    sub = lambda i, start, end: (i, 1, "Pro", "P", start, end, Decimal("9.00"))
+    day = lambda n: T0 + dt.timedelta(days=n)
+    base = write_tables(spark, str(tmp_path / "t"), {"subscriptions": [
+        sub(1, day(0), day(10)), sub(2, day(0), None), sub(3, day(100), None)]})
+    assert [tuple(r)[:3] for r in subscriptions.plan_churn_90d(spark, base).collect()] == [("PRO", 2, 1)]
+
+
 def _land(spark, landing, i, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
         os.path.join(landing, f"chunk-{i:04d}"))
@@ -238,7 +304,7 @@ def test_curated_orders_and_quarantine_split_every_order(spark, tmp_path):
     assert [(r["order_id"], r["status"]) for r in curated.collect()] == [(1, "SHIPPED")]
     assert "product_rating" not in curated.columns
     quarantine = {r["order_id"]: r["reason"] for r in
-                  spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+                  spark.read.parquet(os.path.join(out, "outcome=quarantine")).collect()}
     assert quarantine == {2: "missing customer", 3: "unknown customer"}
 
 
@@ -251,7 +317,7 @@ def test_curated_payments_drop_repeats_and_quarantine_missing_amounts(spark, tmp
     rows = curation.curate_payments(spark, base, out=out).collect()
     assert [(r["payment_id"], r["payment_type"], r["status"]) for r in rows] == [
         (10, "CREDIT", "PROCESSED")]
-    assert [r["payment_id"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [r["payment_id"] for r in spark.read.parquet(os.path.join(out, "outcome=quarantine")).collect()
             ] == [11]
 
 

@@ -12,7 +12,7 @@ from siftwork.functions.expressions import at_least, mean_half_up, percent, tier
 from siftwork.operators.hierarchy import cut_off_rows, hierarchy_levels, report_counts
 from siftwork.operators.ranking import ranks_by_value, top_n
 from siftwork.operators.sequences import (date_runs, running_sum, sequence_gaps,
-                                          sequence_islands, sessionize)
+                                          sequence_islands, session_totals)
 
 
 def test_percent_rounds_half_up_exactly(spark):
@@ -139,7 +139,7 @@ def _sessions_brute(rows, gap):
     return sorted((u, min(v), max(v), len(v)) for (u, _), v in out.items())
 
 
-def test_sessionize_across_bucket_edges_matches_brute_force(spark):
+def test_session_totals_across_bucket_edges_matches_brute_force(spark):
     rnd = random.Random(3)
     base = dt.datetime(2026, 3, 1, 22, 0)
     rows = []
@@ -149,9 +149,9 @@ def test_sessionize_across_bucket_edges_matches_brute_force(spark):
             0, 12) + rnd.randint(0, 200))))
     rows += [(1, base + dt.timedelta(minutes=m)) for m in (600, 630, 660.0001)]
     df = spark.createDataFrame(rows, "u bigint, t timestamp_ntz")
-    numbered = sessionize(df, "u", "t", 30 * 60, bucket=F.date_trunc("hour", F.col("t")))
-    got = sorted(tuple(r) for r in numbered.groupBy("u", "session_no").agg(
-        F.min("t"), F.max("t"), F.count(F.lit(1))).drop("session_no").collect())
+    sessions = session_totals(df, "u", "t", 30 * 60, {"n": F.count(F.lit(1))},
+                              bucket=F.date_trunc("hour", F.col("t")))
+    got = sorted(tuple(r) for r in sessions.collect())
     assert got == _sessions_brute(rows, dt.timedelta(minutes=30))
 
 
