@@ -170,11 +170,14 @@ def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str,
 
     The watermark trails the latest event time seen by ``delay``; an hour is
     written once the watermark passes its end, and rows for hours already
-    closed are dropped. The table is Spark's exactly-once Parquet file sink.
+    closed are dropped. Repeated deliveries count once; the rows remembered for that
+    are forgotten once the watermark has passed them. Hours that the watermark has not
+    yet passed, the last ones of the feed, are not in the table. The table is Spark's
+    exactly-once Parquet file sink.
     """
     table, ckpt = _paths(out)
     logs = landing_stream(spark, landing, "app_logs", glob, files_per_batch)
-    timed = logs.withColumn("__t", as_instant("logged_at")).withWatermark("__t", delay)
+    timed = logs.withColumn("__t", as_instant("logged_at")).withWatermark("__t", delay).dropDuplicates()
     hourly = timed.groupBy(F.window("__t", "1 hour")).agg(F.count(F.lit(1)).alias("events"))
     hourly = hourly.select(from_micros(F.unix_micros(F.col("window.start"))).alias("hour_start"),
                            "events")

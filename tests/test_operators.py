@@ -210,6 +210,14 @@ def test_hierarchy_levels_chains_and_reports(spark):
     assert sum(reports[r][1] for r in roots) + len(roots) == len(got)
 
 
+def test_a_chain_of_a_thousand_levels(spark):
+    df = spark.createDataFrame([(i, i - 1 if i else None) for i in range(1000)], "id bigint, parent bigint")
+    levels = hierarchy_levels(df, "id", "parent")
+    assert {r["id"]: r["level"] for r in levels.collect()} == {i: i + 1 for i in range(1000)}
+    assert {r["id"]: r["total_reports"] for r in report_counts(levels, df, "id", "parent").collect()
+            } == {i: 999 - i for i in range(1000)}
+
+
 def test_cut_off_rows_name_the_reason(spark):
     df = _org(spark)
     got = {r[0]: r[1] for r in cut_off_rows(df, "id", "parent").collect()}
