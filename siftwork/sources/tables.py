@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_total", _M), ("order_amount", _M), ("region", _S), ("invoice_number", _B),
         ("product_rating", _I), ("service_rating", _I), ("delivery_rating", _I),
     ),
+    "sales_quotas": _schema(
+        ("quota_id", _B), ("rep_id", _B), ("quarter_start", _D), ("quota_amount", _M), ("set_on", _D),
+    ),
     "order_items": _schema(
         ("order_item_id", _B), ("order_id", _B), ("product_id", _B), ("quantity", _B),
         ("unit_price", _M),
@@ -82,7 +85,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+#: Tables that arrive as raw deliveries; quotas are entered by hand.
+RAW_TABLES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "sales_quotas")
 
 
 class SchemaMismatch(ValueError):
