@@ -34,7 +34,7 @@ def balanced_partition(near: np.ndarray, parts: int, rng: np.random.Generator,
     their neighbours are in, best gains first, while there is room.
     """
     n = len(near)
-    room = math.ceil(1.1 * n / parts)
+    room = -(-11 * n // (10 * parts))
     part, queue, grown = np.full(n, -1), [], 0
     for start in rng.permutation(n):
         queue.append(start)
@@ -139,28 +139,39 @@ def _route(router: Router, probes: int):
     return run
 
 
+def _best(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int):
+    """Each query's ``k`` nearest rows and their scores; ``ids`` are in order."""
+    for at in range(0, len(q) if len(ids) else 0, 256):
+        scores = q[at:at + 256] @ x.T
+        scores[q_ids[at:at + 256, None] == ids[None, :]] = -np.inf
+        last = min(k, len(ids)) - 1
+        least = -np.partition(-scores, last, axis=1)[:, last]
+        for i, row in enumerate(scores):
+            # equal vectors can differ in the last bits of a matrix product
+            near = np.flatnonzero((row >= least[i] - 1e-9) & (row > -np.inf))
+            exact = (x[near] * q[at + i]).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:k]
+            yield q_ids[at + i], ids[near[best]], exact[best]
+
+
 def _rerank(k: int):
+    """Compares queries with the vectors of their parts, and keeps ``k`` for each query of a cell."""
     def run(cell: pa.Table) -> pa.Table:
-        asks = cell["query"].to_numpy()
+        asks, part = cell["query"].to_numpy(), cell["part"].to_numpy()
         ids, x = cell["vec_id"].to_numpy(), matrix(cell["embedding"])
-        q_ids, q, ids, x = ids[asks], x[asks], ids[~asks], x[~asks]
-        order = np.argsort(ids)
-        ids, x = ids[order], x[order]
-        out: list[tuple[np.ndarray, ...]] = []
-        for at in range(0, len(q) if len(ids) else 0, 256):
-            scores = q[at:at + 256] @ x.T
-            scores[q_ids[at:at + 256, None] == ids[None, :]] = -np.inf
-            least = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-            for i, row in enumerate(scores):
-                # equal vectors can differ in the last bits of a matrix product
-                near = np.flatnonzero((row >= least[i] - 1e-9) & (row > -np.inf))
-                exact = (x[near] * q[at + i]).sum(axis=1)
-                best = np.argsort(-exact, kind="stable")[:k]
-                out.append((np.full(len(best), q_ids[at + i]), ids[near[best]], exact[best]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()),
-                         "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for p in np.unique(part):
+            rows, queries = np.flatnonzero((part == p) & ~asks), np.flatnonzero((part == p) & asks)
+            rows = rows[np.argsort(ids[rows])]
+            for query, near, scores in _best(ids[queries], x[queries], ids[rows], x[rows], k):
+                found.setdefault(int(query), []).append((near, scores))
+        out = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        for query, lists in found.items():
+            near, scores = (np.concatenate(c) for c in zip(*lists))
+            best = np.lexsort((near, -scores))[:k]
+            for column, values in zip(out, (np.full(len(best), query), near[best], scores[best])):
+                column.append(values)
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, out))))
     return run
 
 
@@ -201,10 +212,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97,
         _route(router, probes), f"vec_id bigint, embedding {kind}, query boolean, part int"))
     counts = routed.groupBy("part").agg(
         F.count_if(~F.col("query")).alias("stored"), F.count_if("query").alias("asked")).collect()
-    blocks = literal_table(
-        spark, ({"part": c["part"], "rows": math.ceil(c["stored"] / ROW_BLOCK) or 1,
-                 "asks": math.ceil(c["asked"] / QUERY_BLOCK) or 1} for c in counts),
-        "part int, rows int, asks int")
+    plan, filled = [], 0
+    for c in sorted(counts, key=lambda c: c["part"]):  # small parts share a task
+        plan.append({"part": c["part"], "shelf": filled // ROW_BLOCK,
+                     "rows": math.ceil(c["stored"] / ROW_BLOCK) or 1,
+                     "asks": math.ceil(c["asked"] / QUERY_BLOCK) or 1})
+        filled += c["stored"]
+    blocks = literal_table(spark, plan, "part int, shelf int, rows int, asks int")
     own = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
     every_block = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     cells = (routed.join(blocks, "part")
@@ -212,8 +226,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97,
                  F.when(F.col("query"), every_block("rows")).otherwise(F.array(own("rows")))))
              .withColumn("query_block", F.explode(
                  F.when(F.col("query"), F.array(own("asks"))).otherwise(every_block("asks")))))
-    found = cells.select("part", "row_block", "query_block", "vec_id", "embedding", "query").groupBy(
-        "part", "row_block", "query_block").applyInArrow(
+    found = cells.select("shelf", "row_block", "query_block", "part", "vec_id", "embedding",
+                         "query").groupBy("shelf", "row_block", "query_block").applyInArrow(
         _rerank(k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
