@@ -131,6 +131,47 @@ def run_until_caught_up(df: DataFrame, sink, checkpoint: str, output_mode: str =
     query.awaitTermination()
 
 
+def _compaction_pending(spark: SparkSession, path: str) -> bool:
+    try:
+        return [r.value for r in spark.read.text(f"{path}_compaction").collect()] == ["pending"]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _mark_compaction(spark: SparkSession, path: str, state: str) -> None:
+    spark.range(1).select(F.lit(state).alias("value")).write.mode("overwrite").text(f"{path}_compaction")
+
+
+def _finish_compaction(spark: SparkSession, path: str, schema: str) -> None:
+    """Replace a changelog by its snapshot, if a compaction got as far as that."""
+    if _compaction_pending(spark, path):
+        (spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}_snapshot").write
+         .partitionBy("batch_id").mode("overwrite").parquet(path))
+        _mark_compaction(spark, path, "done")
+
+
+def compact_changelog(spark: SparkSession, path: str, schema: str, keys: Sequence[str],
+                      current: Column | None = None) -> int:
+    """Rewrite a changelog to hold only its current rows, and return their number.
+
+    ``current`` tells rows that stand for something from mere removal markers. The rows are
+    first written beside the table and marked complete; only then is the table replaced.
+    If that is interrupted, the next reader or writer completes it from there. Compacted
+    rows count as older than any batch, so a stream goes on as before, even by repeating
+    its last batch. Compact while no stream is writing to the table.
+    """
+    rows = latest_per_key(spark, path, schema, keys)
+    if current is not None:
+        rows = rows.where(current)
+    (rows.withColumn("batch_id", F.lit(-1).cast("bigint")).write.mode("overwrite")
+     .parquet(f"{path}_snapshot"))
+    _mark_compaction(spark, path, "pending")
+    _finish_compaction(spark, path, schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).count()
+
+
 class ChangelogAppend:
     """``foreachBatch`` sink that appends each batch's changed rows as a changelog.
 
@@ -141,11 +182,14 @@ class ChangelogAppend:
     grows. :func:`latest_per_key` reads the current table back.
     """
 
-    def __init__(self, path: str, finalize: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, path: str, schema: str,
+                 finalize: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
+        self.schema = schema
         self.finalize = finalize
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        _finish_compaction(batch.sparkSession, self.path, self.schema)
         changed = self.finalize(batch) if self.finalize else batch
         (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
          .partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -160,6 +204,7 @@ def latest_per_key(spark: SparkSession, path: str, schema: str, keys: Sequence[s
     with partial aggregation per partition, so a key changed in many batches
     is reduced before the shuffle.
     """
+    _finish_compaction(spark, path, schema)
     log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(

@@ -24,8 +24,21 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from siftwork.functions.expressions import label_is
 from siftwork.plans import growth, rollups
-from siftwork.streaming.io import (ChangelogAppend, PartitionUpsert, as_instant, from_micros,
-                                   landing_stream, latest_per_key, micros, run_until_caught_up)
+from siftwork.streaming.io import (ChangelogAppend, PartitionUpsert, as_instant, compact_changelog,
+                                   from_micros, landing_stream, latest_per_key, micros, run_until_caught_up)
+
+
+#: Changelog tables: stored columns, key, and which rows are current.
+CHANGELOGS = {
+    "watch_totals": ("user_id bigint, movie_id bigint, total_watch_time bigint, "
+                     "last_watched timestamp_ntz", ["user_id", "movie_id"], None),
+    "login_latest": ("user_id bigint, device_type string, login_timestamp timestamp_ntz",
+                     ["user_id"], None),
+    "session_windows": ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                        "event_count bigint, purchase_count bigint, removed boolean",
+                        ["user_id", "session_start"], "not removed"),
+}
+
 
 def _paths(out: str) -> tuple[str, str]:
     return os.path.join(out, "table"), os.path.join(out, "_checkpoint")
@@ -130,9 +143,9 @@ def watch_totals_stream(spark: SparkSession, landing: str, out: str, glob: str =
         F.sum("watch_time_minutes").alias("total_watch_time"),
         F.max("watched_at").alias("last_watched"))
 
-    run_until_caught_up(totals, ChangelogAppend(table), ckpt, state_partitions=state_partitions)
-    return latest_per_key(spark, table, "user_id bigint, movie_id bigint, total_watch_time bigint, "
-                                        "last_watched timestamp_ntz", ["user_id", "movie_id"])
+    schema, keys, _ = CHANGELOGS["watch_totals"]
+    run_until_caught_up(totals, ChangelogAppend(table, schema), ckpt, state_partitions=state_partitions)
+    return latest_per_key(spark, table, schema, keys)
 
 
 def login_latest_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
@@ -156,10 +169,10 @@ def login_latest_stream(spark: SparkSession, landing: str, out: str, glob: str =
         return b.select("user_id", F.col("best.device").alias("device_type"),
                         F.col("best.at").alias("login_timestamp"))
 
-    run_until_caught_up(best, ChangelogAppend(table, finish), ckpt,
+    schema, keys, _ = CHANGELOGS["login_latest"]
+    run_until_caught_up(best, ChangelogAppend(table, schema, finish), ckpt,
                         state_partitions=state_partitions)
-    return latest_per_key(spark, table, "user_id bigint, device_type string, "
-                                        "login_timestamp timestamp_ntz", ["user_id"])
+    return latest_per_key(spark, table, schema, keys)
 
 
 def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
@@ -274,13 +287,25 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
                         from_micros("end_us").alias("session_end"), "event_count",
                         "purchase_count", "removed")
 
-    run_until_caught_up(sessions, ChangelogAppend(table, finish), ckpt,
+    schema, keys, current = CHANGELOGS["session_windows"]
+    run_until_caught_up(sessions, ChangelogAppend(table, schema, finish), ckpt,
                         state_partitions=state_partitions)
-    current = latest_per_key(spark, table, "user_id bigint, session_start timestamp_ntz, "
-                                           "session_end timestamp_ntz, event_count bigint, "
-                                           "purchase_count bigint, removed boolean",
-                             ["user_id", "session_start"])
-    return current.where(~F.col("removed")).drop("removed")
+    return latest_per_key(spark, table, schema, keys).where(current).drop("removed")
+
+
+def compact_stream_tables(spark: SparkSession, outs: dict[str, str]) -> DataFrame:
+    """Rewrite the changelogs of streams to their current rows, so that reading them no longer
+    scans all history.
+
+    ``outs`` names the ``out`` folder of each stream to compact: ``login_latest``, ``watch_totals``,
+    ``session_windows``. Returns ``table_name`` and ``stored_rows``, the rows each holds now.
+    """
+    counts = []
+    for name, out in outs.items():
+        schema, keys, current = CHANGELOGS[name]
+        counts.append((name, compact_changelog(spark, _paths(out)[0], schema, keys,
+                                               F.expr(current) if current else None)))
+    return spark.createDataFrame(counts, "table_name string, stored_rows bigint")
 
 
 # Checking queries: after the whole table has landed, each stream's table

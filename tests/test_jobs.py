@@ -285,11 +285,42 @@ def test_watermark_stream_drops_rows_behind_the_watermark(spark, tmp_path):
     jobs.hourly_events_watermark_stream(spark, os.path.join(landing, "*"), out)
     # 08:xx is now more than six hours behind the latest event: this row is dropped
     _land(spark, landing, 1, [log(3, 1, "click", T0 + dt.timedelta(minutes=5)),
+                              log(2, 1, "click", T0 + dt.timedelta(hours=9)),  # delivered again
                               log(4, 1, "click", T0 + dt.timedelta(hours=20))], schema)
     jobs.hourly_events_watermark_stream(spark, os.path.join(landing, "*"), out)
     got = {r[0]: r[1] for r in jobs.hourly_events_watermark_stream(
         spark, os.path.join(landing, "*"), out).collect()}
-    assert got[T0] == 1
+    assert got == {T0: 1, T0 + dt.timedelta(hours=9): 1}  # the last hours are still open
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_streams_go_on_after_their_tables_are_compacted(spark, tmp_path, monkeypatch, stopped):
+    from siftwork.streaming import io
+
+    schema = SCHEMAS["app_logs"]
+    landing, out, whole = (str(tmp_path / n) for n in ("landing", "out", "whole"))
+    minutes = lambda m: T0 + dt.timedelta(minutes=m)
+    glob = os.path.join(landing, "*")
+    _land(spark, landing, 0, [log(1, 1, "login", T0), log(2, 1, "click", minutes(50)),
+                              log(3, 2, "login", T0)], schema)
+    jobs.session_windows_stream(spark, glob, out)
+    _land(spark, landing, 1, [log(4, 1, "purchase", minutes(25))], schema)  # joins two sessions
+    before = sorted(tuple(r) for r in jobs.session_windows_stream(spark, glob, out).collect())
+    if stopped:  # the table is lost before its snapshot has replaced it
+        monkeypatch.setattr(io, "_finish_compaction", lambda *a: None)
+        jobs.compact_stream_tables(spark, {"session_windows": out})
+        monkeypatch.undo()
+        spark.createDataFrame([], "user_id bigint").write.mode("overwrite").parquet(out + "/table")
+    else:
+        for _ in range(2):
+            got = jobs.compact_stream_tables(spark, {"session_windows": out}).collect()
+            assert [tuple(r) for r in got] == [("session_windows", 2)]
+    again = jobs.session_windows_stream(spark, glob, out)
+    assert sorted(tuple(r) for r in again.collect()) == before
+    _land(spark, landing, 2, [log(5, 2, "click", minutes(10)), log(6, 1, "click", minutes(300))], schema)
+    resumed = jobs.session_windows_stream(spark, glob, out)
+    at_once = jobs.session_windows_stream(spark, glob, whole)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, at_once.collect()))
 
 
 def test_curated_orders_and_quarantine_split_every_order(spark, tmp_path):
