@@ -187,6 +187,11 @@ FROM r JOIN d ON d.region IS NOT DISTINCT FROM r.region AND d.quarter_start = r.
 """
 
 
+def _octave(value: str) -> Column:
+    """Never decreases with ``value``, and takes no more than some hundred values."""
+    return F.floor(8 * F.log2(1 + F.greatest(F.col(value), F.lit(0))))
+
+
 def _fifth(buyers: DataFrame, value: str, bucket: Column, out: str) -> DataFrame:
     """Add the score 1 to 5 of each row by the share of rows with a smaller ``value``.
 
@@ -208,8 +213,8 @@ def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
                   _money(F.sum("order_amount")).alias("revenue"))
               .join(known, "customer_id", "left_semi"))
     rows = _fifth(buyers, "last_order_date", F.trunc("last_order_date", "month"), "recency_score")
-    rows = _fifth(rows, "order_count", F.floor(F.col("order_count") / 1000), "frequency_score")
-    rows = _fifth(rows, "revenue", F.floor(F.col("revenue") / 1000), "monetary_score")
+    rows = _fifth(rows, "order_count", _octave("order_count"), "frequency_score")
+    rows = _fifth(rows, "revenue", _octave("revenue"), "monetary_score")
     return rows.select("customer_id", "last_order_date", "order_count", "revenue", "recency_score",
                        "frequency_score", "monetary_score")
 
