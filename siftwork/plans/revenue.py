@@ -167,7 +167,8 @@ def rep_quota_attainment(spark: SparkSession, base: str) -> DataFrame:
 
 
 REP_QUOTA_ATTAINMENT_SQL = """
-WITH q AS (SELECT CAST(range AS DATE) AS quarter_start FROM range(DATE '2025-01-01', DATE '2027-01-01', INTERVAL 3 MONTH)),
+WITH q AS (SELECT CAST(range AS DATE) AS quarter_start
+           FROM range(DATE '2025-01-01', DATE '2027-01-01', INTERVAL 3 MONTH)),
 r AS (SELECT e.emp_id AS rep_id, q.quarter_start, e.region, CAST(coalesce((SELECT sum(order_amount) FROM shop_orders o
         WHERE o.sales_rep_id = e.emp_id AND upper(trim(o.status)) IN ('COMPLETED', 'SHIPPED')
           AND o.order_date >= q.quarter_start AND o.order_date < q.quarter_start + INTERVAL 3 MONTH), 0)
