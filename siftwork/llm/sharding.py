@@ -60,4 +60,5 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base, "documents").select(
         "doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return shard_by_bytes(docs, 40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

@@ -180,7 +180,8 @@ def test_page_text(spark):
               "<div class='comments'>no</div><aside>no</aside></article>"
     menu = "<ul><li>Home and more here</li><li>About us all now</li></ul>"
     pages_ = [(1, "http://h/1", f"<html><head><title>t</title></head><body><nav>x</nav>{article}<footer>f"),
-              (2, "http://h/2", None), (3, None, ""), (4, "http://h/4", "<p>&nbsp;a &lt;b&gt;</p><script>var p='<p>'</script>")]
+              (2, "http://h/2", None), (3, None, ""),
+              (4, "http://h/4", "<p>&nbsp;a &lt;b&gt;</p><script>var p='<p>'</script>")]
     pages_ += [(10 + i, f"http://plain/{i}", f"<body>{menu}<p>only page {i} says so</p></body>") for i in range(6)]
     got = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(
         pages_, "page_id bigint, url string, html string")).collect()}
