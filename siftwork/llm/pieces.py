@@ -18,7 +18,7 @@ from siftwork.llm.common import read, without
 from siftwork.llm.words import mix, prefix_sums, slices, span_codes
 
 #: Bytes of text whose distinct words share one lattice.
-LATTICE_BYTES = 1 << 22
+LATTICE_BYTES = 1 << 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,6 +33,13 @@ def uniform(seeds: np.ndarray) -> np.ndarray:
     return ((mix(seeds) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
 
+def _openings(data: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of the four bytes from each position on."""
+    padded = np.concatenate((data, np.zeros(3, np.uint8))).astype(np.uint32)
+    four = padded[:-3] | padded[1:-2] << 8 | padded[2:-1] << 16 | padded[3:] << 24
+    return (four * np.uint32(0x9E3779B1)) >> np.uint32(16)
+
+
 class Vocabulary:
     """Pieces as byte strings, with weights that fall with their rank.
 
@@ -57,14 +64,16 @@ class Vocabulary:
                 rank = min(-vocab.get_score(i), float(vocab.get_piece_size()))
                 known.setdefault(self.bytes_of[-1], (i, -sharpness * np.log(rank + 2)))
         self.rare = -sharpness * np.log(vocab.get_piece_size() + 2.0)
-        self.longest = max(map(len, known))
-        self.table = []
-        for size in range(1, self.longest + 1):
+        self.table, self.opens = [], []
+        for size in range(1, max(map(len, known)) + 1):
             pieces = [p for p in known if len(p) == size]
             sums = prefix_sums(np.frombuffer(b"".join(pieces), np.uint8))
             starts = np.arange(len(pieces)) * size
             codes = span_codes(sums, starts, starts + size) if pieces else np.empty(0, np.uint64)
             order = np.argsort(codes)
+            opens = np.zeros(1 << 16, bool)  # most positions are ruled out by four bytes
+            opens[_openings(np.frombuffer(b"".join(pieces), np.uint8))[starts]] = True
+            self.opens.append(opens if size >= 4 else None)
             self.table.append((codes[order], np.array([known[p][0] for p in pieces], np.int32)[order],
                                np.array([known[p][1] for p in pieces], np.float32)[order]))
 
@@ -75,57 +84,76 @@ class Vocabulary:
 class Lattice:
     """All segmentations of some units of text, which no piece crosses.
 
-    For each byte position it holds the chance of every piece that can start there, given
-    the weights of all segmentations of the rest of the unit.
+    An edge is a piece that can start at a byte position. The edges of a position lie side by
+    side, the likeliest first, each with its chance given the weights of all
+    segmentations of the rest of the unit.
     """
 
     def __init__(self, vocab: Vocabulary, data: np.ndarray, starts: np.ndarray, stops: np.ndarray):
-        n, width = len(data), vocab.longest
-        end = np.repeat(stops, stops - starts)
-        sums, at = prefix_sums(data), np.arange(n)
-        weight = np.full((n, width), -np.inf, np.float32)
-        self.ids = np.zeros((n, width), np.int32)
+        n = len(data)
+        sums, at = prefix_sums(data), np.arange(n, dtype=np.int32)
+        left = (np.repeat(stops, stops - starts) - at).astype(np.int32)
+        self.count, found = np.zeros(n, np.uint8), []
+
+        def add(position, size, ids, weights):
+            found.append((position, self.count[position], size, ids, weights.astype(np.float32)))
+            self.count[position] += 1
+
+        character = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
+        known, fits = np.zeros(n, bool), at
+        opening = _openings(data)
         for size, (codes, ids, weights) in enumerate(vocab.table, 1):
-            fits = at[at + size <= end]
-            if not len(codes) or not len(fits):
+            fits = fits[left[fits] >= size]
+            likely = fits if size < 4 else fits[vocab.opens[size - 1][opening[fits]]]
+            if not len(codes) or not len(likely):
                 continue
-            own = span_codes(sums, fits, fits + size)
+            own = span_codes(sums, likely, likely + size)
             near = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
             hit = codes[near] == own
-            weight[fits[hit], size - 1], self.ids[fits[hit], size - 1] = weights[near[hit]], ids[near[hit]]
+            add(likely[hit], size, ids[near[hit]], weights[near[hit]])
+            if size <= 4:
+                whole = likely[hit]
+                known[whole[character[whole] == size]] = True
         # bytes of characters that are no piece
-        lead = (data & 0xC0) != 0x80
-        size = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
-        bare = np.isneginf(weight[at, np.where(lead, size, 1) - 1])
-        bare = bare[np.maximum.accumulate(np.where(lead, at, 0))]
-        weight[bare, 0], self.ids[bare, 0] = vocab.rare, vocab.byte_ids[data[bare]]
-
-        total = np.full(n, -np.inf)
-        longest_first = np.argsort(starts - stops, kind="stable")
-        starts, stops = starts[longest_first], stops[longest_first]
-        lengths = stops - starts
-        sizes = np.arange(1, width + 1)
-        for back in range(1, int(lengths.max(initial=0)) + 1):
-            active = np.searchsorted(-lengths, -back, side="right")
-            here = stops[:active] - back
-            most = min(back, width)
-            paths = weight[here, :most].astype(np.float64)
-            inner = min(back - 1, width)  # a piece of size ``back`` ends the unit
-            paths[:, :inner] += total[here[:, None] + sizes[:inner]]
-            top = paths.max(axis=1)
-            open_end = top > -np.inf  # no piece starts inside a character
-            here, top = here[open_end], top[open_end]
-            chance = np.exp(paths[open_end] - top[:, None])
-            mass = chance.sum(axis=1)
-            total[here] = top + np.log(mass)
-            weight[here, :most] = chance / mass[:, None]
-        self.chance = np.maximum(weight, 0, out=weight)  # logs are left where no piece fits
-        # a draw mostly takes the likeliest piece, and looks at the others only if not
-        self.top = weight.argmax(axis=1)
-        self.top_chance = weight[at, self.top]
-        weight[at, self.top] = 0
-        self.reach = np.cumsum(weight, axis=1)
-        weight[at, self.top] = self.top_chance
+        lead = np.maximum.accumulate(np.where((data & 0xC0) != 0x80, at, 0))
+        bare = at[~known[lead]]
+        add(bare, 1, vocab.byte_ids[data[bare]], np.full(len(bare), vocab.rare))
+
+        order = np.argsort(left, kind="stable")  # the ends of units first
+        self.begin = np.empty(n, np.int32)
+        self.begin[order] = np.cumsum(self.count[order], dtype=np.int32) - self.count[order]
+        edges = int(self.count.sum(dtype=np.int64))
+        self.size, self.ids = np.empty(edges, np.uint8), np.empty(edges, np.int32)
+        self.chance, to = np.empty(edges, np.float32), np.empty(edges, np.int32)
+        while found:
+            position, nth, size, ids, weights = found.pop()
+            slot = self.begin[position] + nth
+            self.size[slot], self.ids[slot], self.chance[slot] = size, ids, weights
+            to[slot] = position + size
+        total = np.full(n + 1, -np.inf)
+        levels = np.flatnonzero(np.r_[True, np.diff(left[order]) > 0, True]) if n else [0]
+        for first, last in zip(levels, levels[1:]):
+            nodes = order[first:last]
+            nodes = nodes[self.count[nodes] > 0]  # no piece starts inside a character
+            if not len(nodes):
+                continue
+            low, counts = int(self.begin[nodes[0]]), self.count[nodes]
+            edge = slice(low, int(self.begin[nodes[-1]]) + int(counts[-1]))
+            group = self.begin[nodes] - low
+            path = self.chance[edge] + np.where(self.size[edge] == left[nodes[0]], 0.0, total[to[edge]])
+            top = np.maximum.reduceat(path, group)
+            top[top == -np.inf] = 0.0
+            chance = np.exp(path - np.repeat(top, counts))
+            mass = np.add.reduceat(chance, group)
+            with np.errstate(divide="ignore"):
+                total[nodes] = top + np.log(mass)
+            best = np.flatnonzero(chance == 1.0)[::-1]
+            likeliest = group.copy()
+            likeliest[np.repeat(np.arange(len(nodes)), counts)[best]] = best
+            self.chance[edge] = chance / np.repeat(np.maximum(mass, 1e-300), counts)
+            for values in (self.chance, self.size, self.ids):
+                here, there = low + group, low + likeliest
+                values[here], values[there] = values[there], values[here]
 
     def draw(self, starts: np.ndarray, stops: np.ndarray, seeds: np.ndarray):
         """A segmentation of each unit: all piece ids, each unit's number of them, and its log
@@ -135,15 +163,16 @@ class Lattice:
         while len(active):
             here = at[active]
             u = uniform(seeds[active] + counts[active].astype(np.uint64) * _STEP)
-            pick = self.top[here]
-            rest = np.flatnonzero(u >= self.top_chance[here])
-            reach = self.reach[here[rest]]
-            u = (1 - u[rest]) / (1 - self.top_chance[here[rest]]) * reach[:, -1]
-            pick[rest] = np.where(reach[:, -1] > 0, (u[:, None] > reach).sum(axis=1), pick[rest])
-            taken.append((active, self.ids[here, pick]))
-            log_p[active] += np.log(self.chance[here, pick])
+            edge, last = self.begin[here], self.begin[here] + self.count[here] - 1
+            on = np.flatnonzero((u >= self.chance[edge]) & (edge < last))
+            while len(on):
+                u[on] -= self.chance[edge[on]]
+                edge[on] += 1
+                on = on[(u[on] >= self.chance[edge[on]]) & (edge[on] < last[on])]
+            taken.append((active, self.ids[edge]))
+            log_p[active] += np.log(np.maximum(self.chance[edge], 1e-300))
             counts[active] += 1
-            at[active] = here + pick + 1
+            at[active] = here + self.size[edge]
             active = active[at[active] < stops[active]]
         offsets = np.cumsum(counts) - counts
         flat = np.empty(counts.sum(), np.int32)
@@ -151,14 +180,20 @@ class Lattice:
             flat[offsets[rows] + step] = ids
         return flat, counts, log_p
 
+    def edges(self, at: int) -> list[tuple[float, int, int]]:
+        """Chance, size and id of each piece that can start at a position."""
+        own = slice(self.begin[at], self.begin[at] + self.count[at])
+        return [e for e in zip(self.chance[own].tolist(), self.size[own].tolist(), self.ids[own].tolist())
+                if e[0] > 0]
+
     def paths(self, start: int, stop: int, log_p: float = 0.0):
         """Every segmentation of a unit with its log probability."""
         if start == stop:
             yield (), log_p
             return
-        for pick in np.flatnonzero(self.chance[start] > 0):
-            for rest, p in self.paths(start + pick + 1, stop, log_p + float(np.log(self.chance[start, pick]))):
-                yield (int(self.ids[start, pick]), *rest), p
+        for chance, size, piece in self.edges(start):
+            for rest, p in self.paths(start + size, stop, log_p + math.log(chance)):
+                yield (piece, *rest), p
 
 
 def _below(bound: float, free: float) -> float:
@@ -188,11 +223,11 @@ class _Search:
         for _ in range(20):
             at, ids, log_p = start, [], 0.0
             while at < stop:
-                chance = self.lattice.chance[at].tolist()
-                pick = self.random.choices(range(len(chance)), chance)[0]
-                ids.append(int(self.lattice.ids[at, pick]))
-                log_p += math.log(chance[pick])
-                at += pick + 1
+                edges = self.lattice.edges(at)
+                chance, size, piece = self.random.choices(edges, [e[0] for e in edges])[0]
+                ids.append(piece)
+                log_p += math.log(chance)
+                at += size
             if tuple(ids) not in taken:
                 return tuple(ids), log_p
         return max(((p + self._gumbel(), ids, p) for ids, p in self.lattice.paths(start, stop)
@@ -201,14 +236,21 @@ class _Search:
     def _branch(self, path: int, log_p: np.ndarray, first: int, bound: float, samples: int) -> None:
         """Add the nodes that leave a found segmentation at ``first`` or later. No more than
         ``samples`` nodes are ever opened, so only that many of the best can matter."""
-        with np.errstate(divide="ignore"):
-            rest = np.cumsum(log_p) - log_p + np.log(-np.expm1(np.minimum(log_p, 0.0)))
-        rest[log_p > -1e-6] = -np.inf  # rounding, not another segmentation
-        rest = rest[first:]
-        if not len(rest):
-            return
-        # a Gumbel value of 53 bits lies between -4 and 37
-        least = np.partition(rest, max(0, len(rest) - samples))[max(0, len(rest) - samples)] - 41
+        start, length = float(log_p[:first].sum()), 64
+        while True:
+            own = log_p[first:first + length]
+            if not len(own):
+                return
+            agreed = start + np.cumsum(own)
+            with np.errstate(divide="ignore"):
+                rest = agreed - own + np.log(-np.expm1(np.minimum(own, 0.0)))
+            rest[own > -1e-6] = -np.inf  # rounding, not another segmentation
+            # a Gumbel value of 53 bits lies between -4 and 37
+            kth = max(0, len(rest) - samples)
+            least = np.partition(rest, kth)[kth] - 41
+            if agreed[-1] < least or first + length >= len(log_p):  # later nodes weigh even less
+                break
+            length *= 4
         near = np.flatnonzero((rest >= least) & (rest > -np.inf))
         seed = np.uint64(self.random.getrandbits(64))
         free = rest[near] - np.log(-np.log(uniform(seed + near.astype(np.uint64) * _STEP)))
