@@ -5,11 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwork.llm.common import read, without
+from siftwork.llm.common import literal_table, read, without
 from siftwork.llm.words import slices
 
 #: Bytes that the network reads in one go; a text is cut into such segments.
@@ -146,16 +146,19 @@ def fit(labelled: DataFrame, rows: int = 4000, hidden: int = 8, steps: int = 300
         seed: int = 0) -> LanguageModel:
     """Train on ``text`` and ``lang`` of at most about ``rows`` rows, as many of each language.
 
-    Rows are picked by a hash of their text. Null or empty texts and null languages teach
+    Texts are picked by a hash, and copies count once. Null or empty texts and null languages teach
     nothing. At most 32 segments are drawn from each text.
     """
     known = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    counts = known.groupBy("lang").count().collect()  # a row per language
+    languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([UNKNOWN], 1, seed)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    picked = (known.withColumn("n", F.row_number().over(order))
-              .where(F.col("n") <= -(-rows // len(languages))).drop("n").toArrow())
+    share = -(-rows // len(languages))
+    every = literal_table(known.sparkSession, (
+        {"lang": r["lang"], "every": max(1, r["count"] // share)} for r in counts), "lang string, every bigint")
+    picked = (known.join(every, "lang").where(F.pmod(F.xxhash64("text"), "every") == 0)
+              .select("lang", "text").distinct().orderBy("lang", "text").toArrow())
     rng = np.random.default_rng(seed)
     data = [np.frombuffer(t.encode(), np.uint8) for t in picked["text"].to_pylist()]
     target = np.array([languages.index(v) for v in picked["lang"].to_pylist()])
