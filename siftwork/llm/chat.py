@@ -81,23 +81,34 @@ def prefix_examples(formatted: DataFrame) -> DataFrame:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Digests of the turns and of the trainable text, taken from the formatted output.
+    """Digests of the turns, taken from the formatted output, and of the trainable text, taken
+    from the examples.
 
     Per conversation: ``n_turns``; ``turns_sha256`` over role, newline, text, newline of each
-    turn; ``loss_chars`` and ``loss_sha256`` of the unescaped text of all replies, in order;
-    and ``formatted_chars``.
+    turn; ``loss_chars`` and ``loss_sha256`` of the unescaped trainable text of all its
+    examples, in order; and ``formatted_chars``.
     """
     part = lambda t, i: unescape(F.split(t, F.lit(r"<\|im_sep\|>"), F.lit(-1)).getItem(i))
     turns = F.transform(
         F.filter(F.split("formatted", r"<\|im_start\|>", -1), lambda t: t != ""),
         lambda t: F.replace(t, F.lit(END), F.lit("")))
-    loss = F.array_join(F.transform("replies", lambda r: unescape(F.substring(
-        F.col("formatted"), r["start"].cast("int"), r["length"].cast("int")))), "")
-    return (formatted.select("conv_id", "formatted", turns.alias("turns"), loss.alias("loss"))
-            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
-                    F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(
-                        part(t, 0), F.lit("\n"), part(t, 1), F.lit("\n"))), ""), 256)
-                    .alias("turns_sha256"),
-                    F.length("loss").cast("long").alias("loss_chars"),
-                    F.sha2(F.col("loss"), 256).alias("loss_sha256"),
-                    F.length("formatted").cast("long").alias("formatted_chars")))
+    whole = (formatted.select("conv_id", "formatted", turns.alias("turns"))
+             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                     F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(
+                         part(t, 0), F.lit("\n"), part(t, 1), F.lit("\n"))), ""), 256)
+                     .alias("turns_sha256"),
+                     F.length("formatted").cast("long").alias("formatted_chars")))
+    reply = unescape(F.substring(F.col("text"), F.col("loss_start").cast("int"),
+                                 F.col("loss_length").cast("int")))
+    trained = (prefix_examples(formatted).select("conv_id", "example", reply.alias("reply"))
+               .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("example", "reply")))
+                                       .alias("replies"))
+               .select("conv_id", F.array_join("replies.reply", "").alias("loss"))
+               .select("conv_id", F.length("loss").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("loss"), 256).alias("loss_sha256")))
+    # grouped and not joined, as the null conversation has both parts too
+    return (whole.unionByName(trained, allowMissingColumns=True).groupBy("conv_id")
+            .agg(*[F.max(c).alias(c) for c in ("n_turns", "turns_sha256", "loss_chars",
+                                               "loss_sha256", "formatted_chars")])
+            .withColumns({"loss_chars": F.coalesce("loss_chars", F.lit(0).cast("long")),
+                          "loss_sha256": F.coalesce("loss_sha256", F.sha2(F.lit(""), 256))}))

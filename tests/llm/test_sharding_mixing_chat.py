@@ -128,6 +128,14 @@ def test_each_reply_is_the_end_of_its_own_example(spark):
         assert plain == reply and "<" not in part and "[" not in part
 
 
+def test_trainable_text_is_read_from_the_examples(spark, monkeypatch):
+    df = spark.createDataFrame(TURNS, "conv_id bigint, turn bigint, role string, text string")
+    write = chat.prefix_examples
+    monkeypatch.setattr(chat, "prefix_examples", lambda f: write(f).where("example > 0"))
+    got = {r["conv_id"]: r["loss_chars"] for r in chat.read_back(chat.format_conversations(df)).collect()}
+    assert got == {1: len("é\n\U0001F600 &amp;lt;"), 2: 0, 3: 1, None: 0, 4: 0, 5: 0}
+
+
 @pytest.mark.parametrize("rows", [[]])
 def test_formatting_no_turns(spark, rows):
     df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
