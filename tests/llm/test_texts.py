@@ -190,10 +190,28 @@ def test_page_text(spark):
     assert [got[10 + i] for i in range(6)] == [f"only page {i} says so" for i in range(6)]
 
 
-def test_repeated_tokens():
-    got = pages.repeated_tokens([list("abcx"), list("yabc"), list("abc"), list("abd"), []], 3, 0.0)
-    assert [g.tolist() for g in got] == [[True] * 3 + [False], [False] + [True] * 3, [True] * 3,
-                                         [False] * 3, []]
+def test_pages_that_share_a_run():
+    got = pages.sharing_pages([list("abcx"), list("yabc"), list("abc"), list("abd"), [], list("abcabc")], 3)
+    assert got.tolist() == [4, 1, 0, 0, 1, 4, 0, 0, 4, 0, 0, 1, 0, 0, 4, 1, 1, 4, 0, 0]
+    assert pages.sharing_pages([[], []], 3).tolist() == []
+
+
+def test_pages_without_marks_lose_what_the_host_repeats_and_nothing_else(spark, monkeypatch):
+    # made-up pages
+    rnd = random.Random(8)
+    prose = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    notice, copied = prose(35), [prose(150), prose(20)]
+    pages_, want = [], {}
+    for i in range(40):
+        own = [f"{prose(9)} at the end of the day {prose(9)}", prose(12)] if i % 4 else copied
+        end = prose(3)
+        pages_.append((i, f"http://h/{i}", "<body><p>Read more</p>" + "".join(f"<p>{p}</p>" for p in own)
+                       + f"<div>{end} {notice}</div><p>All rights</p></body>"))
+        want[i] = " ".join([*own, end])
+    df = spark.createDataFrame(pages_, "page_id bigint, url string, html string")
+    for most in (2000, 15):  # the second splits the host
+        monkeypatch.setattr(pages, "HOST_PAGES", most)
+        assert {r["page_id"]: r["text"] for r in pages.main_text(df).collect()} == want
 
 
 def test_segmentations_are_distinct_and_decode_to_the_text():
