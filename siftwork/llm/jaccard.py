@@ -52,10 +52,11 @@ def _signatures(width: int, bands: int):
                 prints = [int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64)) for s in sets]
                 keys = [band_keys(s, bands).view(np.int64) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][start:stop], pa.array([len(s) for s in sets], pa.int64()),
+                    [batch["doc_id"][start:stop], batch["mark"][start:stop],
+                     pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array(prints, np.uint64).view(np.int64)),
                      pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "print", "keys"])
+                    ["doc_id", "mark", "n_shingles", "print", "keys"])
     return run
 
 
@@ -66,8 +67,9 @@ def _shingles(width: int):
                 codes, at, _ = word_codes(batch["text"][start:stop], lower=True)
                 sets = [shingle_set(codes[a:b], width).tobytes() for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c][start:stop] for c in ("doc_id", "group", "blocks")),
-                     pa.array(sets, pa.binary())], ["doc_id", "group", "blocks", "shingles"])
+                    [*(batch[c][start:stop] for c in ("doc_id", "print", "copies", "group", "blocks")),
+                     pa.array(sets, pa.binary())],
+                    ["doc_id", "print", "copies", "group", "blocks", "shingles"])
     return run
 
 
@@ -106,62 +108,91 @@ class SignatureTree:
                                                      np.array_split(b, len(a) // 4096 + 1))])
             overlap = np.minimum(shared + np.minimum(spare[a], spare[b]), np.minimum(most[a], most[b]))
             pairs = pairs[overlap * (1 + threshold) >= threshold * (least[a] + least[b]) - 1e-6]
-        return pairs[np.argsort(pairs[:, 1] - pairs[:, 0], kind="stable")]
+        return pairs
 
 
-def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+class Leaf:
+    """The distinct elements of some sets, and where each set has them."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.codes, columns = np.unique(np.concatenate(sets), return_inverse=True)
+        self.columns, self.sizes = columns.astype(np.int32), np.array([len(s) for s in sets])
+
+    def table(self, places: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """A row per set, with 1 where it has the element of that place."""
+        place = places[self.columns]
+        keep = (place >= start) & (place < stop)
+        out = np.zeros((len(self.sizes), stop - start), np.float32)
+        out[np.repeat(np.arange(len(self.sizes)), self.sizes)[keep], place[keep] - start] = 1
+        return out
+
+
+def overlaps(left: Leaf, right: Leaf) -> np.ndarray:
     """Exact size of the intersection of each left set with each right one."""
-    common = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)),
-                            assume_unique=True)
-    counts = np.zeros((len(left), len(right)), np.float32)
-    if not len(common):
-        return counts
-    width = 1 << 14
-    for at in range(0, len(common), width):
-        part = common[at:at + width]
-        rows = []
-        for sets in (left, right):
-            rows.append(np.zeros((len(sets), len(part)), np.float32))
-            for row, s in zip(rows[-1], sets):
-                i = np.searchsorted(part, s)
-                i[i == len(part)] = 0
-                row[i[part[i] == s]] = 1
-        counts += rows[0] @ rows[1].T
-    return counts
-
-
-def linked(sets: list[np.ndarray], ids: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join the sets with themselves: for each set the smallest id that links lead to.
-
-    A pair links when 100 * intersection >= percent * union. Leaves that are already
-    joined to one another are not compared again.
+    at = np.minimum(np.searchsorted(right.codes, left.codes), len(right.codes) - 1)
+    common = right.codes[at] == left.codes
+    count, width = int(common.sum()), 1 << 14
+    left_places = np.where(common, np.cumsum(common) - 1, -1)
+    right_places = np.full(len(right.codes), -1)
+    right_places[at[common]] = np.arange(count)
+    both = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
+    for start in range(0, count, width):
+        stop = min(count, start + width)
+        both += (left.table(left_places, start, stop) @ right.table(right_places, start, stop).T).astype(np.int64)
+    return both
+
+
+def linked(sets: list[np.ndarray], ids: np.ndarray, percent: int, copies: np.ndarray | None = None,
+           sides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Join the sets with themselves: for each set the smallest id that links lead to, and the
+    number of its links, where a set counts as often as it has ``copies``.
+
+    A pair of different ids links when 100 * intersection >= percent * union. If there are two ``sides``, only
+    sets of different sides are paired.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, ids = [sets[i] for i in order], ids[order]
-    tree = SignatureTree(sets)
     sizes = np.array([len(s) for s in sets])
-    label = np.arange(len(sets))
+    copies = np.ones(len(sets), np.int64) if copies is None else copies
+    one = sides is None or len(np.unique(sides)) < 2
+    sides = np.zeros(len(sets), np.int64) if one else sides
+    order = np.lexsort((sizes, sides))
+    tree = SignatureTree([sets[i] for i in order])
+    members = [order[m] for m in tree.members]
+    leaves = [Leaf([sets[i] for i in m]) if len(m) else None for m in members]
+    label, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     for a, b in tree.leaf_pairs(percent / 100):
-        left, right = tree.members[a], tree.members[b]
-        if not len(left) or not len(right) or (
-                label[left].min() == label[left].max() == label[right].min() == label[right].max()):
+        x, y = members[a], members[b]
+        if not len(x) or not len(y):
             continue
-        both = overlaps([sets[i] for i in left], [sets[i] for i in right])
-        union = sizes[left][:, None] + sizes[right][None, :] - both
-        for i, j in zip(*np.nonzero(100 * both >= percent * union)):
-            x, y = label[left[i]], label[right[j]]
-            if x != y:
-                label[label == max(x, y)] = min(x, y)
+        paired = ids[x][:, None] != ids[y][None, :]
+        if not one:
+            paired &= sides[x][:, None] != sides[y][None, :]
+        if not paired.any():
+            continue
+        both = overlaps(leaves[a], leaves[b])
+        near = paired & (100 * both >= percent * (sizes[x][:, None] + sizes[y][None, :] - both))
+        links[x] += near @ copies[y]
+        if a != b:
+            links[y] += near.T @ copies[x]
+        while len(apart := np.argwhere(near & (label[x][:, None] != label[y][None, :]))):
+            i, j = label[x[apart[0, 0]]], label[y[apart[0, 1]]]
+            label[label == max(i, j)] = min(i, j)
     least = np.full(len(sets), np.iinfo(np.int64).max)
     np.minimum.at(least, label, ids)
-    return ids, least[label]
+    return least[label], links
 
 
 def _join(percent: int):
     def run(cell: pa.Table) -> pa.Table:
+        _, once = np.unique(cell["print"].to_numpy(), return_index=True)  # repeated rows
+        cell = cell.take(pa.array(once))
         sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()]
-        ids, least = linked(sets, cell["doc_id"].to_numpy(), percent)
-        return pa.table({"a": ids[ids != least], "b": least[ids != least]})
+        across = cell["left"][0].as_py() != cell["right"][0].as_py()
+        least, links = linked(sets, cell["doc_id"].to_numpy(), percent, cell["copies"].to_numpy(),
+                              cell["block"].to_numpy() if across else None)
+        if across and len(np.unique(cell["block"].to_numpy())) < 2:
+            links[:] = 0  # the other block is empty
+        found = pa.table({"a": cell["doc_id"], "b": least, "print": cell["print"], "links": links})
+        return found.filter(pa.array(links > 0))
     return run
 
 
@@ -176,19 +207,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     meets is joined exactly by a signature tree. Groups too large for one task are
     split into blocks, and every pair of blocks is joined in a task of its own.
 
-    Returns a row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` reachable by links. Texts that are null or have no word link with nothing.
+    Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, the smallest
+    ``doc_id`` reachable by links, and ``n_links``, how many other documents link directly with
+    the row's text (one with several texts counts for each distinct set that links). Texts that are null or have no word link with nothing.
     Rows with equal ids are one document with several texts. Rows without an id link with
     nothing and have no component. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     signed = settled(docs.mapInArrow(
         _signatures(width, band_count(percent / 100, miss)),
-        "doc_id bigint, n_shingles bigint, print bigint, keys array<bigint>"))
+        "doc_id bigint, mark bigint, n_shingles bigint, print bigint, keys array<bigint>"))
     linkable = signed.where("doc_id is not null and n_shingles > 0")
-    merged = linkable.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("rep"))
-    firsts = linkable.join(merged.select(F.col("rep").alias("doc_id"), "n_shingles", "print"),
-                           ["doc_id", "n_shingles", "print"])
+    merged = settled(linkable.groupBy("n_shingles", "print").agg(
+        F.min(F.struct("doc_id", "mark")).alias("first"), F.count_distinct("doc_id").alias("copies"))
+        .select("n_shingles", "print", "first.doc_id", "first.mark", "copies"))
+    firsts = linkable.join(merged.select("doc_id", "mark", "n_shingles", "print"),
+                           ["doc_id", "mark", "n_shingles", "print"])
     keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
                                     ).where("hub <> last").drop("last")
@@ -196,23 +230,35 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
         F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     groups = settled(components(met).select(F.col("id").alias("doc_id"),
                                             F.col("component_id").alias("group")))
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = merged.join(groups, "doc_id").select("doc_id", "mark", "print", "copies", "group")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
-    shingles = docs.join(groups.join(sizes, "group"), "doc_id").select(
-        "doc_id", "text", "group", "blocks").mapInArrow(
-        _shingles(width), "doc_id bigint, group bigint, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    shingles = docs.join(members.join(sizes, "group"), ["doc_id", "mark"]).select(
+        "doc_id", "text", "print", "copies", "group", "blocks").mapInArrow(
+        _shingles(width), "doc_id bigint, print bigint, copies bigint, group bigint, blocks int, "
+                          "shingles binary")
+    block = F.pmod(F.xxhash64("print"), "blocks").cast("int")
     cells = (shingles.withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("group", F.least("block", "other").alias("left"),
-                     F.greatest("block", "other").alias("right"), "doc_id", "shingles"))
-    links = cells.groupBy("group", "left", "right").applyInArrow(_join(percent), "a bigint, b bigint")
-    copies = linkable.join(merged, ["n_shingles", "print"]).select(
-        F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    joined = components(links.union(copies))
-    return (signed.select("doc_id", "n_shingles")
-            .join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+                     F.greatest("block", "other").alias("right"), "block", "doc_id", "print",
+                     "copies", "shingles"))
+    found = settled(cells.groupBy("group", "left", "right").applyInArrow(
+        _join(percent), "a bigint, b bigint, print bigint, links bigint"))
+
+    links = found.groupBy("print").agg(F.sum("links").alias("links"))
+    counted = merged.join(links, "print", "left").select(
+        "n_shingles", "print", F.col("doc_id").alias("rep"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    rows = settled(signed.select("doc_id", "n_shingles", "print")
+                   .join(counted, ["n_shingles", "print"], "left")
+                   .select("doc_id", "n_shingles", "rep", F.when(
+                       F.col("doc_id").isNotNull(), F.col("n_links")).alias("n_links")))
+    joined = components(found.select("a", "b").union(
+        rows.where("doc_id is not null and rep is not null").select("doc_id", "rep")))
+    return (rows.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -100,14 +100,15 @@ def similar(rows, percent=80):
     for _ in sets:
         for a, b in links:
             low[a] = low[b] = min(low[a], low[b])
-    return {i: (len(sets[i]), low[i]) for i in sets}
+    count = collections.Counter(i for pair in links for i in pair)
+    return {i: (len(sets[i]), low[i], count[i]) for i in sets}
 
 
 def test_similar_documents_are_grouped_as_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 12)  # so that large groups are split
     monkeypatch.setattr(jaccard, "LEAF", 4)
     rows = passages(2)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in jaccard.near_duplicates(
         spark.createDataFrame([(*r, "") for r in rows], SCHEMA)).collect()}
     assert got == similar(rows)
 
@@ -115,7 +116,8 @@ def test_similar_documents_are_grouped_as_by_brute_force(spark, monkeypatch):
 def test_similarity_of_odd_rows(spark):
     rows = [(None, "a b", ""), (4, "a b", ""), (4, "a b", ""), (3, "A b", ""), (9, None, "")]
     got = [tuple(r) for r in jaccard.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
-    assert sorted(got, key=str) == sorted([(None, 1, None), (4, 1, 3), (4, 1, 3), (3, 1, 3), (9, 0, 9)],
+    assert sorted(got, key=str) == sorted([(None, 1, None, 0), (4, 1, 3, 1), (4, 1, 3, 1), (3, 1, 3, 1),
+                                       (9, 0, 9, 0)],
                                           key=str)
     assert jaccard.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -127,15 +129,16 @@ def test_signature_tree_loses_no_link():
                             rng.integers(0, 2**63, rng.integers(0, 40), dtype=np.uint64)])
             for _ in range(150)] + [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in range(1, 60)]
     ids = np.arange(len(sets))
-    got = dict(zip(*(a.tolist() for a in jaccard.linked(sets, ids, 80))))
-    low = ids.copy()
-    for _ in range(5):
+    least, links = jaccard.linked(sets, ids, 80)
+    low, count = ids.copy(), np.zeros(len(ids), int)
+    for again in range(5):
         for a in ids:
             for b in ids[:a]:
                 both = len(np.intersect1d(sets[a], sets[b]))
                 if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
                     low[a] = low[b] = min(low[a], low[b])
-    assert got == dict(enumerate(low.tolist()))
+                    count[[a, b]] += not again
+    assert (least.tolist(), links.tolist()) == (low.tolist(), count.tolist())
 
 
 def test_language_gradients_match_differences():
