@@ -143,13 +143,15 @@ def percent(num: Column, den: Column, *, money: bool = False, default=None,
     """``100 * num / den`` rounded half up to ``scale`` decimals, as DECIMAL(10,scale).
 
     ``money`` says both inputs are two-decimal amounts; otherwise they are counts.
-    ``default`` replaces the result where the divisor is 0 or NULL.
+    ``default`` is the result where the divisor is 0 or NULL. A figure too large for its
+    column stays NULL.
     """
     n = cents(num) if money else num.cast("decimal(38,0)")
     d = cents(den) if money else den.cast("decimal(38,0)")
     out = ratio_half_up(n * F.lit(100), d, scale=scale)
     if default is not None:
-        out = F.coalesce(out, F.lit(Decimal(default)).cast(f"decimal(10,{scale})"))
+        out = F.when(d.isNull() | (d == 0),
+                     F.lit(Decimal(default)).cast(f"decimal(10,{scale})")).otherwise(out)
     return out
 
 

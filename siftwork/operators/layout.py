@@ -36,7 +36,8 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str], sort_
     keys = [F.col(c) for c in [*partition_by, *sort_by]]
     n = files_per_write or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = data.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(path))
     by_name = {f.name: f for f in data.schema.fields}
     ordered = [c for c in cols if c not in partition_by] + list(partition_by)
     return T.StructType([by_name[c] for c in ordered])

@@ -73,8 +73,8 @@ def previous_row_growth(df: DataFrame, value: str, order_by: str, by: Sequence[s
     """Previous row's ``value`` in the series and the growth against it, in percent.
 
     The previous row is the previous row of the series, not the previous
-    calendar period. Growth is rounded half up to two decimals and is 0.00 when
-    the previous value is NULL or 0. Meant for series that are already
+    calendar period. Growth is rounded half up to two decimals. It is 0.00 when
+    the previous value is NULL or 0, and NULL when it is too large for its column. Meant for series that are already
     aggregated (one row per period), which are small.
     """
     from siftwork.functions.expressions import percent

@@ -13,20 +13,20 @@ import os
 import re
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from siftwork.functions.expressions import fold
-from siftwork.sources.storage import output_dir
+from siftwork.sources.storage import if_written, output_dir
 from siftwork.sources.tables import SCHEMAS, read_table
 
 def split_by_outcome(rows: DataFrame, ok: Column, root: str, name: str) -> DataFrame:
     """Write ``rows`` in one pass to ``<root>/outcome=<name>`` where ``ok`` holds and to
     ``<root>/outcome=quarantine`` elsewhere, and read the first back."""
     tagged = rows.withColumn("outcome", F.when(ok, F.lit(name)).otherwise(F.lit("quarantine")))
-    tagged.write.partitionBy("outcome").mode("overwrite").parquet(root)
+    (tagged.write.partitionBy("outcome").mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(root))
     return read_outcome(rows.sparkSession, root, name, tagged.schema).drop("outcome")
 
 
@@ -137,12 +137,8 @@ def _progress_path(root: str) -> str:
 
 def _read_progress(spark: SparkSession, root: str) -> str | None:
     """Where the last run ended; None before the first one. Other read errors stop the run."""
-    try:
-        text = spark.read.text(_progress_path(root)).collect()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    stored = if_written(lambda: spark.read.text(_progress_path(root)))
+    text = stored.collect() if stored is not None else []
     return json.loads("".join(r.value for r in text)).get("received_through") if text else None
 
 
@@ -187,9 +183,8 @@ def curate_app_logs(spark: SparkSession, base: str, out: str | None = None,
         F.when(ok, F.lit("logs")).otherwise(F.lit("quarantine")).alias("outcome"))
     # adaptive execution splits a large day over several writers and joins small ones
     writer = (rows.hint("rebalance", F.col("outcome"), F.col("event_date")).write
-              .partitionBy("outcome", "event_date").mode("overwrite"))
-    if ranged:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+              .partitionBy("outcome", "event_date").mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic" if ranged else "static"))
     writer.parquet(root)
     _write_progress(spark, root, newest)
     return curated_app_logs(spark, root).select(*_LOG_COLUMNS, "event_date", "is_late")

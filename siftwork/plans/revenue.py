@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.expressions import cents, fold, label_is, month_start, ratio_half_up
+from siftwork.operators.joins import join_on_keys
 from siftwork.operators.sequences import running_sum
 from siftwork.sources.tables import read_table
 
@@ -196,17 +197,22 @@ def _octave(value: str) -> Column:
 def _fifth(buyers: DataFrame, value: str, bucket: Column, out: str) -> DataFrame:
     """Add the score 1 to 5 of each row by the share of rows with a smaller ``value``.
 
-    Rows are counted per value, and the running count over values is split into buckets.
+    NULL is smaller than any value. Rows are counted per value, and the running count over
+    values is split into buckets.
     """
     counts = buyers.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     upto = running_sum(counts, "__n", [value], "__upto", frame="rows", bucket=bucket, result_type="bigint")
     total = buyers.agg(F.count(F.lit(1))).scalar()
     score = (1 + F.expr("5 * (__upto - __n) div __total")).cast("int")
-    return buyers.join(upto.withColumn("__total", total).select(value, score.alias(out)), value)
+    scores = upto.withColumn("__total", total).select(value, score.alias(out))
+    return join_on_keys(buyers, scores, [value])
 
 
 def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on how recently, how often and for how much they bought."""
+    """Score every buyer from 1 to 5 on how recently, how often and for how much they bought.
+
+    A buyer whose orders all lack a date counts as the least recent.
+    """
     known = read_table(spark, base, "customers").select("customer_id").distinct()
     buyers = (read_table(spark, base, "shop_orders")
               .where(label_is("status", "Completed", "Shipped")).groupBy("customer_id").agg(
@@ -225,7 +231,7 @@ WITH b AS (SELECT customer_id, max(order_date) AS last_order_date, count(*) AS o
              CAST(coalesce(sum(order_amount), 0) AS DECIMAL(28,2)) AS revenue FROM shop_orders
            WHERE upper(trim(status)) IN ('COMPLETED', 'SHIPPED')
              AND customer_id IN (SELECT customer_id FROM customers) GROUP BY 1)
-SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
   CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
   CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
 FROM b

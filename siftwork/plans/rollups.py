@@ -14,11 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from siftwork.functions.expressions import day, in_period, month_start
 from siftwork.plans.sales import DAILY_SALES_SQL, MONTHLY_SALES_SQL, daily_sales, monthly_sales
-from siftwork.sources.storage import output_dir, shared_root
+from siftwork.sources.storage import if_written, output_dir, shared_root
 from siftwork.sources.tables import read_table
 
 
@@ -35,12 +34,10 @@ def write_periods(rows: DataFrame, path: str, day_col: str, schema: str,
     spark = rows.sparkSession
     rows = rows.withColumn("month", F.trunc(day_col, "month"))
     if replaced is None:
-        rows.hint("rebalance", F.col("month")).write.partitionBy("month").mode("overwrite").parquet(path)
+        (rows.hint("rebalance", F.col("month")).write.partitionBy("month").mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(path))
         return
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        stored = None
+    stored = if_written(lambda: spark.read.schema(schema).parquet(path))
     if stored is not None:
         gone = (replaced.select(F.trunc("__day", "month").alias("month"))
                 if isinstance(replaced, DataFrame) else stored.where(replaced).select("month"))

@@ -275,8 +275,8 @@ def period_growth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _growth_sql(rev: str, prev: str) -> str:
-    return (f"coalesce({pct(f'({rev} - {prev}) * 100', f'{prev} * 100')}, "
-            f"CAST(0 AS DECIMAL(10,2)))")
+    return (f"CASE WHEN coalesce({prev}, 0) = 0 THEN CAST(0 AS DECIMAL(10,2)) "
+            f"ELSE {pct(f'({rev} - {prev}) * 100', f'{prev} * 100')} END")
 
 
 PERIOD_GROWTH_SQL = f"""
@@ -341,10 +341,12 @@ FROM g GROUP BY k
 def invoice_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Invoice numbers carried by two or more orders, with those orders' ids in order."""
     o = orders(spark, base).where(F.col("invoice_number").isNotNull())
-    return o.groupBy("invoice_number").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.array_sort(F.collect_list("order_id")).alias("order_ids"),
-    ).where(F.col("order_count") >= 2)
+    # ids are gathered only for the few numbers that were issued twice
+    repeated = o.groupBy("invoice_number").agg(F.count(F.lit(1)).alias("order_count")).where(
+        F.col("order_count") >= 2)
+    return o.select("invoice_number", "order_id").join(repeated, "invoice_number").groupBy(
+        "invoice_number", "order_count").agg(
+        F.array_sort(F.collect_list("order_id")).alias("order_ids"))
 
 
 INVOICE_DUPLICATES_SQL = """

@@ -13,7 +13,8 @@ def fold(c: str) -> str:
 
 
 def pct(n: str, d: str, scale: int = 2) -> str:
-    """100 * n / d rounded half up to ``scale`` decimals, NULL if d is 0 or NULL.
+    """100 * n / d rounded half up to ``scale`` decimals, NULL if d is 0 or NULL or the
+    figure is too large for DECIMAL(10,scale).
 
     ``n`` and ``d`` are integers (counts, or money already in cents).
     """
@@ -21,7 +22,7 @@ def pct(n: str, d: str, scale: int = 2) -> str:
     nn, dd = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"
     q = f"((200 * {u} * abs({nn}) + abs({dd})) // (2 * abs({dd})))"
     return (f"CASE WHEN {dd} IS NULL OR {dd} = 0 THEN NULL "
-            f"ELSE CAST(CAST(sign({nn}) * sign({dd}) * {q} AS DECIMAL(38,0)) / {u} "
+            f"ELSE TRY_CAST(CAST(sign({nn}) * sign({dd}) * {q} AS DECIMAL(38,0)) / {u} "
             f"AS DECIMAL(10,{scale})) END")
 
 

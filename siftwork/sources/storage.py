@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -43,6 +45,17 @@ def table_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "siftwork", *parts)
 
 
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The stored table that ``read`` opens, or None if nothing is at its path yet. Any other
+    error is raised, so that a table that cannot be read is never taken for a missing one."""
+    try:
+        return read()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def source_key(base_dir: str) -> str:
     """A folder name identifying one source folder, so that tables built from
     different sources never share a location. A local path is made absolute; an

@@ -17,9 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from siftwork.sources.storage import shared_root
+from siftwork.sources.storage import if_written, shared_root
 from siftwork.sources.tables import SCHEMAS
 
 EPOCH = "1970-01-01 00:00:00"
@@ -55,13 +54,6 @@ def as_instant(c: str | Column) -> Column:
     return F.timestamp_micros(micros(c))
 
 
-def _read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _null_safe(keys: Sequence[str], prefix: str) -> Column:
     cond = None
     for k in keys:
@@ -92,7 +84,7 @@ class PartitionUpsert:
         changed = changed.checkpoint(eager=True)
         if changed.isEmpty():
             return
-        existing = _read_existing(spark, self.path, changed.schema)
+        existing = if_written(lambda: spark.read.schema(changed.schema).parquet(self.path))
         if existing is not None:
             touched = changed.select(self.partition).distinct()
             # the months one batch touched: bounded by the calendar, not the data
@@ -100,7 +92,8 @@ class PartitionUpsert:
             probe = changed.select(*[F.col(c).alias(f"__n_{c}") for c in self.keys])
             kept = stored.join(probe, _null_safe(self.keys, "__n_"), "left_anti")
             changed = kept.unionByName(changed).checkpoint(eager=True)
-        (changed.repartition(self.partition).write.partitionBy(self.partition)
+        # adaptive execution splits a large month over several writers
+        (changed.hint("rebalance", F.col(self.partition)).write.partitionBy(self.partition)
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
 
@@ -132,12 +125,8 @@ def run_until_caught_up(df: DataFrame, sink, checkpoint: str, output_mode: str =
 
 
 def _compaction_pending(spark: SparkSession, path: str) -> bool:
-    try:
-        return [r.value for r in spark.read.text(f"{path}_compaction").collect()] == ["pending"]
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+    mark = if_written(lambda: spark.read.text(f"{path}_compaction"))
+    return mark is not None and [r.value for r in mark.collect()] == ["pending"]
 
 
 def _mark_compaction(spark: SparkSession, path: str, state: str) -> None:
@@ -148,7 +137,8 @@ def _finish_compaction(spark: SparkSession, path: str, schema: str) -> None:
     """Replace a changelog by its snapshot, if a compaction got as far as that."""
     if _compaction_pending(spark, path):
         (spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}_snapshot").write
-         .partitionBy("batch_id").mode("overwrite").parquet(path))
+         .partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(path))
         _mark_compaction(spark, path, "done")
 
 

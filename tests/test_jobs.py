@@ -30,7 +30,7 @@ def log(log_id, user, event, at, received=None, campaign=None, payload='{"path":
 
 
 def order(oid, cust, day, status="Completed", amount="10.00", invoice=None, store=101):
-    created = dt.datetime.combine(day, dt.time(12))
+    created = dt.datetime.combine(day or T0.date(), dt.time(12))
     money = Decimal(amount) if amount is not None else None
     return (oid, cust, store, None, day, created, status, Decimal("9.00"), Decimal("11.00"), money,
             "US", invoice, None, None, None)
@@ -206,8 +206,55 @@ def test_an_extreme_growth_figure_is_null_and_the_report_goes_on(spark, tmp_path
     base = write_tables(spark, str(tmp_path / "t"), {"shop_orders": [
         order(1, 1, dt.date(2026, 1, 5), amount="0.01"),
         order(2, 1, dt.date(2026, 2, 5), amount="1000001.00")]})
-    assert sales.period_growth(spark, base).count() >= 2
-    assert sales.store_month_report(spark, base).count() >= 2
+    months = [(r.monthly_revenue, r.mom_growth_pct) for r in sales.period_growth(spark, base).collect()]
+    assert months == [(Decimal("0.01"), Decimal("0.00")), (Decimal("1000001.00"), None)]
+    stores = sales.store_month_report(spark, base).orderBy("sales_month").collect()
+    assert [r.growth_pct for r in stores] == [Decimal("0.00"), None]
+
+
+def test_a_buyer_without_an_order_date_is_scored_as_least_recent(spark, tmp_path):
+    from siftwork.plans import revenue
+
+    person = lambda i: (i, "A B", "A", "B", None, "ACTIVE", "US", "Web", "web", T0.date(), T0, None)
+    base = write_tables(spark, str(tmp_path / "t"), {
+        "customers": [person(1), person(2)],
+        "shop_orders": [order(1, 1, None), order(2, 2, dt.date(2026, 2, 5))]})
+    rows = revenue.customer_rfm_scores(spark, base).orderBy("customer_id").collect()
+    assert [(r.customer_id, r.last_order_date, r.recency_score) for r in rows] == [
+        (1, None, 1), (2, dt.date(2026, 2, 5), 3)]
+
+
+def test_a_full_rewrite_leaves_no_old_rows_in_dynamic_overwrite_mode(spark, tmp_path):
+    from siftwork.operators.layout import read_clustered, write_clustered
+    from siftwork.plans.curation import split_by_outcome
+    from siftwork.plans.rollups import read_periods, write_periods
+
+    key, schema = "spark.sql.sources.partitionOverwriteMode", "d date, n int, month date"
+    spark.conf.set(key, "dynamic")
+    try:
+        for k in ("A", "B"):
+            rows = spark.createDataFrame([(k, 1)], "k string, n int")
+            copy = read_clustered(spark, str(tmp_path / "copy"), write_clustered(
+                rows, str(tmp_path / "copy"), ["k"], ["n"]))
+            split = split_by_outcome(rows, F.col("k") == "A", str(tmp_path / "split"), "good")
+            days = rows.select(F.when(F.col("k") == "A", F.lit("2026-01-05")).otherwise(
+                F.lit("2026-02-05")).cast("date").alias("d"), "n")
+            write_periods(days, str(tmp_path / "days"), "d", schema)
+    finally:
+        spark.conf.unset(key)
+    assert [r.k for r in copy.collect()] == ["B"]
+    assert split.count() == 0
+    assert [r.d for r in read_periods(spark, str(tmp_path / "days"), "d", schema).collect()] == [
+        dt.date(2026, 2, 5)]
+
+
+def test_only_a_missing_path_counts_as_not_yet_written(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+    from siftwork.sources.storage import if_written
+
+    assert if_written(lambda: spark.read.text(str(tmp_path / "none"))) is None
+    with pytest.raises(AnalysisException):
+        if_written(lambda: spark.range(1).select("absent"))
 
 
 def test_churn_leaves_out_subscriptions_not_observed_long_enough(spark, tmp_path):
