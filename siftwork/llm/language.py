@@ -147,29 +147,29 @@ def fit(labelled: DataFrame, rows: int = 4000, hidden: int = 8, steps: int = 300
     """Train on ``text`` and ``lang`` of at most about ``rows`` rows, as many of each language.
 
     Texts are picked by a hash, and copies count once. Null or empty texts and null languages teach
-    nothing. At most 32 segments are drawn from each text.
+    nothing. At most 32 segments are drawn from each text, and only those leave the workers.
     """
-    known = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    counts = known.groupBy("lang").count().collect()  # a row per language
+    known = labelled.where("lang is not null and length(text) > 0").select(
+        "lang", F.xxhash64("text").alias("hash"), F.encode("text", "UTF-8").alias("bytes"))
+    counts = known.select("lang", "hash").distinct().groupBy("lang").count().collect()  # a row per language
     languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([UNKNOWN], 1, seed)
     share = -(-rows // len(languages))
     every = literal_table(known.sparkSession, (
         {"lang": r["lang"], "every": max(1, r["count"] // share)} for r in counts), "lang string, every bigint")
-    picked = (known.join(every, "lang").where(F.pmod(F.xxhash64("text"), "every") == 0)
-              .select("lang", "text").distinct().orderBy("lang", "text").toArrow())
-    rng = np.random.default_rng(seed)
-    data = [np.frombuffer(t.encode(), np.uint8) for t in picked["text"].to_pylist()]
-    target = np.array([languages.index(v) for v in picked["lang"].to_pylist()])
-    columns, labels = [], []
-    for text, label in zip(data, target):
-        count = min(32, -(-len(text) // SEGMENT))
-        start = rng.integers(0, max(1, len(text) - SEGMENT + 1), count)
-        columns.append(_read(text, start, np.minimum(SEGMENT, len(text) - start)))
-        labels.append(np.full(count, label))
+    starts = F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(32), F.ceil(F.length("bytes") / SEGMENT)).cast("int")),
+        lambda i: F.pmod(F.xxhash64("hash", i, F.lit(seed)),
+                         F.greatest(F.lit(1), F.length("bytes") - SEGMENT + 1)).cast("int") + 1)
+    segments = F.transform(starts, lambda at: F.substring("bytes", at, F.lit(SEGMENT)))
+    picked = (known.join(every, "lang").where(F.pmod("hash", "every") == 0)
+              .select("lang", "hash", segments.alias("segments")).dropDuplicates(["lang", "hash"])
+              .orderBy("lang", "hash").select("lang", F.explode("segments").alias("segment")).toArrow())
+    read_bytes = picked["segment"].to_pylist()
+    symbols = np.frombuffer(b"".join(s.ljust(SEGMENT) for s in read_bytes), np.uint8).reshape(-1, SEGMENT)
     model = LanguageModel(languages, hidden, seed)
-    model.train(np.concatenate(columns, axis=1), np.concatenate(labels), steps)
+    model.train(np.ascontiguousarray(symbols.T), np.array([languages.index(v) for v in picked["lang"].to_pylist()]), steps)
     return model
 
 

@@ -6,9 +6,11 @@ import heapq
 import math
 import os
 import random
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from siftwork.llm.common import read, without
 from siftwork.llm.words import mix, prefix_sums, slices, span_codes
 
 #: Bytes of text whose distinct words share one lattice.
-LATTICE_BYTES = 1 << 21
+LATTICE_BYTES = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -186,15 +188,6 @@ class Lattice:
         return [e for e in zip(self.chance[own].tolist(), self.size[own].tolist(), self.ids[own].tolist())
                 if e[0] > 0]
 
-    def paths(self, start: int, stop: int, log_p: float = 0.0):
-        """Every segmentation of a unit with its log probability."""
-        if start == stop:
-            yield (), log_p
-            return
-        for chance, size, piece in self.edges(start):
-            for rest, p in self.paths(start + size, stop, log_p + math.log(chance)):
-                yield (piece, *rest), p
-
 
 def _below(bound: float, free: float) -> float:
     """A Gumbel value, conditioned to lie below ``bound``."""
@@ -218,20 +211,24 @@ class _Search:
         return -math.log(-math.log(self.random.random() or 2.0 ** -54))
 
     def _other(self, unit: int, taken: dict[tuple[int, ...], float]) -> tuple[tuple[int, ...], float]:
-        """A segmentation of a unit that was not taken before."""
-        start, stop = int(self.starts[unit]), int(self.stops[unit])
-        for _ in range(20):
-            at, ids, log_p = start, [], 0.0
-            while at < stop:
-                edges = self.lattice.edges(at)
-                chance, size, piece = self.random.choices(edges, [e[0] for e in edges])[0]
-                ids.append(piece)
-                log_p += math.log(chance)
-                at += size
-            if tuple(ids) not in taken:
-                return tuple(ids), log_p
-        return max(((p + self._gumbel(), ids, p) for ids, p in self.lattice.paths(start, stop)
-                    if ids not in taken))[1:]
+        """A segmentation of a unit that was not taken before, drawn by its probability among those.
+
+        At each position, a piece weighs what the taken segmentations leave of its chance.
+        """
+        at, stop, ids, log_p = int(self.starts[unit]), int(self.stops[unit]), [], 0.0
+        gone = [(path, math.exp(p)) for path, p in taken.items()]
+        while at < stop:
+            edges = self.lattice.edges(at)
+            left = [1 - sum(p for path, p in gone if path[len(ids)] == piece) / chance
+                    for chance, _, piece in edges]
+            least = min(1e-9, max(left))  # less than that is rounding
+            weights = [edge[0] * share if share >= least else 0.0 for edge, share in zip(edges, left)]
+            chance, size, piece = self.random.choices(edges, weights)[0]
+            gone = [(path, p / chance) for path, p in gone if path[len(ids)] == piece]
+            ids.append(piece)
+            log_p += math.log(chance)
+            at += size
+        return tuple(ids), log_p
 
     def _branch(self, path: int, log_p: np.ndarray, first: int, bound: float, samples: int) -> None:
         """Add the nodes that leave a found segmentation at ``first`` or later. No more than
@@ -337,7 +334,7 @@ def _encode(model: bytes, sharpness: float, samples: int, names: list[str]):
                 part = batch.slice(start, stop - start)
                 rows = list(sample_segmentations(
                     vocab, [t or "" for t in part["text"].to_pylist()],
-                    part["row_seed"].to_numpy().view(np.uint64), samples))
+                    part["__seed"].to_numpy().view(np.uint64), samples))
                 flat = [s for row in rows for s in row]
                 ids = np.concatenate([s[0] for s in flat])
                 ends = np.cumsum([0, *(len(s[0]) for s in flat)]).astype(np.int32)
@@ -365,10 +362,10 @@ def encode_samples(docs: DataFrame, model: bytes | None = None, samples: int = 2
     with fewer segmentations has all of them. An empty text is one space; a null text has null. A
     column named ``segmentations`` is replaced.
     """
-    docs = without(docs, "segmentations", "row_seed")
+    docs = without(docs, "segmentations", "__seed")
     model = model or default_model()
     schema = T.StructType([*docs.schema.fields, T.StructField("segmentations", _SAMPLE)])
-    seeded = docs.withColumn("row_seed", F.xxhash64(F.col(f"`{key}`"), F.lit(seed)))
+    seeded = docs.withColumn("__seed", F.xxhash64(F.col(f"`{key}`"), F.lit(seed)))
     return seeded.mapInArrow(_encode(model, sharpness, samples, schema.names), schema).withColumn(
         "segmentations", F.when(F.col("text").isNotNull(), F.col("segmentations")))
 
@@ -378,7 +375,29 @@ def decode(vocab: Vocabulary, pieces: np.ndarray) -> str:
     return vocab.decode(pieces)
 
 
+def decoder(model: bytes | None = None) -> Callable:
+    """An Arrow function from columns of piece ids to the texts they stand for.
+
+    Null stays null. No pieces stand for the empty text. Pieces of a text cut inside a character
+    have a replacement character there.
+    """
+    model = model or default_model()
+
+    @F.arrow_udf("string")
+    def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        whole = pa.array(Vocabulary(model).bytes_of, pa.binary())
+        for rows in columns:
+            joined = pc.binary_join(pa.ListArray.from_arrays(
+                rows.offsets, whole.take(rows.values), mask=rows.is_null() if rows.null_count else None), b"")
+            yield pa.array([None if t is None else t[1:].decode(errors="replace")
+                            for t in joined.to_pylist()], pa.string())
+    return texts
+
+
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
-    """Two distinct sampled segmentations of all ``documents``."""
+    """Two distinct sampled segmentations of all ``documents``, and a digest of the text that the last
+    one stands for."""
     docs = read(spark, base, "documents").select("doc_id", "text")
-    return encode_samples(docs).select("doc_id", "segmentations")
+    last = F.try_element_at("segmentations", F.lit(-1))["pieces"]
+    return encode_samples(docs).select(
+        "doc_id", "segmentations", F.sha2(decoder()(last), 256).alias("decoded_sha256"))

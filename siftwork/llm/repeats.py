@@ -218,7 +218,7 @@ def _remove(window: int, names: list[str], rejoin: bool):
                 _, at, edges = word_codes(part["text"])
                 base, kept, total, removed = 0, [], [], []
                 for i, (text, runs, copy) in enumerate(zip(
-                        texts, part["runs"].to_pylist(), part["copy"].to_pylist())):
+                        texts, part["__runs"].to_pylist(), part["__copy"].to_pylist())):
                     data = (text or "").encode()
                     words = (edges[:, at[i]:at[i + 1]] - base).T
                     base += len(data)
@@ -261,9 +261,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, rejoin: bool = True) -> Da
     for each other.
     """
     last = (1 << 63) - 1
-    given = without(docs, "n_words", "n_removed", "place", "row_key", "runs", "copy")
-    docs = given.withColumns({"place": F.coalesce("doc_id", F.lit(last)),
-                              "row_key": F.xxhash64("doc_id", "text")})
+    given = without(docs, "n_words", "n_removed", "__row", "__runs", "__copy")
+    row = F.xxhash64("doc_id", "text")
+    docs = given.select(F.coalesce("doc_id", F.lit(last)).alias("place"), row.alias("row_key"), "text")
     slim = settled(docs.select("place", "row_key", F.xxhash64("text").alias("print"),
                                F.octet_length("text").alias("bytes")))
     size = slim.agg(F.sum("bytes")).first()[0] or 0
@@ -284,7 +284,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, rejoin: bool = True) -> Da
     told = repeated.where("row_key is not null").withColumn("copy", F.lit(False)).union(copies)
     told = told.groupBy("row_key").agg(F.collect_list("anchors").alias("anchors"),
                                        F.bool_or("copy").alias("copy"))
-    pieces = docs.select("row_key", "place", "text").join(told.where("not copy"), "row_key").mapInArrow(
+    pieces = docs.join(told.where("not copy"), "row_key").mapInArrow(
         _pieces(window, hot),
         "shard bigint, place bigint, row_key bigint, start int, windows int, words binary")
     runs = pieces.withColumn("part", F.pmod("shard", F.lit(8 * parts))).groupBy("part").applyInArrow(
@@ -292,11 +292,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, rejoin: bool = True) -> Da
     runs = runs.groupBy("row_key").agg(
         F.collect_list(F.struct("start", "windows")).alias("runs"), F.lit(False).alias("copy"))
     none = F.array().cast("array<struct<start:int,windows:int>>")
-    marks = runs.union(copies.select("row_key", none, "copy").distinct())
+    marks = runs.union(copies.select("row_key", none, "copy").distinct()).toDF("__row", "__runs", "__copy")
     schema = T.StructType([*given.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    return docs.drop("place").join(marks, "row_key", "left").drop("row_key").withColumn(
-        "copy", F.coalesce("copy", F.lit(False))).mapInArrow(
+    return given.withColumn("__row", row).join(marks, "__row", "left").drop("__row").withColumn(
+        "__copy", F.coalesce("__copy", F.lit(False))).mapInArrow(
         _remove(window, schema.names, rejoin), schema)
 
 

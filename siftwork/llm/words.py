@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text coded at once, unless a single text is longer.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -18,19 +18,12 @@ _LOWER[65:91] += 32
 _VALUE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 5
 _UNBASE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, count: int) -> np.ndarray:
-    have = _powers.get(base)
-    if have is None or len(have) < count:
-        size = max(count, SLICE_BYTES + 1)
-        have = np.full(size, base, np.uint64)
-        have[0] = 1
-        have = np.multiply.accumulate(have)
-        if size <= 2 * SLICE_BYTES:
-            _powers[base] = have
-    return have[:count]
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

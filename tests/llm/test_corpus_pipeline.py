@@ -26,3 +26,37 @@ def test_stages_reject_merge_cut_and_mix(spark):
     assert cut[5]["text"] == seen["language"][5]["text"]
     assert set(seen["source_mix"]) == set(cut) == set(seen["pieces"])
     assert all(len(r["segmentations"]) == 2 for r in seen["pieces"].values())
+
+
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int"
+
+
+def test_different_texts_with_one_id_stay_and_repeated_rows_merge(spark):
+    words = lambda seed, n: " ".join(str(random.Random(seed).random())[2:8] + str(i) for i in range(n))
+    rows = [(1, words(1, 50), "en", "a", 0), (1, words(2, 50), "en", "a", 0), (1, words(2, 50), "en", "a", 0),
+            (None, words(3, 50), "en", "a", 0), (None, words(4, 50), "en", "a", 0), (7, words(4, 50), "en", "a", 0),
+            (8, None, None, None, None), (9, "", None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept)) == sorted(
+        [(1, words(1, 50)), (1, words(2, 50)), (0, words(3, 50)), (7, words(4, 50)), (8, ""), (9, "")])
+
+
+def test_repeated_passes_of_a_document_are_segmented_differently(spark):
+    docs = spark.createDataFrame([(1, "some words to be written in pieces " * 5, "en", "a", 0)] * 4, SCHEMA)
+    found = corpus_pipeline.write_in_pieces(spark, docs, "").collect()
+    assert len({str(r.segmentations) for r in found}) == 4
+
+
+def test_stages_take_empty_tables(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "").checkpoint()
+        assert docs.count() == 0
+
+
+def test_run_writes_every_stage_and_survives_odd_rows(spark, data_root):
+    import os
+
+    out = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
+    assert "segmentations" in out.columns and out.count() > 0

@@ -229,11 +229,21 @@ def test_segmentations_are_distinct_and_decode_to_the_text():
         [ids.tolist() for ids, _, _ in f] for f in got]
 
 
+def all_paths(lattice, start, stop, log_p=0.0):
+    """Every segmentation of a unit with its log probability."""
+    if start == stop:
+        yield (), log_p
+        return
+    for chance, size, piece in lattice.edges(start):
+        for rest, p in all_paths(lattice, start + size, stop, log_p + math.log(chance)):
+            yield (piece, *rest), p
+
+
 def test_segmentations_are_sampled_without_replacement():
     vocab = pieces.Vocabulary(pieces.default_model(), sharpness=0.3)
     unit = np.frombuffer(b" the", np.uint8)
     lattice = pieces.Lattice(vocab, unit, np.array([0]), np.array([4]))
-    chance = {ids: math.exp(p) for ids, p in lattice.paths(0, 4)}
+    chance = {ids: math.exp(p) for ids, p in all_paths(lattice, 0, 4)}
     assert math.isclose(sum(chance.values()), 1, rel_tol=1e-6)
     count, first, both = 6000, collections.Counter(), collections.Counter()
     for found in pieces.sample_segmentations(vocab, ["the"] * count, np.arange(count, dtype=np.uint64), 2):
@@ -250,3 +260,47 @@ def test_encoding_odd_rows(spark):
     got = [(r["doc_id"], r["segmentations"]) for r in pieces.encode_samples(df).collect()]
     assert [s is None for _, s in got] == [True, False, False, False]
     assert pieces.encode_samples(df.where("false")).count() == 0
+
+
+def test_inclusion_chances_weigh_samples_without_bias():
+    vocab = pieces.Vocabulary(pieces.default_model(), sharpness=0.3)
+    for text, samples in (("the", 2), ("there", 3)):
+        count = 6000
+        totals = np.array([sum(np.exp(p - chance) for _, p, chance in found) for found in
+                           pieces.sample_segmentations(vocab, [text] * count, np.arange(count, dtype=np.uint64), samples)])
+        assert abs(totals.mean() - 1) < 5 * totals.std() / count ** 0.5
+
+
+def test_indented_short_lines_are_sampled_without_listing_all_segmentations():
+    import time
+
+    vocab, start = pieces.Vocabulary(pieces.default_model()), time.process_time()
+    texts = [" " * 16 + "return"] * 5 + [" " * 20 + "break"] * 20
+    for text, found in zip(texts, pieces.sample_segmentations(vocab, texts, np.arange(25, dtype=np.uint64), 8)):
+        assert len({tuple(ids) for ids, _, _ in found}) == 8
+        assert all(pieces.decode(vocab, ids) == text for ids, _, _ in found)
+    assert time.process_time() - start < 2
+
+
+def test_a_table_of_pieces_is_decoded(spark):
+    rows = [(1, "Für 你好\n  \x07 end"), (2, ""), (3, None), (4, " lead")]
+    coded = pieces.encode_samples(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = coded.select("doc_id", "text", pieces.decoder()(coded["segmentations"][0]["pieces"]).alias("again"))
+    assert sorted((r.doc_id, r.again) for r in got.collect()) == sorted(rows)
+
+
+def test_a_language_of_copies_is_learned_and_predicted(spark):
+    rnd = np.random.default_rng(4)
+    rows = [("ja nein und oder " * 8, "de")] * 3000
+    rows += [(" ".join(rnd.choice(["the", "of", "with", "when", "why"], 30)), "en") for _ in range(1500)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify(docs, language.fit(docs, rows=200)).groupBy("lang", "lang_pred").count().collect()
+    assert {(r.lang, r.lang_pred) for r in found} == {("de", "de"), ("en", "en")}
+    copies = docs.where("lang = 'de'")
+    assert language.identify(copies, language.fit(copies)).where("lang_pred <> 'de'").count() == 0
+
+
+def test_repeats_keep_columns_of_any_name(spark):
+    row = (1, "some text", 5, "b", 7, 8)
+    docs = spark.createDataFrame([row], "doc_id long, text string, place int, runs string, copy int, row_key int")
+    assert tuple(repeats.remove_repeats(docs).first())[:6] == row
