@@ -31,12 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id. Documents without an id
-    are in no group and stay."""
-    groups = jaccard.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns).union(
-        docs.where("doc_id is null"))
+    """Of near-duplicate documents, keep the one with the smallest id.
+
+    Documents are told apart by id and text, so different texts with one id stay, and of
+    repeated rows one does. Null texts and texts without words are like no other text.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    ids = keyed.select("__row", "doc_id").distinct()
+    kept = ids.join(groups.select(F.col("doc_id").alias("__row"), "component_id").distinct(), "__row").groupBy(
+        "component_id").agg(F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__row"))
+    return keyed.join(kept, "__row").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -47,13 +52,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat documents of small sources until each source has its tempered share."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Repeat documents of small sources until each source has its tempered share. The rows are in
+    the order of their blocks, each of which is a permutation."""
+    return mixing.mix_sources(docs).orderBy("block", "block_order").select(docs.columns)
 
 
 def write_in_pieces(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Two distinct segmentations of each text, in place of the text."""
-    return pieces.encode_samples(docs).drop("text")
+    """Two distinct segmentations of each text, in place of the text. A document that the mixture
+    repeats is segmented anew each time."""
+    numbered = docs.withColumn("__place", F.monotonically_increasing_id())
+    return pieces.encode_samples(numbered, key="__place").drop("text", "__place")
 
 
 STAGES = [
