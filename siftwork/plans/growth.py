@@ -7,7 +7,7 @@ results in DuckDB SQL over views named like the tables, for testing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.expressions import fold, in_day, in_year, month_start, percent, ts
@@ -16,6 +16,7 @@ from siftwork.operators.ranking import top_n
 from siftwork.operators.sequences import date_runs, session_totals
 from siftwork.plans.sqlbits import mean, pct
 from siftwork.sources.tables import read_table
+from siftwork.streaming.io import from_micros, micros
 
 
 def _signups_2026(spark: SparkSession, base: str) -> DataFrame:
@@ -291,6 +292,47 @@ FROM g GROUP BY user_id, sid
 """
 
 
+def peak_concurrent_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """The largest number of sessions open at once in each clock hour, and when it was first reached.
+
+    A session is open from its first event until ``gap_minutes`` after its last, both included. Sessions add
+    one where they open and take one away a microsecond after they end. These changes are summed
+    within each hour, and the number open at its start is carried over from the table of hours.
+    """
+    hour = 3_600_000_000
+    sessions = session_summary(spark, base, gap_minutes).select(
+        micros("session_start").alias("opens"),
+        (micros("session_end") + gap_minutes * 60_000_000 + 1).alias("closes"))
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).cast("bigint").alias("change"))
+    changes = sessions.select(F.inline(F.array(change(F.col("opens"), 1), change(F.col("closes"), -1))))
+    # an hour may have open sessions and no change; there are no more rows than hours
+    span = sessions.agg(F.min("opens").alias("a"), F.max("closes").alias("b")).where("a is not null")
+    hours = span.select(F.explode(F.sequence(F.expr(f"a - pmod(a, {hour})"), F.col("b"), F.lit(hour))).alias("at"))
+    at = changes.union(hours.withColumn("change", F.lit(0).cast("bigint"))).groupBy("at").agg(
+        F.sum("change").alias("change")).withColumn("hour", F.expr(f"at - pmod(at, {hour})"))
+    sofar = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = at.withColumn("open", sofar).groupBy("hour").agg(
+        F.sum("change").alias("change"), F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak"))
+    carried = F.coalesce(F.sum("change").over(
+        Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return peaks.select("hour", (carried + F.col("peak.open")).alias("peak_sessions"), "peak").where(
+        "peak_sessions > 0").select(from_micros("hour").alias("hour_start"), "peak_sessions",
+                                    from_micros(-F.col("peak.before")).alias("peak_at"))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS (SELECT session_start AS a, session_end + INTERVAL 30 MINUTE AS b FROM ({SESSION_SUMMARY_SQL})),
+h AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS h FROM s),
+i AS (SELECT a AS t, 1 AS d, 0 AS e FROM s UNION ALL SELECT b, 0, 1 FROM s UNION ALL SELECT h, 0, 0 FROM h),
+t AS (SELECT t, sum(d) AS d, sum(e) AS e FROM i GROUP BY t),
+n AS (SELECT t, CAST(sum(d) OVER (ORDER BY t) - coalesce(sum(e) OVER (
+        ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS n FROM t),
+k AS (SELECT date_trunc('hour', t) AS hour_start, n AS peak_sessions, t AS peak_at,
+        row_number() OVER (PARTITION BY date_trunc('hour', t) ORDER BY n DESC, t) AS r FROM n)
+SELECT hour_start, peak_sessions, peak_at FROM k WHERE r = 1
+"""
+
+
 def cohort_revenue_ltv(spark: SparkSession, base: str) -> DataFrame:
     """Per signup-month cohort and month since signup: sales, cumulative sales and
     cumulative sales per cohort customer (lifetime value to date).

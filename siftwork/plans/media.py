@@ -4,10 +4,12 @@ than once now and then, so rows identical in every column count once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.expressions import month_start
+from siftwork.functions.expressions import month_start, ratio_half_up
 from siftwork.operators.ranking import top_n
 from siftwork.operators.reshape import pivot_sum
 from siftwork.sources.tables import read_table
@@ -78,3 +80,45 @@ k AS (SELECT *, row_number() OVER (PARTITION BY watch_month ORDER BY total_minut
              AS rn FROM t)
 SELECT watch_month, CAST(rn AS INTEGER) AS movie_rank, movie_id, total_minutes FROM k WHERE rn <= 10
 """
+
+
+def movie_recommendations(spark: SparkSession, base: str, neighbours: int = 50, n: int = 10) -> DataFrame:
+    """Up to ``n`` movies that each viewer has not seen, from what viewers of the same movies watched.
+
+    Two movies are as similar as the share of their viewers who watched both. A movie counts for those that
+    have it among their ``neighbours`` most similar ones. Pairs are formed per viewer, so their
+    number is bounded by the catalogue, and counted before they are shuffled.
+    """
+    seen = read_table(spark, base, "watch_history").select("user_id", "movie_id").distinct()
+    viewers = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
+    both = (seen.toDF("user_id", "a").join(seen.toDF("user_id", "b"), "user_id").where("a < b")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
+    billionths = ratio_half_up(F.col("both") * 10**9, F.expr("va + vb - both"), scale=0, precision=18)
+    alike = both.join(viewers.toDF("a", "va"), "a").join(viewers.toDF("b", "vb"), "b").select(
+        "a", "b", (billionths * F.lit(Decimal("0.000000001"))).alias("similarity"))
+    alike = alike.where("similarity > 0")
+    nearest = top_n(alike.union(alike.select("b", "a", "similarity")), ["a"],
+                    [F.desc("similarity"), F.asc("b")], neighbours)
+    scores = (seen.join(nearest.toDF("movie_id", "other", "similarity"), "movie_id")
+              .groupBy("user_id", F.col("other").alias("movie_id"))
+              .agg(F.sum("similarity").cast("decimal(28,9)").alias("score"))
+              .join(seen, ["user_id", "movie_id"], "left_anti"))
+    best = top_n(scores, ["user_id"], [F.desc("score"), F.asc("movie_id")], n, rank_col="movie_rank")
+    return best.select("user_id", F.col("movie_rank").cast("int").alias("movie_rank"), "movie_id", "score")
+
+
+MOVIE_RECOMMENDATIONS_SQL = """
+WITH s AS (SELECT DISTINCT user_id, movie_id FROM watch_history),
+v AS (SELECT movie_id, count(*) AS n FROM s GROUP BY 1),
+b AS (SELECT x.movie_id AS a, y.movie_id AS b, count(*) AS n FROM s x JOIN s y USING (user_id)
+      WHERE x.movie_id <> y.movie_id GROUP BY 1, 2),
+i AS (SELECT a, b, CAST((2000000000 * b.n + (va.n + vb.n - b.n)) // (2 * (va.n + vb.n - b.n)) AS DECIMAL(18,0))
+             * CAST(0.000000001 AS DECIMAL(10,9)) AS similarity
+      FROM b JOIN v va ON va.movie_id = a JOIN v vb ON vb.movie_id = b),
+k AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS r FROM i WHERE similarity > 0),
+c AS (SELECT s.user_id, k.b AS movie_id, CAST(sum(similarity) AS DECIMAL(28,9)) AS score
+      FROM s JOIN k ON k.a = s.movie_id AND r <= 50 GROUP BY 1, 2),
+t AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS r
+      FROM c ANTI JOIN s USING (user_id, movie_id))
+SELECT user_id, CAST(r AS INTEGER) AS movie_rank, movie_id, score FROM t WHERE r <= 10
+"""

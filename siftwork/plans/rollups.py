@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.expressions import day, in_period, month_start
-from siftwork.plans.sales import DAILY_SALES_SQL, MONTHLY_SALES_SQL, daily_sales, monthly_sales
+from siftwork.plans.sales import (DAILY_SALES_SQL, MONTHLY_SALES_SQL, daily_sales, is_sale,
+                                  monthly_sales)
 from siftwork.sources.storage import if_written, output_dir, shared_root
 from siftwork.sources.tables import read_table
 
@@ -155,3 +156,45 @@ SELECT campaign_id, CAST(logged_at AS DATE) AS activity_date,
        count(*) FILTER (WHERE event_type = 'purchase') AS conversions
 FROM (SELECT DISTINCT * FROM app_logs) WHERE campaign_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+_VALUES_SCHEMA = "order_date date, region string, order_count bigint, amounts binary, month date"
+#: Size of a summary of amounts. It keeps up to some ten thousand values, so ranks are off by about 0.1 %.
+SUMMARY_SIZE = 4096
+
+
+def summarize_order_values(spark: SparkSession, base: str, out: str, start: str | None = None,
+                           end: str | None = None) -> None:
+    """Write the stored summaries of order amounts, one per date and region.
+
+    A summary is a mergeable quantile sketch of bounded size over the amounts of completed or shipped
+    orders. With ``start`` / ``end`` (half-open, dates) only those dates are replaced.
+    """
+    rows = read_table(spark, base, "shop_orders").where(is_sale() & F.col("order_amount").isNotNull())
+    period = None
+    if start or end:
+        period = in_period("order_date", day(start or "0001-01-01"), day(end or "9999-12-31"))
+        rows = rows.where(period)
+    daily = rows.groupBy("order_date", "region").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.kll_sketch_agg_double(F.col("order_amount").cast("double"), F.lit(SUMMARY_SIZE)).alias("amounts"))
+    write_periods(daily, out, "order_date", _VALUES_SCHEMA, period)
+
+
+def read_order_values(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
+    """Typical and top order values per region between two dates, both included, from summaries alone."""
+    days = read_periods(spark, path, "order_date", _VALUES_SCHEMA,
+                        (F.col("order_date") >= day(first)) & (F.col("order_date") <= day(last)))
+    merged = days.groupBy("region").agg(F.sum("order_count").alias("order_count"), F.kll_merge_agg_double(
+        "amounts", F.lit(SUMMARY_SIZE)).alias("amounts"))
+    return merged.select("region", "order_count", *[
+        F.kll_sketch_get_quantile_double("amounts", F.lit(q)).alias(name)
+        for q, name in ((0.5, "median_value"), (0.9, "p90_value"), (0.99, "p99_value"))])
+
+
+def order_value_quantiles(spark: SparkSession, base: str, out: str | None = None, first: str = "2025-03-17",
+                          last: str = "2026-11-20") -> DataFrame:
+    """Write the daily summaries of all dates, then report a range of dates from them."""
+    path = out or output_dir(spark, base, "order_values")
+    summarize_order_values(spark, base, path)
+    return read_order_values(spark, path, first, last)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.expressions import (at_least, day, in_day, in_period, label_is,
+from siftwork.functions.expressions import (at_least, day, fold, in_day, in_period, label_is,
                                             month_start, percent, tier)
 from siftwork.operators.aggregates import above_mean
 from siftwork.operators.ranking import at_group_max, top_n
@@ -310,6 +310,33 @@ SELECT store_id, sales_month, order_count, revenue, prev_revenue,
 """
 
 
+def sales_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, buyers and revenue by month, region and status, with every subtotal and the grand total.
+
+    A column that a subtotal leaves out is NULL, and its flag ``all_...`` tells that apart from orders
+    without a value. Orders are added up per buyer first, so the groupings spread far fewer rows.
+    """
+    per = orders(spark, base).groupBy(month_start("order_date").alias("order_month"), "region",
+                                      fold("status").alias("status"), "customer_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("order_amount").alias("__amount"))
+    keys = {"order_month": "all_months", "region": "all_regions", "status": "all_statuses"}
+    out = per.cube(*keys).agg(
+        *[F.grouping(c).cast("boolean").alias(flag) for c, flag in keys.items()],
+        F.sum("__n").alias("order_count"), F.count_distinct("customer_id").alias("buyer_count"),
+        F.coalesce(F.sum("__amount"), F.lit(0)).cast(MONEY).alias("revenue"))
+    return out.select(*keys, *keys.values(), "order_count", "buyer_count", "revenue")
+
+
+SALES_SUBTOTALS_SQL = """
+WITH o AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, region,
+                  upper(trim(status)) AS status, customer_id, order_amount FROM shop_orders)
+SELECT order_month, region, status, grouping(order_month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
+       grouping(status) = 1 AS all_statuses, count(*) AS order_count, count(DISTINCT customer_id) AS buyer_count,
+       CAST(coalesce(sum(order_amount), 0) AS DECIMAL(28,2)) AS revenue
+FROM o GROUP BY CUBE (order_month, region, status)
+"""
+
+
 def sequence_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Places where the sorted invoice numbers skip or repeat a number."""
     return seq.sequence_gaps(orders(spark, base), "invoice_number", row_id="order_id",

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwork.functions.expressions import day, month_start
+from siftwork.functions.expressions import day, fold, month_start
 from siftwork.sources.tables import read_table
 
 
@@ -109,3 +109,38 @@ SELECT plan, count(*) AS started, count(*) FILTER (WHERE churned) AS churned_90d
                  AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS churn_rate_pct
 FROM s GROUP BY plan
 """
+
+
+def subscription_survival_curve(spark: SparkSession, base: str, observed_until: str = "2027-01-01") -> DataFrame:
+    """Per paid plan, the estimated share of subscriptions that last beyond each number of days.
+
+    A subscription still running at ``observed_until`` says only that it lasted so long. So each day's
+    share of endings is taken among the subscriptions that had lasted as long, and the shares that
+    stayed are multiplied (the product-limit estimate). The windows run over one row per plan and day.
+    """
+    end = F.lit(f"{observed_until} 00:00:00").cast("timestamp_ntz")
+    subs = read_table(spark, base, "subscriptions").select("started_at", "ended_at", fold("plan_type").alias("plan"))
+    subs = subs.where((F.col("plan") != "FREE") & (F.col("started_at") < end)
+                      & (F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("started_at"))))
+    lasted = F.timestamp_diff("DAY", F.col("started_at"), F.least("ended_at", end)).cast("int")
+    days = subs.groupBy("plan", lasted.alias("day")).agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col("ended_at") < end).alias("ended"))
+    longer = Window.partitionBy("plan").orderBy(F.desc("day"))
+    shorter = Window.partitionBy("plan").orderBy("day")
+    return days.withColumn("at_risk", F.sum("__n").over(longer)).where("ended > 0").select(
+        "plan", "day", "at_risk", "ended",
+        F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("survival"))
+
+
+SUBSCRIPTION_SURVIVAL_CURVE_SQL = """
+WITH s AS (SELECT upper(trim(plan_type)) AS plan, coalesce(ended_at < TIMESTAMP '2027-01-01', false) AS gone,
+             CAST(date_sub('day', started_at, least(coalesce(ended_at, TIMESTAMP '2027-01-01'),
+                                                    TIMESTAMP '2027-01-01')) AS INTEGER) AS day
+           FROM subscriptions WHERE upper(trim(plan_type)) <> 'FREE' AND started_at < TIMESTAMP '2027-01-01'
+             AND (ended_at IS NULL OR ended_at >= started_at)),
+d AS (SELECT DISTINCT plan, day FROM s WHERE gone),
+r AS (SELECT d.plan, d.day, count(*) AS at_risk, count(*) FILTER (WHERE gone AND s.day = d.day) AS ended
+      FROM d JOIN s ON s.plan = d.plan AND s.day >= d.day GROUP BY 1, 2)
+SELECT plan, day, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY plan ORDER BY day) AS survival FROM r
+"""

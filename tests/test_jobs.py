@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import oracle
 import pytest
 from pyspark.sql import functions as F
 
@@ -520,3 +521,60 @@ def test_unique_cohort_shortcut_equals_the_distinct_count(spark, data_root):
         exact = conversion_rate(cohort, subs, "user_id", "channel", cohort_user="customer_id")
         assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, exact.collect()),
                                                                      key=str)
+
+
+def test_order_values_of_any_range_come_from_stored_summaries(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "values")
+    rollups.summarize_order_values(spark, folder, out)
+    con = oracle.duck(folder)
+    for first, last in (("2025-03-17", "2026-11-20"), ("2026-02-03", "2026-02-03"), ("2025-01-01", "2026-12-31")):
+        amounts = {}
+        for region, amount in con.sql(f"""
+                SELECT region, CAST(order_amount AS DOUBLE) FROM shop_orders WHERE order_amount IS NOT NULL
+                AND upper(trim(status)) IN ('COMPLETED', 'SHIPPED')
+                AND order_date BETWEEN DATE '{first}' AND DATE '{last}'""").fetchall():
+            amounts.setdefault(region, []).append(amount)
+        found = rollups.read_order_values(spark, out, first, last).collect()
+        assert {r.region: r.order_count for r in found} == {k: len(v) for k, v in amounts.items()}
+        for r in found:
+            values = amounts[r.region]
+            for q, estimate in ((0.5, r.median_value), (0.9, r.p90_value), (0.99, r.p99_value)):
+                assert sum(v < estimate for v in values) <= (q + 0.005) * len(values)
+                assert sum(v <= estimate for v in values) >= (q - 0.005) * len(values)
+
+
+def test_one_day_of_summaries_is_replaced_alone(spark, tmp_path):
+    tables = lambda name, *amounts: write_tables(spark, str(tmp_path / name), {"shop_orders": [
+        order(i, 1, dt.date(2026, 5, 1 + i), amount=a) for i, a in enumerate(amounts)]})
+    out = str(tmp_path / "out")
+    rollups.summarize_order_values(spark, tables("old", "10.00", "20.00"), out)
+    rollups.summarize_order_values(spark, tables("new", "70.00", "80.00"), out, "2026-05-02", "2026-05-03")
+    value = lambda day: rollups.read_order_values(spark, out, day, day).first().median_value
+    assert (value("2026-05-01"), value("2026-05-02")) == (10.0, 80.0)
+
+
+def test_people_are_joined_by_chains_of_typing_errors(spark, tmp_path):
+    from siftwork.plans import identities
+
+    # names and addresses are made up for the test
+    people = [(1, "Zoë Li", "zoe@x.io"), (2, "Zoe Li", "zoé@x.io"), (3, " zoe li ", "ZOEE@x.io "),
+              (4, "Someone Else", "zoe@x.io"), (5, "Zoe Li", "zo@y.io"), (6, "Other", "zoe@x.i"),
+              (7, "A", None), (8, "A", " "), (9, "A", None), (10, "", "q"), (11, "B", "p"), (12, "CC", "pp")]
+    rows = [(i, n, "A", None, e, "ACTIVE", "US", "Web", "web", T0.date(), T0, None) for i, n, e in people]
+    base = write_tables(spark, str(tmp_path / "t"), {"customers": rows})
+    got = {r.customer_id: (r.person_id, r.account_count) for r in identities.customer_identities(spark, base).collect()}
+    # 1 and 2 differ by one letter each in name and email; 3 is one edit from 1; 10 and 11 too
+    assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1), 7: (7, 1), 8: (8, 1),
+                   9: (9, 1), 10: (10, 2), 11: (10, 2), 12: (12, 1)}
+
+
+def test_peak_sessions_span_quiet_hours_and_exact_ends(spark, tmp_path):
+    at = lambda h, m, s=0: dt.datetime(2026, 5, 1, h, m, s)
+    rows = [log(1, 1, "click", at(8, 0)), log(2, 1, "click", at(8, 20)), log(3, 2, "click", at(8, 50)),
+            log(4, 3, "click", at(8, 50, 1)), log(5, 4, "click", at(10, 45))]
+    base = write_tables(spark, str(tmp_path / "t"), {"app_logs": rows})
+    got = [tuple(r) for r in growth.peak_concurrent_sessions(spark, base).orderBy("hour_start").collect()]
+    # the first session is still open at 8:50:00 and no longer at 8:50:01
+    assert got == [(at(8, 0), 2, at(8, 50)), (at(9, 0), 2, at(9, 0)), (at(10, 0), 1, at(10, 45)),
+                   (at(11, 0), 1, at(11, 0))]

@@ -10,6 +10,7 @@ from siftwork.plans import customers, growth, media, catalog, sales
 # Jobs whose plan has a single-partition exchange: each one feeds a window over
 # a small aggregated table (one row per bucket, period or cohort month).
 SMALL_GLOBAL_WINDOWS = {"customer_rfm_scores", "running_total", "running_total_sorted", "running_total_in_period",
+                        "peak_concurrent_sessions",
                         "period_growth", "sequence_gaps", "sequence_islands",
                         "subscription_monthly_metrics"}
 

@@ -35,6 +35,19 @@ COLUMNS = {
         "order_date date, created_at timestamp_ntz, status string, "
         "order_subtotal decimal(18,2), order_total decimal(18,2), "
         "order_amount decimal(18,2), region string, invoice_number bigint",
+    "growth.peak_concurrent_sessions":
+        "hour_start timestamp_ntz, peak_sessions bigint, peak_at timestamp_ntz",
+    "identities.customer_identities":
+        "customer_id bigint, person_id bigint, account_count bigint",
+    "media.movie_recommendations":
+        "user_id bigint, movie_rank int, movie_id bigint, score decimal(28,9)",
+    "rollups.order_value_quantiles":
+        "region string, order_count bigint, median_value double, p90_value double, p99_value double",
+    "sales.sales_subtotals":
+        "order_month date, region string, status string, all_months boolean, all_regions boolean, "
+        "all_statuses boolean, order_count bigint, buyer_count bigint, revenue decimal(28,2)",
+    "subscriptions.subscription_survival_curve":
+        "plan string, day int, at_risk bigint, ended bigint, survival double",
     "customers.anti_join_left_null":
         "customer_id bigint, customer_name string",
     "customers.anti_join_not_exists":
