@@ -17,8 +17,9 @@ from siftwork.llm.common import read
 from siftwork.sources.storage import table_dir
 
 #: A text of some length whose likeliest language has a lower probability is in none of the known
-#: languages. With four of them, 99.9 % of clean texts reached 0.5, and random letters stayed below 0.42.
-LEAST_SCORE = 0.43
+#: languages. With four of them, 99.9 % of clean texts reached this score, and most texts of random
+#: letters did not.
+LEAST_SCORE = 0.52
 #: Texts with fewer characters are too short to be rejected by their score.
 SHORT = 40
 
