@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from siftwork.llm import jaccard, language, pages, pieces, repeats, words
 
@@ -193,6 +194,32 @@ def test_page_text(spark):
     assert [got[10 + i] for i in range(6)] == [f"only page {i} says so" for i in range(6)]
 
 
+@pytest.mark.parametrize("html,text", [
+    # made-up pages
+    ("<div class='site has-sidebar'><article>one <b>two</b></article><div class='sidebar'>no</div></div>", "one two"),
+    ("<a href='#c'>Skip</a><form id='page'><nav>no</nav><article>in a form around the page</article></form>", "in a form around the page"),
+    ("<article class='post comments-open'><p>text<div class='comments'><article>me too</article></div></article>", "text"),
+    ("<div class='ads-wrapper'><main>main</main><div class='related'><article>card</article></div></div>", "main"),
+    ("<div class='related'><article>card</article></div><p>an article without any mark</p>", "an article without any mark"),
+    ("<form><p>page-wide form without marks</p><div class='newsletter'>no</div></form>", "page-wide form without marks"),
+    ("<article>a<![foo[x]]>b<![if !IE]>c<![endif]></article>", "abc"),
+    ("<article><p class='notice'>no<ul><li>yes</ul><p>more</article>", "yes more"),
+    ("<aside><article>no</article></aside>", ""), ("<article></article><p>menu", "")])
+def test_articles_in_ordinary_markup(html, text):
+    assert " ".join("".join((page := pages.PageText(html)).main or page.rest * (not page.marked)).split()) == text
+
+
+def test_parsing_time_grows_with_the_page():
+    import time
+
+    def took(n):
+        start = time.process_time()
+        pages.PageText("<div>" * n + "text</b></i></li>" * n + "<span>" * n + "<p>x" * n)
+        return time.process_time() - start
+    took(1000)
+    assert took(40_000) < 12 * took(8_000)
+
+
 def test_pages_that_share_a_run():
     got = pages.sharing_pages([list("abcx"), list("yabc"), list("abc"), list("abd"), [], list("abcabc")], 3)
     assert got.tolist() == [4, 1, 0, 0, 1, 4, 0, 0, 4, 0, 0, 1, 0, 0, 4, 1, 1, 4, 0, 0]
