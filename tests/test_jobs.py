@@ -578,3 +578,22 @@ def test_peak_sessions_span_quiet_hours_and_exact_ends(spark, tmp_path):
     # the first session is still open at 8:50:00 and no longer at 8:50:01
     assert got == [(at(8, 0), 2, at(8, 50)), (at(9, 0), 2, at(9, 0)), (at(10, 0), 1, at(10, 45)),
                    (at(11, 0), 1, at(11, 0))]
+
+
+def test_event_paths_equal_all_orders_of_all_rows(spark, tmp_path):
+    import random
+
+    from siftwork.plans import paths
+
+    draw, rows = random.Random(6), []
+    for user in range(1, 40):
+        at = T0
+        for _ in range(draw.randint(1, 7)):
+            at += dt.timedelta(minutes=draw.choice([0, 0, 1, 5, 45]))
+            rows.append(log(len(rows), user, draw.choice(["view", "view", "cart", "buy"]), at))
+    base = write_tables(spark, str(tmp_path / "t"), {"app_logs": rows})
+    con = oracle.duck(base)
+    assert oracle.compare(paths.frequent_event_paths(spark, base), con, paths.FREQUENT_EVENT_PATHS_SQL) is None
+    assert paths.frequent_event_paths(spark, base).where("size(path) = 5").count() > 0
+    none = write_tables(spark, str(tmp_path / "none"), {"app_logs": rows[:1]})
+    assert paths.frequent_event_paths(spark, none).count() == 0

@@ -41,6 +41,8 @@ COLUMNS = {
         "customer_id bigint, person_id bigint, account_count bigint",
     "media.movie_recommendations":
         "user_id bigint, movie_rank int, movie_id bigint, score decimal(28,9)",
+    "paths.frequent_event_paths":
+        "path array<string>, user_count bigint, user_share_pct decimal(10,2)",
     "rollups.order_value_quantiles":
         "region string, order_count bigint, median_value double, p90_value double, p99_value double",
     "sales.sales_subtotals":
