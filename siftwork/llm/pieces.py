@@ -7,6 +7,7 @@ import math
 import os
 import random
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from siftwork.llm.common import read, without
 from siftwork.llm.words import mix, prefix_sums, slices, span_codes
 
 #: Bytes of text whose distinct words share one lattice.
-LATTICE_BYTES = 1 << 19
+LATTICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,6 +84,12 @@ class Vocabulary:
         return b"".join([self.bytes_of[i] for i in ids]).decode()[1:]
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes, sharpness: float = 1.0) -> Vocabulary:
+    """The vocabulary, built once for all tasks of a worker."""
+    return Vocabulary(model, sharpness)
+
+
 class Lattice:
     """All segmentations of some units of text, which no piece crosses.
 
@@ -328,7 +335,7 @@ _SAMPLE = T.ArrayType(T.StructType([
 
 def _encode(model: bytes, sharpness: float, samples: int, names: list[str]):
     def run(batches):
-        vocab = Vocabulary(model, sharpness)
+        vocab = _vocabulary(model, sharpness)
         for batch in batches:
             for start, stop in slices(batch["text"], LATTICE_BYTES):
                 part = batch.slice(start, stop - start)
@@ -385,7 +392,7 @@ def decoder(model: bytes | None = None) -> Callable:
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        whole = pa.array(Vocabulary(model).bytes_of, pa.binary())
+        whole = pa.array(_vocabulary(model).bytes_of, pa.binary())
         for rows in columns:
             joined = pc.binary_join(pa.ListArray.from_arrays(
                 rows.offsets, whole.take(rows.values), mask=rows.is_null() if rows.null_count else None), b"")
