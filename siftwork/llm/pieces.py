@@ -22,6 +22,8 @@ from siftwork.llm.words import mix, prefix_sums, slices, span_codes
 
 #: Bytes of text whose distinct words share one lattice.
 LATTICE_BYTES = 1 << 20
+#: Pieces turned back into text at once, unless a single text has more.
+DECODED_PIECES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -394,10 +396,16 @@ def decoder(model: bytes | None = None) -> Callable:
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         whole = pa.array(_vocabulary(model).bytes_of, pa.binary())
         for rows in columns:
-            joined = pc.binary_join(pa.ListArray.from_arrays(
-                rows.offsets, whole.take(rows.values), mask=rows.is_null() if rows.null_count else None), b"")
-            yield pa.array([None if t is None else t[1:].decode(errors="replace")
-                            for t in joined.to_pylist()], pa.string())
+            out, ends, start = [], rows.offsets.to_numpy().astype(np.int64), 0
+            while start < len(rows):
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + DECODED_PIECES, "right")) - 1)
+                ids = rows.values.slice(ends[start], ends[stop] - ends[start])
+                joined = pc.binary_join(pa.ListArray.from_arrays(
+                    pa.array(ends[start:stop + 1] - ends[start], pa.int32()), whole.take(ids)), b"")
+                out += [text[1:].decode(errors="replace") if valid else None for text, valid in zip(
+                    joined.to_pylist(), rows[start:stop].is_valid().to_pylist())]
+                start = stop
+            yield pa.array(out, pa.string())
     return texts
 
 

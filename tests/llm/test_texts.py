@@ -309,6 +309,15 @@ def test_indented_short_lines_are_sampled_without_listing_all_segmentations():
     assert time.process_time() - start < 2
 
 
+def test_pieces_are_decoded_alike_in_any_number_at_once(spark, monkeypatch):
+    vocab, texts = pieces.Vocabulary(pieces.default_model()), ["some words", None, "", "x" * 50, None, "é 漢字"]
+    rows = pa.array([None if t is None else next(pieces.sample_segmentations(
+        vocab, [t], np.zeros(1, np.uint64), 1))[0][0] for t in ["cut off", *texts]], pa.list_(pa.int32()))
+    for most in (1, 7, 1 << 18):
+        monkeypatch.setattr(pieces, "DECODED_PIECES", most)
+        assert next(pieces.decoder().func(iter([rows[1:]]))).to_pylist() == texts
+
+
 def test_a_table_of_pieces_is_decoded(spark):
     rows = [(1, "Für 你好\n  \x07 end"), (2, ""), (3, None), (4, " lead")]
     coded = pieces.encode_samples(spark.createDataFrame(rows, "doc_id long, text string"))
