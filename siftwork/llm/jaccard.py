@@ -17,6 +17,10 @@ from siftwork.llm.words import mix, shingle_set, slices, word_codes
 ROWS = 6
 #: Sets of a group that a task compares with another such block, and those in a leaf.
 BLOCK, LEAF = 1500, 48
+#: Sketches of a band bucket that a task compares with another such block.
+SKETCH_BLOCK = 8_000
+#: What is known of each text before sets are compared.
+SIGNED = "doc_id bigint, mark bigint, n_shingles bigint, print bigint, keys array<bigint>, sketch binary"
 #: Bits of a set's signature.
 BITS = 2048
 
@@ -26,8 +30,20 @@ def band_count(threshold: float, miss: float) -> int:
     return math.ceil(math.log(miss) / math.log(1 - threshold ** ROWS))
 
 
-def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
-    """One 64-bit key per band of ``ROWS`` min-hashes."""
+def sketch_distance(bands: int, threshold: float, miss: float) -> int:
+    """Bits in which the sketches of a pair right at the threshold differ at most, but for a
+    chance of ``miss``. A bit differs when its min-hashes do and their bits are not equal by luck."""
+    n, p = bands * ROWS, (1 - threshold) / 2
+    above = 1.0
+    for k in range(n):
+        above -= math.comb(n, k) * p ** k * (1 - p) ** (n - k)
+        if above < miss:
+            return k
+    return n
+
+
+def band_keys(shingles: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
+    """One 64-bit key per band of ``ROWS`` min-hashes, and a sketch with one bit per min-hash."""
     rng = np.random.default_rng(5)
     factor = rng.integers(0, 2**31, bands * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
     shift = rng.integers(0, 2**32, bands * ROWS).astype(np.uint32)
@@ -40,7 +56,8 @@ def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     key = np.arange(bands, dtype=np.uint64)
     for row in low.reshape(bands, ROWS).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
-    return key
+    bits = np.packbits(mix(low.astype(np.uint64)) >> np.uint64(63) != 0).tobytes()
+    return key, bits.ljust(-(-len(bits) // 8) * 8, b"\0")
 
 
 def _signatures(width: int, bands: int):
@@ -50,16 +67,93 @@ def _signatures(width: int, bands: int):
                 codes, at, _ = word_codes(batch["text"][start:stop], lower=True)
                 sets = [shingle_set(codes[a:b], width) for a, b in zip(at, at[1:])]
                 prints = [int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64)) for s in sets]
-                keys = [band_keys(s, bands).view(np.int64) if len(s) else None for s in sets]
+                keys, sketches = zip(*(band_keys(s, bands) if len(s) else (None, None) for s in sets))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][start:stop], batch["mark"][start:stop],
                      pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array(prints, np.uint64).view(np.int64)),
-                     pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "mark", "n_shingles", "print", "keys"])
+                     pa.array([k if k is None else k.view(np.int64) for k in keys], pa.list_(pa.int64())),
+                     pa.array(sketches, pa.binary())],
+                    ["doc_id", "mark", "n_shingles", "print", "keys", "sketch"])
+    return run
+
+
+def sketch_links(sketches: np.ndarray, most: int) -> np.ndarray:
+    """For each sketch the first one that leads to it in steps of at most ``most`` bits.
+
+    Whatever a step reaches is not compared again, so copies of one text cost one step.
+    """
+    first, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left):
+        start, left = left[0], left[1:]
+        reached = [start]
+        while reached and len(left):
+            near = np.bitwise_count(sketches[left] ^ sketches[reached.pop()]).sum(axis=1) <= most
+            first[left[near]] = start
+            reached.extend(left[near])
+            left = left[~near]
+    return first
+
+
+def _sketched(most: int):
+    """Links between the documents of each cell; the rows of a cell follow each other."""
+    def links(cell: pa.Table) -> pa.RecordBatch:
+        ids = cell["doc_id"].to_numpy()
+        sketches = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        names = np.stack([cell[c].to_numpy() for c in ("key", "left", "right")])
+        starts = np.flatnonzero(np.r_[True, (names[:, 1:] != names[:, :-1]).any(axis=0)])
+        first = np.concatenate([a + sketch_links(sketches[a:b], most)
+                                for a, b in zip(starts, [*starts[1:], len(ids)])])
+        a, b = ids, ids[first]
+        pairs = np.unique(np.stack([a, b])[:, a != b], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    def run(batches):
+        kept = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if kept is None else pa.concat_tables([kept, rows])
+            names = np.stack([rows[c].to_numpy() for c in ("key", "left", "right")])
+            whole = int(np.flatnonzero((names != names[:, -1:]).any(axis=0)).max(initial=-1)) + 1
+            if whole:
+                yield links(rows[:whole])
+            kept = rows[whole:]
+        if kept is not None:
+            yield links(kept)
     return run
 
 
+def _in_blocks(rows: DataFrame, spread: str) -> DataFrame:
+    """A copy of each row for every pair of blocks (``left``, ``right``) that its ``block`` is in.
+    Rows are dealt to as many ``blocks`` as they name by a hash of ``spread``."""
+    return (rows.withColumn("block", F.pmod(F.xxhash64(spread), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
+
+
+def _narrowed(groups: DataFrame, firsts: DataFrame, most: int) -> DataFrame:
+    """Divide ``groups`` of more than ``LEAF`` documents by their sketches.
+
+    Unrelated texts that share a template meet in some band, and chains of such meetings
+    join them all. Within each band bucket, only documents whose sketches are close
+    stay linked; those without such a link are in no group.
+    """
+    wide = groups.groupBy("group").agg((F.count("*") > LEAF).alias("wide"))
+    groups = groups.join(wide, "group")
+    keyed = firsts.join(groups.where("wide"), "doc_id").select(
+        "doc_id", "sketch", F.explode("keys").alias("key"))
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "key", F.ceil(F.col("n") / SKETCH_BLOCK).cast("int").alias("blocks"))
+    cells = _in_blocks(keyed.join(buckets, "key"), "doc_id").select(
+        "key", "left", "right", "doc_id", "sketch")
+    close = cells.repartition("key", "left", "right").sortWithinPartitions(
+        "key", "left", "right").mapInArrow(_sketched(most), "a bigint, b bigint").distinct()
+    return groups.where("not wide").select("doc_id", "group").union(
+        components(close).select("id", "component_id"))
+
+
 def _shingles(width: int):
     def run(batches):
         for batch in batches:
@@ -196,6 +290,21 @@ def _join(percent: int):
     return run
 
 
+def candidate_groups(signed: DataFrame, most: int) -> DataFrame:
+    """``doc_id`` and ``group`` of documents that may be similar to another one.
+
+    ``signed`` has ``doc_id``, ``keys`` and ``sketch``. Documents meet through equal keys, and
+    sketches of similar ones differ in at most ``most`` bits.
+    """
+    keyed = signed.select("doc_id", F.explode("keys").alias("key"))
+    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
+                                    ).where("hub <> last").drop("last")
+    met = keyed.join(hubs, "key").where("doc_id <> hub").select(
+        F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    groups = components(met).select(F.col("id").alias("doc_id"), F.col("component_id").alias("group"))
+    return _narrowed(groups, signed, most)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: float = 1e-9) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100, and close the links to components.
@@ -203,8 +312,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     ``docs`` has ``doc_id`` (bigint) and ``text``. Words are runs of anything but ASCII white
     space, with A-Z in lower case. A text with fewer words is one shingle. Documents with equal
     sets are merged. Sets that may be similar meet through band keys of min-hashes, which
-    miss a pair right at the threshold with probability ``miss``. Each group that
-    meets is joined exactly by a signature tree. Groups too large for one task are
+    miss a pair right at the threshold with probability ``miss``. Large groups that meet are
+    first divided by sketches of the same min-hashes, which miss such a pair as rarely. Each
+    group is then joined exactly by a signature tree. Groups too large for one task are
     split into blocks, and every pair of blocks is joined in a task of its own.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, the smallest
@@ -214,22 +324,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     nothing and have no component. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
-    signed = settled(docs.mapInArrow(
-        _signatures(width, band_count(percent / 100, miss)),
-        "doc_id bigint, mark bigint, n_shingles bigint, print bigint, keys array<bigint>"))
+    bands = band_count(percent / 100, miss)
+    signed = settled(docs.mapInArrow(_signatures(width, bands), SIGNED))
     linkable = signed.where("doc_id is not null and n_shingles > 0")
     merged = settled(linkable.groupBy("n_shingles", "print").agg(
         F.min(F.struct("doc_id", "mark")).alias("first"), F.count_distinct("doc_id").alias("copies"))
         .select("n_shingles", "print", "first.doc_id", "first.mark", "copies"))
     firsts = linkable.join(merged.select("doc_id", "mark", "n_shingles", "print"),
                            ["doc_id", "mark", "n_shingles", "print"])
-    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
-                                    ).where("hub <> last").drop("last")
-    met = keyed.join(hubs, "key").where("doc_id <> hub").select(
-        F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    groups = settled(components(met).select(F.col("id").alias("doc_id"),
-                                            F.col("component_id").alias("group")))
+    groups = settled(candidate_groups(firsts, sketch_distance(bands, percent / 100, miss)))
     members = merged.join(groups, "doc_id").select("doc_id", "mark", "print", "copies", "group")
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
@@ -237,12 +340,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
         "doc_id", "text", "print", "copies", "group", "blocks").mapInArrow(
         _shingles(width), "doc_id bigint, print bigint, copies bigint, group bigint, blocks int, "
                           "shingles binary")
-    block = F.pmod(F.xxhash64("print"), "blocks").cast("int")
-    cells = (shingles.withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("group", F.least("block", "other").alias("left"),
-                     F.greatest("block", "other").alias("right"), "block", "doc_id", "print",
-                     "copies", "shingles"))
+    cells = _in_blocks(shingles, "print").select(
+        "group", "left", "right", "block", "doc_id", "print", "copies", "shingles")
     found = settled(cells.groupBy("group", "left", "right").applyInArrow(
         _join(percent), "a bigint, b bigint, print bigint, links bigint"))
 

@@ -114,6 +114,31 @@ def test_similar_documents_are_grouped_as_by_brute_force(spark, monkeypatch):
     assert got == similar(rows)
 
 
+def test_texts_that_share_a_template_are_not_compared_as_one_group(spark):
+    # made up for the test: a common frame around words of each text's own, and a few near copies
+    frame = " ".join(f"frame{i}" for i in range(110))
+    rows = [(i, 0, f"{frame} " + " ".join(f"own{i}x{j}" for j in range(85))) for i in range(1500)]
+    rows += [(5000 + i, 0, f"{rows[i][2]} more") for i in range(0, 1500, 100)]
+    bands = jaccard.band_count(0.8, 1e-9)
+    signed = spark.createDataFrame(rows, "doc_id bigint, mark bigint, text string").mapInArrow(
+        jaccard._signatures(5, bands), jaccard.SIGNED)
+    groups = jaccard.candidate_groups(signed, jaccard.sketch_distance(bands, 0.8, 1e-9)).collect()
+    group = {r["doc_id"]: r["group"] for r in groups}
+    assert all(group[i] == group[5000 + i] for i in range(0, 1500, 100))
+    assert max(collections.Counter(group.values()).values()) <= 24
+
+
+def test_sketches_are_linked_as_by_brute_force():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**63, (12, 2), dtype=np.uint64)
+    sketches = base[rng.integers(0, 12, 200)] ^ (np.uint64(1) << rng.integers(0, 63, (200, 2), dtype=np.uint64))
+    near = np.bitwise_count(sketches[:, None] ^ sketches[None]).sum(axis=2) <= 3
+    low = np.arange(200)
+    for _ in range(200):
+        low = np.where(near, low[None], 200).min(axis=1)
+    assert (jaccard.sketch_links(sketches, 3) == low).all()
+
+
 def test_similarity_of_odd_rows(spark):
     rows = [(None, "a b", ""), (4, "a b", ""), (4, "a b", ""), (3, "A b", ""), (9, None, "")]
     got = [tuple(r) for r in jaccard.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
