@@ -20,7 +20,7 @@ BLOCK, LEAF = 1500, 48
 #: Sketches of a band bucket that a task compares with another such block.
 SKETCH_BLOCK = 8_000
 #: What is known of each text before sets are compared.
-SIGNED = "doc_id bigint, mark bigint, n_shingles bigint, print bigint, keys array<bigint>, sketch binary"
+SIGNED = "doc_id bigint, mark bigint, n_shingles bigint, print bigint, keys array<bigint>, sketch array<bigint>"
 #: Bits of a set's signature.
 BITS = 2048
 
@@ -42,7 +42,7 @@ def sketch_distance(bands: int, threshold: float, miss: float) -> int:
     return n
 
 
-def band_keys(shingles: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
+def band_keys(shingles: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
     """One 64-bit key per band of ``ROWS`` min-hashes, and a sketch with one bit per min-hash."""
     rng = np.random.default_rng(5)
     factor = rng.integers(0, 2**31, bands * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -56,8 +56,8 @@ def band_keys(shingles: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
     key = np.arange(bands, dtype=np.uint64)
     for row in low.reshape(bands, ROWS).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
-    bits = np.packbits(mix(low.astype(np.uint64)) >> np.uint64(63) != 0).tobytes()
-    return key, bits.ljust(-(-len(bits) // 8) * 8, b"\0")
+    bits = np.packbits(mix(low.astype(np.uint64)) >> np.uint64(63) != 0)
+    return key, np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
 
 
 def _signatures(width: int, bands: int):
@@ -73,7 +73,7 @@ def _signatures(width: int, bands: int):
                      pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array(prints, np.uint64).view(np.int64)),
                      pa.array([k if k is None else k.view(np.int64) for k in keys], pa.list_(pa.int64())),
-                     pa.array(sketches, pa.binary())],
+                     pa.array(sketches, pa.list_(pa.int64()))],
                     ["doc_id", "mark", "n_shingles", "print", "keys", "sketch"])
     return run
 
@@ -99,7 +99,7 @@ def _sketched(most: int):
     """Links between the documents of each cell; the rows of a cell follow each other."""
     def links(cell: pa.Table) -> pa.RecordBatch:
         ids = cell["doc_id"].to_numpy()
-        sketches = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        sketches = cell["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         names = np.stack([cell[c].to_numpy() for c in ("key", "left", "right")])
         starts = np.flatnonzero(np.r_[True, (names[:, 1:] != names[:, :-1]).any(axis=0)])
         first = np.concatenate([a + sketch_links(sketches[a:b], most)
@@ -133,27 +133,6 @@ def _in_blocks(rows: DataFrame, spread: str) -> DataFrame:
             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
 
 
-def _narrowed(groups: DataFrame, firsts: DataFrame, most: int) -> DataFrame:
-    """Divide ``groups`` of more than ``LEAF`` documents by their sketches.
-
-    Unrelated texts that share a template meet in some band, and chains of such meetings
-    join them all. Within each band bucket, only documents whose sketches are close
-    stay linked; those without such a link are in no group.
-    """
-    wide = groups.groupBy("group").agg((F.count("*") > LEAF).alias("wide"))
-    groups = groups.join(wide, "group")
-    keyed = firsts.join(groups.where("wide"), "doc_id").select(
-        "doc_id", "sketch", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
-        "key", F.ceil(F.col("n") / SKETCH_BLOCK).cast("int").alias("blocks"))
-    cells = _in_blocks(keyed.join(buckets, "key"), "doc_id").select(
-        "key", "left", "right", "doc_id", "sketch")
-    close = cells.repartition("key", "left", "right").sortWithinPartitions(
-        "key", "left", "right").mapInArrow(_sketched(most), "a bigint, b bigint").distinct()
-    return groups.where("not wide").select("doc_id", "group").union(
-        components(close).select("id", "component_id"))
-
-
 def _shingles(width: int):
     def run(batches):
         for batch in batches:
@@ -294,15 +273,29 @@ def candidate_groups(signed: DataFrame, most: int) -> DataFrame:
     """``doc_id`` and ``group`` of documents that may be similar to another one.
 
     ``signed`` has ``doc_id``, ``keys`` and ``sketch``. Documents meet through equal keys, and
-    sketches of similar ones differ in at most ``most`` bits.
+    sketches of similar ones differ in at most ``most`` bits. Unrelated texts that share a
+    template meet as well, so only close sketches link. Each document is compared with the
+    first one of its band bucket. Where all are close to that one, the bucket is linked; in
+    any other bucket all documents are compared.
     """
     keyed = signed.select("doc_id", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
-                                    ).where("hub <> last").drop("last")
-    met = keyed.join(hubs, "key").where("doc_id <> hub").select(
-        F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    groups = components(met).select(F.col("id").alias("doc_id"), F.col("component_id").alias("group"))
-    return _narrowed(groups, signed, most)
+    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"),
+                                    F.count("*").alias("n")).where("hub <> last").drop("last")
+    met = keyed.join(hubs, "key").where("doc_id <> hub").groupBy(
+        F.col("doc_id").alias("a"), F.col("hub").alias("b")).agg(F.collect_set(
+            F.struct("key", F.ceil(F.col("n") / SKETCH_BLOCK).cast("int").alias("blocks"))).alias("buckets"))
+    side = lambda c: signed.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"))
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + n)
+    tried = settled(met.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", F.when(apart > most, F.col("buckets")).alias("open")))
+    buckets = tried.select(F.inline("open")).distinct()
+    cells = _in_blocks(signed.select("doc_id", "sketch", F.explode("keys").alias("key"))
+                       .join(buckets, "key"), "doc_id").select("key", "left", "right", "doc_id", "sketch")
+    more = cells.repartition("key", "left", "right").sortWithinPartitions(
+        "key", "left", "right").mapInArrow(_sketched(most), "a bigint, b bigint")
+    return components(tried.where("open is null").select("a", "b").union(more)).select(
+        F.col("id").alias("doc_id"), F.col("component_id").alias("group"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: float = 1e-9) -> DataFrame:
@@ -312,8 +305,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     ``docs`` has ``doc_id`` (bigint) and ``text``. Words are runs of anything but ASCII white
     space, with A-Z in lower case. A text with fewer words is one shingle. Documents with equal
     sets are merged. Sets that may be similar meet through band keys of min-hashes, which
-    miss a pair right at the threshold with probability ``miss``. Large groups that meet are
-    first divided by sketches of the same min-hashes, which miss such a pair as rarely. Each
+    miss a pair right at the threshold with probability ``miss``. Sets that meet are
+    grouped by sketches of the same min-hashes, which miss such a pair as rarely. Each
     group is then joined exactly by a signature tree. Groups too large for one task are
     split into blocks, and every pair of blocks is joined in a task of its own.
 
