@@ -288,13 +288,16 @@ def candidate_groups(signed: DataFrame, most: int) -> DataFrame:
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                         F.lit(0), lambda total, n: total + n)
     tried = settled(met.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", F.when(apart > most, F.col("buckets")).alias("open")))
-    buckets = tried.select(F.inline("open")).distinct()
-    cells = _in_blocks(signed.select("doc_id", "sketch", F.explode("keys").alias("key"))
-                       .join(buckets, "key"), "doc_id").select("key", "left", "right", "doc_id", "sketch")
+        "a", "b", "buckets", (apart > most).alias("far")))
+    listed = tried.select("a", "b", "far", F.inline("buckets"))
+    open_buckets = listed.where("far").select(F.col("b").alias("doc_id"), "key", "blocks").distinct()
+    in_open = listed.join(open_buckets.select("key"), "key", "left_semi").select(
+        F.col("a").alias("doc_id"), "key", "blocks").union(open_buckets)
+    cells = _in_blocks(in_open.join(signed.select("doc_id", "sketch"), "doc_id"), "doc_id").select(
+        "key", "left", "right", "doc_id", "sketch")
     more = cells.repartition("key", "left", "right").sortWithinPartitions(
         "key", "left", "right").mapInArrow(_sketched(most), "a bigint, b bigint")
-    return components(tried.where("open is null").select("a", "b").union(more)).select(
+    return components(tried.where("not far").select("a", "b").union(more)).select(
         F.col("id").alias("doc_id"), F.col("component_id").alias("group"))
 
 
