@@ -22,6 +22,7 @@ from siftwork.sources.storage import if_written, shared_root
 from siftwork.sources.tables import SCHEMAS
 
 EPOCH = "1970-01-01 00:00:00"
+STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, glob: str = "*.parquet",
@@ -104,8 +105,10 @@ def run_until_caught_up(df: DataFrame, sink, checkpoint: str, output_mode: str =
 
     ``state_partitions`` sets the number of partitions of the query's state
     (and of its shuffles) when the checkpoint is first created; Spark keeps it
-    in the checkpoint from then on. The query takes its own copy of the session
-    settings when it starts, so the setting is put back right after the start.
+    in the checkpoint from then on. State grows with the rows and keys seen, so it is kept
+    in RocksDB rather than in Spark's default store, which holds all of it in memory; another store
+    that the session names is left alone. The query takes its own copy of the session
+    settings when it starts, so the settings are put back right after the start.
     """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink is not None:
@@ -113,14 +116,19 @@ def run_until_caught_up(df: DataFrame, sink, checkpoint: str, output_mode: str =
     else:
         writer = writer.format("parquet").option("path", path)
     spark = df.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    if spark.conf.get(STORE).endswith(".HDFSBackedStateStoreProvider"):
+        settings[STORE] = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        # counting the rows of the state would read each key once more before it is written
+        settings["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         query: StreamingQuery = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 

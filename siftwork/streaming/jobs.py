@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from siftwork.functions.expressions import label_is
@@ -199,64 +198,48 @@ def hourly_events_watermark_stream(spark: SparkSession, landing: str, out: str,
     return _read(spark, table, "hour_start timestamp_ntz, events bigint")
 
 
-_SESSION_OUT = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("start_us", T.LongType()),
-    T.StructField("end_us", T.LongType()), T.StructField("event_count", T.LongType()),
-    T.StructField("purchase_count", T.LongType()), T.StructField("removed", T.BooleanType())])
-_SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("events", T.ArrayType(T.LongType())),
-    T.StructField("purchases", T.ArrayType(T.LongType()))])
+#: Groups of users whose sessions are kept together, fixed for the life of a checkpoint.
+USER_GROUPS = 1024
+_SESSION_OUT = ("user_id bigint, start_us bigint, end_us bigint, event_count bigint, purchase_count bigint, "
+                "removed boolean")
 
 
 def _session_update(gap_us: int):
-    """State update for one user: merge the new rows into the stored sessions.
-
-    The state holds the user's sessions as sorted (start, end, events,
-    purchases) arrays. New rows become one-row sessions; everything is sorted
-    by start, and a new session begins wherever a start lies more than
-    ``gap_us`` after the running maximum of the ends before it. The merge is
-    done with numpy array operations, so a user with very many rows in one
-    batch costs a sort, not a Python loop over rows. Sessions that are new or
-    changed are emitted, and a stored session whose start no longer begins a
-    session (it was absorbed by an earlier one) is emitted once more, marked
-    removed.
+    """State update for a group of users: merge their new rows into the stored sessions.
+
+    The state holds the group's sessions as the bytes of five integer columns: user, start,
+    end, events, purchases. New rows become one-row sessions; everything is sorted by user
+    and start, and a new session begins with each user and wherever a start lies more than
+    ``gap_us`` after the latest end before it. All users of the group are merged by the same
+    array operations, so neither many users nor many rows of one user cost a Python
+    loop. Sessions that are new or changed are emitted, and a stored session that
+    was absorbed by an earlier one is emitted once more, marked removed.
     """
     def update(key, frames: Iterator[pd.DataFrame], state):
-        (user,) = key
         new = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            old = [np.asarray(a, dtype=np.int64) for a in state.get]
-        else:
-            old = [np.empty(0, dtype=np.int64) for _ in range(4)]
+        old = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(5, -1)
         t = new["t"].to_numpy(dtype=np.int64)
-        starts = np.concatenate([old[0], t])
-        ends = np.concatenate([old[1], t])
-        events = np.concatenate([old[2], np.ones(len(t), dtype=np.int64)])
-        purchases = np.concatenate([old[3], new["purchase"].to_numpy(dtype=np.int64)])
-        order = np.lexsort((ends, starts))
-        starts, ends, events, purchases = (a[order] for a in (starts, ends, events, purchases))
-        reach = np.maximum.accumulate(ends)
-        begins = np.ones(len(starts), dtype=bool)
-        begins[1:] = starts[1:] - reach[:-1] > gap_us
+        rows = np.concatenate([old, np.stack([new["user_id"].to_numpy(dtype=np.int64), t, t, np.ones_like(t),
+                                              new["purchase"].to_numpy(dtype=np.int64)])], axis=1)
+        order = np.lexsort((rows[2], rows[1], rows[0]))
+        users, starts, ends, events, purchases = rows[:, order]
+        stored = order < old.shape[1]
+        begins = np.r_[True, users[1:] != users[:-1]]
+        # the latest end so far of each user: a higher user's ends outrank all of the one before
+        times, rank = np.unique(ends, return_inverse=True)
+        base = np.cumsum(begins) * len(times)
+        reach = times[np.maximum.accumulate(base + rank) - base]
+        begins[1:] |= starts[1:] - reach[:-1] > gap_us
         first = np.flatnonzero(begins)
-        m_start = starts[first]
-        m_end = np.maximum.reduceat(ends, first)
-        m_events = np.add.reduceat(events, first)
-        m_purchases = np.add.reduceat(purchases, first)
-        merged = set(zip(m_start.tolist(), m_end.tolist(), m_events.tolist(),
-                         m_purchases.tolist()))
-        stored = set(zip(*(a.tolist() for a in old)))
-        changed = [(*m, False) for m in merged - stored]
-        kept_starts = set(m_start.tolist())
-        changed += [(*o, True) for o in stored if o[0] not in kept_starts]
-        state.update((m_start.tolist(), m_end.tolist(), m_events.tolist(), m_purchases.tolist()))
-        cols = list(zip(*changed)) if changed else [()] * 5
-        out = pd.DataFrame({"user_id": [user] * len(changed), "start_us": cols[0],
-                            "end_us": cols[1], "event_count": cols[2], "purchase_count": cols[3]},
-                           dtype="int64")
-        out["removed"] = pd.Series([c[4] for c in changed], dtype="bool")
+        merged = np.stack([users[first], starts[first], np.maximum.reduceat(ends, first),
+                           np.add.reduceat(events, first), np.add.reduceat(purchases, first)])
+        state.update((merged.tobytes(),))
+        changed = merged[:, np.logical_or.reduceat(~stored, first)]
+        absorbed = stored & (starts != merged[1][np.cumsum(begins) - 1])
+        gone = np.stack([users, starts, ends, events, purchases])[:, absorbed]
+        out = pd.DataFrame(np.concatenate([changed, gone], axis=1).T,
+                           columns=["user_id", "start_us", "end_us", "event_count", "purchase_count"])
+        out["removed"] = np.arange(len(out)) >= changed.shape[1]
         yield out
     return update
 
@@ -267,7 +250,7 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
                            gap_minutes: int = 30) -> DataFrame:
     """User sessions (split at silences over ``gap_minutes``) maintained as logs land.
 
-    A custom stateful operator keeps each user's sessions; a late row can
+    A custom stateful operator keeps the sessions of groups of users; a late row can
     extend or join sessions already written. The table is a changelog keyed
     by (user, session start): changed sessions are appended, and a session
     absorbed into an earlier one is appended once more as removed, so the
@@ -275,11 +258,15 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
     """
     table, ckpt = _paths(out)
     logs = landing_stream(spark, landing, "app_logs", glob, files_per_batch)
-    rows = (logs.where(F.col("user_id").isNotNull()).dropDuplicates()
+    # of each row, the state of the de-duplication keeps what sessions need and a hash of the rest
+    rows = (logs.where(F.col("user_id").isNotNull())
             .select("user_id", micros("logged_at").alias("t"),
-                    (F.col("event_type") == "purchase").cast("long").alias("purchase")))
-    sessions = rows.groupBy("user_id").applyInPandasWithState(
-        _session_update(gap_minutes * 60 * 1_000_000), _SESSION_OUT, _SESSION_STATE, "update",
+                    (F.col("event_type") == "purchase").cast("long").alias("purchase"),
+                    F.xxhash64(*logs.columns, *[F.col(c).isNull() for c in logs.columns]).alias("row"))
+            .dropDuplicates())
+    sessions = rows.select("user_id", "t", "purchase", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias(
+        "users")).groupBy("users").applyInPandasWithState(
+        _session_update(gap_minutes * 60 * 1_000_000), _SESSION_OUT, "sessions binary", "update",
         GroupStateTimeout.NoTimeout)
 
     def finish(b: DataFrame) -> DataFrame:

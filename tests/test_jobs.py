@@ -341,6 +341,36 @@ def test_watermark_stream_drops_rows_behind_the_watermark(spark, tmp_path):
     assert got == {T0: 1, T0 + dt.timedelta(hours=9): 1}  # the last hours are still open
 
 
+def test_sessions_of_many_users_are_merged_at_once():
+    import random
+
+    import pandas as pd
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    rnd, state, update = random.Random(5), State(), jobs._session_update(10)
+    seen, current = [], {}
+    for _ in range(4):
+        new = [(rnd.randrange(-3, 40), rnd.randrange(600), rnd.randrange(2)) for _ in range(150)]
+        seen += new
+        (changed,) = update((0,), iter([pd.DataFrame(new, columns=["user_id", "t", "purchase"])]), state)
+        for user, start, *rest, removed in changed.itertuples(index=False):
+            assert removed == (current.pop((user, start), None) is not None and removed)
+            if not removed:
+                current[user, start] = rest
+        want, last = {}, None
+        for user, t, purchase in sorted(seen):
+            if last is None or last[0] != user or t - want[last][0] > 10:
+                last = (user, t)
+                want[last] = [t, 0, 0]
+            want[last] = [t, want[last][1] + 1, want[last][2] + purchase]
+        assert current == want
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_streams_go_on_after_their_tables_are_compacted(spark, tmp_path, monkeypatch, stopped):
     from siftwork.streaming import io
