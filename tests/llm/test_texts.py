@@ -269,6 +269,24 @@ def test_pages_without_marks_lose_what_the_host_repeats_and_nothing_else(spark,
         assert {r["page_id"]: r["text"] for r in pages.main_text(df).collect()} == want
 
 
+def test_marked_articles_lose_a_notice_that_the_host_also_shows_around_articles(spark, monkeypatch):
+    # made-up pages
+    rnd = random.Random(9)
+    prose = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    notice, quoted, teaser = prose(40), prose(40), prose(40)
+    rows, want = [], {}
+    for i in range(24):
+        own = f"{prose(12)} {quoted} {teaser if i == 0 else prose(5)}"
+        inside, around = (f"<p>{notice}</p>", "") if i % 2 else ("", f"<div class='notice'>{notice}</div>")
+        rows.append((i, f"http://h/{i}", f"<body>{around}<article><p>{own}</p>{inside}<p>End</p></article>"
+                                         f"<aside><p>{teaser}</p><p>End</p></aside></body>"))
+        want[i] = f"{own} End"
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for most in (2000, 12):  # the second splits the host
+        monkeypatch.setattr(pages, "HOST_PAGES", most)
+        assert {r["page_id"]: r["text"] for r in pages.main_text(df).collect()} == want
+
+
 def test_segmentations_are_distinct_and_decode_to_the_text():
     vocab = pieces.Vocabulary(pieces.default_model())
     texts = ["Hello  world\nab ▁x é 漢字 \U0001F600\t\r\n end ", "", "a", " x", "the " * 300, "\n\n"]
