@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.expressions import month_start, ratio_half_up
+from siftwork.functions.expressions import month_start
+from siftwork.operators.likeness import nearest_items, suggestions
 from siftwork.operators.ranking import top_n
 from siftwork.operators.reshape import pivot_sum
 from siftwork.sources.tables import read_table
@@ -86,25 +87,13 @@ def movie_recommendations(spark: SparkSession, base: str, neighbours: int = 50,
     """Up to ``n`` movies that each viewer has not seen, from what viewers of the same movies watched.
 
     Two movies are as similar as the share of their viewers who watched both. A movie counts for those that
-    have it among their ``neighbours`` most similar ones. Pairs are formed per viewer, so their
-    number is bounded by the catalogue, and counted before they are shuffled.
+    have it among their ``neighbours`` most similar ones.
     """
-    seen = read_table(spark, base, "watch_history").select("user_id", "movie_id").distinct()
-    viewers = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
-    both = (seen.toDF("user_id", "a").join(seen.toDF("user_id", "b"), "user_id").where("a < b")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
-    billionths = ratio_half_up(F.col("both") * 10**9, F.expr("va + vb - both"), scale=0, precision=18)
-    alike = both.join(viewers.toDF("a", "va"), "a").join(viewers.toDF("b", "vb"), "b").select(
-        "a", "b", (billionths * F.lit(Decimal("0.000000001"))).alias("similarity"))
-    alike = alike.where("similarity > 0")
-    nearest = top_n(alike.union(alike.select("b", "a", "similarity")), ["a"],
-                    [F.desc("similarity"), F.asc("b")], neighbours)
-    scores = (seen.join(nearest.toDF("movie_id", "other", "similarity"), "movie_id")
-              .groupBy("user_id", F.col("other").alias("movie_id"))
-              .agg(F.sum("similarity").cast("decimal(28,9)").alias("score"))
-              .join(seen, ["user_id", "movie_id"], "left_anti"))
-    best = top_n(scores, ["user_id"], [F.desc("score"), F.asc("movie_id")], n, rank_col="movie_rank")
-    return best.select("user_id", F.col("movie_rank").cast("int").alias("movie_rank"), "movie_id", "score")
+    seen = read_table(spark, base, "watch_history").select(
+        F.col("user_id").alias("user"), F.col("movie_id").alias("item")).distinct()
+    best = suggestions(seen, nearest_items(seen, neighbours), n)
+    return best.select(F.col("user").alias("user_id"), F.col("rank").alias("movie_rank"), F.col("item").alias("movie_id"),
+                       (F.col("score") * F.lit(Decimal("0.000000001"))).cast("decimal(28,9)").alias("score"))
 
 
 MOVIE_RECOMMENDATIONS_SQL = """

@@ -87,6 +87,11 @@ def jobs_with_reference_sql():
 
 def scan_output_rows(df) -> list[int]:
     """Rows produced by each Parquet scan of ``df`` after running it (from Spark's metrics)."""
+    return [rows for step, rows in step_output_rows(df) if step == "FileSourceScanExec"]
+
+
+def step_output_rows(df) -> list[tuple[str, int]]:
+    """Each step of the plan of ``df`` that counts its rows, with their number after running it."""
     df.collect()
     out = []
 
@@ -96,8 +101,9 @@ def scan_output_rows(df) -> list[int]:
             return walk(node.executedPlan())
         if name.endswith("QueryStageExec"):
             return walk(node.plan())
-        if name == "FileSourceScanExec":
-            out.append(node.metrics().get("numOutputRows").get().value())
+        rows = node.metrics().get("numOutputRows")
+        if rows.isDefined():
+            out.append((name, rows.get().value()))
         children = node.children()
         for i in range(children.size()):
             walk(children.apply(i))

@@ -8,7 +8,7 @@ import oracle
 import pytest
 from pyspark.sql import functions as F
 
-from siftwork.plans import curation, customers, estimates, growth, layouts, rollups
+from siftwork.plans import curation, customers, estimates, growth, layouts, media, rollups
 from siftwork.sources.tables import SCHEMAS, SchemaMismatch, read_table
 from siftwork.streaming import jobs
 
@@ -627,3 +627,13 @@ def test_event_paths_equal_all_orders_of_all_rows(spark, tmp_path):
     assert paths.frequent_event_paths(spark, base).where("size(path) = 5").count() > 0
     none = write_tables(spark, str(tmp_path / "none"), {"app_logs": rows[:1]})
     assert paths.frequent_event_paths(spark, none).count() == 0
+
+
+def test_a_viewer_of_most_movies_does_not_multiply_the_rows(spark, tmp_path):
+    # made-up viewings: one viewer of 600 movies and 40 viewers of a few of them each
+    seen = [(7, m) for m in range(600)] + [(100 + u, (u * u * k) % 620) for u in range(40) for k in range(1, 9)]
+    base = write_tables(spark, str(tmp_path), {"watch_history": [
+        (i, user, movie, 5, T0, "TV") for i, (user, movie) in enumerate(seen)]})
+    best = media.movie_recommendations(spark, base)
+    assert max(rows for _, rows in oracle.step_output_rows(best)) < 20 * len(seen)
+    assert oracle.compare(best, oracle.duck(base), media.MOVIE_RECOMMENDATIONS_SQL) is None
