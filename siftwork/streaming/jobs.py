@@ -6,8 +6,9 @@ the checkpoint folder ``<out>/_checkpoint`` and maintains the output table
 resumes from the checkpoint. After the whole table has landed the output
 equals the batch job of the same name. Repeated deliveries are dropped by
 Spark's streaming de-duplication, whose state keeps every row seen, however
-far apart the copies arrive; no job uses a watermark that would drop late rows
-except the hourly watermark job, whose purpose that is.
+far apart the copies arrive; the session job keeps a hash of each row with its
+sessions instead. No job uses a watermark that would drop late rows except the
+hourly watermark job, whose purpose that is.
 """
 
 from __future__ import annotations
@@ -208,7 +209,8 @@ def _session_update(gap_us: int):
     """State update for a group of users: merge their new rows into the stored sessions.
 
     The state holds the group's sessions as the bytes of five integer columns: user, start,
-    end, events, purchases. New rows become one-row sessions; everything is sorted by user
+    end, events, purchases; and in order the hashes of all rows seen, so that a repeated
+    delivery counts once. New rows become one-row sessions; everything is sorted by user
     and start, and a new session begins with each user and wherever a start lies more than
     ``gap_us`` after the latest end before it. All users of the group are merged by the same
     array operations, so neither many users nor many rows of one user cost a Python
@@ -217,7 +219,12 @@ def _session_update(gap_us: int):
     """
     def update(key, frames: Iterator[pd.DataFrame], state):
         new = pd.concat(list(frames), ignore_index=True)
-        old = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(5, -1)
+        old, seen = (np.frombuffer(b, dtype=np.int64) for b in (state.get if state.exists else (b"", b"")))
+        old = old.reshape(5, -1)
+        hashes, at = np.unique(new["row"].to_numpy(dtype=np.int64), return_index=True)
+        place = np.searchsorted(seen, hashes)
+        fresh = place == np.searchsorted(seen, hashes, side="right")
+        new, seen = new.iloc[at[fresh]], np.insert(seen, place[fresh], hashes[fresh])
         t = new["t"].to_numpy(dtype=np.int64)
         rows = np.concatenate([old, np.stack([new["user_id"].to_numpy(dtype=np.int64), t, t, np.ones_like(t),
                                               new["purchase"].to_numpy(dtype=np.int64)])], axis=1)
@@ -233,7 +240,7 @@ def _session_update(gap_us: int):
         first = np.flatnonzero(begins)
         merged = np.stack([users[first], starts[first], np.maximum.reduceat(ends, first),
                            np.add.reduceat(events, first), np.add.reduceat(purchases, first)])
-        state.update((merged.tobytes(),))
+        state.update((merged.tobytes(), seen.tobytes()))
         changed = merged[:, np.logical_or.reduceat(~stored, first)]
         absorbed = stored & (starts != merged[1][np.cumsum(begins) - 1])
         gone = np.stack([users, starts, ends, events, purchases])[:, absorbed]
@@ -258,15 +265,12 @@ def session_windows_stream(spark: SparkSession, landing: str, out: str, glob: st
     """
     table, ckpt = _paths(out)
     logs = landing_stream(spark, landing, "app_logs", glob, files_per_batch)
-    # of each row, the state of the de-duplication keeps what sessions need and a hash of the rest
-    rows = (logs.where(F.col("user_id").isNotNull())
-            .select("user_id", micros("logged_at").alias("t"),
-                    (F.col("event_type") == "purchase").cast("long").alias("purchase"),
-                    F.xxhash64(*logs.columns, *[F.col(c).isNull() for c in logs.columns]).alias("row"))
-            .dropDuplicates())
-    sessions = rows.select("user_id", "t", "purchase", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias(
-        "users")).groupBy("users").applyInPandasWithState(
-        _session_update(gap_minutes * 60 * 1_000_000), _SESSION_OUT, "sessions binary", "update",
+    rows = logs.where(F.col("user_id").isNotNull()).select(
+        "user_id", micros("logged_at").alias("t"), (F.col("event_type") == "purchase").cast("long").alias("purchase"),
+        F.xxhash64(*logs.columns, *[F.col(c).isNull() for c in logs.columns]).alias("row"),
+        F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"))
+    sessions = rows.groupBy("users").applyInPandasWithState(
+        _session_update(gap_minutes * 60 * 1_000_000), _SESSION_OUT, "sessions binary, seen binary", "update",
         GroupStateTimeout.NoTimeout)
 
     def finish(b: DataFrame) -> DataFrame:

@@ -629,6 +629,18 @@ def test_event_paths_equal_all_orders_of_all_rows(spark, tmp_path):
     assert paths.frequent_event_paths(spark, none).count() == 0
 
 
+def test_sessions_drop_late_repeats_without_a_second_state(spark, tmp_path):
+    # made-up log rows; two are delivered again later, one of them twice in one file
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    first, other = log(1, 1, "purchase", T0), log(2, 1, "click", T0 + dt.timedelta(minutes=5))
+    _land(spark, landing, 0, [first, other], SCHEMAS["app_logs"])
+    jobs.session_windows_stream(spark, os.path.join(landing, "*"), out)
+    _land(spark, landing, 1, [first, first, other, log(3, 1, "purchase", T0)], SCHEMAS["app_logs"])
+    got = jobs.session_windows_stream(spark, os.path.join(landing, "*"), out).collect()
+    assert [tuple(r) for r in got] == [(1, T0, T0 + dt.timedelta(minutes=5), 3, 2)]
+    assert [d for d in os.listdir(os.path.join(out, "_checkpoint", "state")) if d.isdigit()] == ["0"]
+
+
 def test_a_viewer_of_most_movies_does_not_multiply_the_rows(spark, tmp_path):
     # made-up viewings: one viewer of 600 movies and 40 viewers of a few of them each
     seen = [(7, m) for m in range(600)] + [(100 + u, (u * u * k) % 620) for u in range(40) for k in range(1, 9)]
