Token counts (document_tokens): encode each different word once

Symptom: counting the tokens of all documents is bound by CPU in the Python workers; over 0.51 GB they took 798 CPU seconds a GB, the JVM 13.
Evidence: about 80 % of the tokenizer's time goes into splitting texts by its pattern, again for every occurrence of a word.
Fix: texts are cut into words where the tokenizer splits them anyway; a task encodes batches of the words it does not know yet and adds up remembered lengths. What it remembers is limited to about a million characters.
Effect: at 0.6 GB of input CPU 708 -> 623 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 58 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7094 -> 5393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 159 -> 127 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,13 @@ from siftwork.llm.common import read, without
 
 #: Characters given to the tokenizer at once. Longer texts are cut.
 BATCH_CHARS = 1 << 18
+#: Characters of different words whose numbers of tokens a task remembers.
+KNOWN_CHARS = 1 << 20
 
 _EDGE = re.compile(r"(?<=\S)\s")
+#: A word with the white space before it, up to what follows its first letters, such as a comma.
+#: Python counts the separators 1C to 1F as white space, tokenizers do not.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*(?:[A-Za-z]++(?=[\x00-\x7f]|\Z)|[\S\x1c-\x1f]+)|\s+")
 
 
 def default_tokenizer() -> str:
@@ -26,16 +32,17 @@ def default_tokenizer() -> str:
 
 
 def can_cut(tokenizer: str) -> bool:
-    """Whether a text may be cut where white space begins without changing its tokens.
+    """Whether a text may be cut where white space begins, and after a word's first letters, without changing its tokens.
 
     That holds for byte-level vocabularies that split texts by the usual pattern, in which no token
-    has white space after anything else, and whose special strings hold and swallow no white space.
+    has white space after anything else, and whose special strings hold and swallow no white space
+    and do not begin with a letter.
     """
     parts = json.loads(tokenizer)
     split = parts.get("pre_tokenizer") or {}
     return (split.get("type") == "ByteLevel" and split.get("use_regex", True)
             and not split.get("add_prefix_space") and not parts.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s|^[A-Za-z]", t["content"])
                         for t in parts.get("added_tokens") or ()))
 
 
@@ -48,7 +55,7 @@ def cut(text: str, most: int) -> Iterator[str]:
     yield text[start:]
 
 
-def batches(texts: list[str | None], most: int, cuts: bool) -> Iterator[tuple[list[int], list[str]]]:
+def batches(texts: Iterable[str | None], most: int, cuts: bool) -> Iterator[tuple[list[int], list[str]]]:
     """The texts' pieces with the number of their text, in lists of about ``most`` characters."""
     rows, pieces, held = [], [], 0
     for row, text in enumerate(texts):
@@ -63,6 +70,28 @@ def batches(texts: list[str | None], most: int, cuts: bool) -> Iterator[tuple[li
         yield rows, pieces
 
 
+def word_counter(count: Callable[[list[str]], list[int]], most: int = KNOWN_CHARS) -> Callable:
+    """A function from texts to their numbers of tokens that gives each different word to ``count`` once.
+
+    Most words of a text have come before, and to look one up costs less than to split it into tokens.
+    What is remembered is dropped when it exceeds ``most`` characters.
+    """
+    known: dict[str, int] = {}
+    held = 0
+
+    def totals(texts: list[str]) -> list[int]:
+        nonlocal held
+        if held > most:
+            known.clear()
+            held = 0
+        words = [_WORD.findall(text) for text in texts]
+        new = [word for word in dict.fromkeys(chain.from_iterable(words)) if word not in known]
+        known.update(zip(new, count(new)))
+        held += sum(map(len, new))
+        return [sum(map(known.__getitem__, each)) for each in words]
+    return totals
+
+
 def counter(tokenizer: str, most: int = BATCH_CHARS) -> Callable:
     """An Arrow function from texts to their numbers of tokens."""
     cuts = can_cut(tokenizer)
@@ -75,11 +104,16 @@ def counter(tokenizer: str, most: int = BATCH_CHARS) -> Callable:
         encoder = Tokenizer.from_str(tokenizer)
         encoder.no_truncation()
         encoder.no_padding()
+
+        def encoded(pieces: list[str]) -> list[int]:
+            return [len(tokens) for tokens in encoder.encode_batch_fast(pieces, add_special_tokens=False)]
+
+        lengths = word_counter(encoded) if cuts else encoded
         for texts in columns:
             totals = [0] * len(texts)
-            for rows, pieces in batches(texts.to_pylist(), most, cuts):
-                for row, tokens in zip(rows, encoder.encode_batch_fast(pieces, add_special_tokens=False)):
-                    totals[row] += len(tokens)
+            for rows, pieces in batches((text.as_py() for text in texts), most, cuts):
+                for row, length in zip(rows, lengths(pieces)):
+                    totals[row] += length
             yield pa.array(totals, pa.int64())
     return count
 

@@ -84,9 +84,31 @@ def test_counts_equal_whole_texts_at_any_cut():
                 encoder.encode(text, add_special_tokens=False)), text
 
 
+def test_each_different_word_is_encoded_once():
+    encoder = Tokenizer.from_str(tokens.default_tokenizer())
+    given = []
+
+    def count(words):
+        given.extend(words)
+        return [len(x) for x in encoder.encode_batch_fast(words, add_special_tokens=False)]
+
+    draw = random.Random(6)
+    texts = TEXTS + ["".join(draw.choice(["a", "Zz", " ", "  ", "\n", "\x1c", "!", "\xa0", "9", "'s", "é", "<|endoftext|>"])
+                             for _ in range(draw.randint(1, 80))) for _ in range(200)]
+    whole = [len(encoder.encode(text, add_special_tokens=False)) for text in texts]
+    totals = tokens.word_counter(count)
+    assert totals(texts) == whole and totals(texts[::-1]) == whole[::-1]
+    assert len(given) == len(set(given))
+    forgetful = tokens.word_counter(count, 50)
+    assert [forgetful([text])[0] for text in texts] == whole
+
+
 def test_a_vocabulary_that_changes_white_space_is_not_cut():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         assert not tokens.can_cut(f.read())
+    lettered = tokens.default_tokenizer().replace('"content":"<|endoftext|>"', '"content":"end.of"').replace(
+        '"content": "<|endoftext|>"', '"content": "end.of"')
+    assert not tokens.can_cut(lettered)
 
 
 def test_token_counts_of_odd_rows(spark):
