customer_identities: find near addresses by one shuffle of hashed keys

Symptom: over 0.01 GB of customers the query wrote 151 MB of shuffle data and read 497 MB.
Evidence: each address was shuffled with every text that one removed character leaves of it, joined with itself, and all of that ran twice. Names were treated the same way before it was known which addresses are near. On the small table the multiplied rows were broadcast (86 MB), since their size was underestimated.
Fix: only hashes of the keys are shuffled, with the position of the removed character; a window pairs the texts that meet, and the addresses confirm each pair. Near pairs are stored once for both uses, and only their names are compared.
Effect: at 1 GB of input CPU 578 -> 388 s, shuffle 2.19 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 302 MB; at 6 GB of input CPU 2663 -> 1147 s, shuffle 13.17 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 53 -> 38 s, peak JVM execution memory of a task 353 -> 353 MB; with hot keys, at 1 GB of input CPU 599 -> 392 s, shuffle 2.19 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 302 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from siftwork.sources.storage import shared_root
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    """The rows from the shared checkpoint folder, so that a round does not repeat earlier ones."""
+def settled(df: DataFrame) -> DataFrame:
+    """The rows from the shared checkpoint folder, so that what reads them does not repeat the work before."""
     shared_root(df.sparkSession)
     return df.checkpoint()
 
@@ -28,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of its size. Rows never exceed the number of links, and a round is settled
     before the next one reads it.
     """
-    stars = _settled(links.where("a <> b").select(
+    stars = settled(links.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     seen = None
     while True:
@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
         large = (both.join(_low(both), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct())
         small = large.join(_low(large), "u")
-        stars = _settled(
+        stars = settled(
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(small.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
         now = tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())

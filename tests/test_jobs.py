@@ -599,6 +599,33 @@ def test_people_are_joined_by_chains_of_typing_errors(spark, tmp_path):
                    9: (9, 1), 10: (10, 2), 11: (10, 2), 12: (12, 1)}
 
 
+def test_near_texts_are_paired_by_one_shuffle_of_hashes(spark):
+    import itertools
+    import random
+
+    from siftwork.plans import identities
+
+    draw = random.Random(3)
+    texts = sorted({"".join(draw.choice("aabé") for _ in range(draw.randint(1, 6))) for _ in range(300)})
+    # texts that share an id, as when an id is repeated with another address, are no pair
+    ids = {text: i // 2 if i < 20 else i for i, text in enumerate(texts)}
+    ids[texts[-1]] = None
+
+    def near(a, b):
+        short, long = sorted((a, b), key=len)
+        cuts = {long[:i] + long[i + 1:] for i in range(len(long))}
+        return short in cuts if len(short) < len(long) else len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+
+    expected = {tuple(sorted((ids[a], ids[b]))) for a, b in itertools.combinations(texts[:-1], 2)
+                if near(a, b) and ids[a] != ids[b]}
+    found = identities._near_pairs(spark.createDataFrame([(t, i) for t, i in ids.items()], "email string, id long"),
+                                   "email", "id")
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" in plan
+
+
 def test_peak_sessions_span_quiet_hours_and_exact_ends(spark, tmp_path):
     at = lambda h, m, s=0: dt.datetime(2026, 5, 1, h, m, s)
     rows = [log(1, 1, "click", at(8, 0)), log(2, 1, "click", at(8, 20)), log(3, 2, "click", at(8, 50)),
