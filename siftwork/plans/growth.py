peak_concurrent_sessions: drop repeated logs by a hash, not by all their columns

Symptom: over 0.06 GB of logs the query wrote 246 MB of shuffle data and read 269 MB.
Evidence: half of what is written (124 MB) are whole log rows with their payloads, shuffled only to drop repeated ones before sessions are formed.
Fix: session_summary, which forms the sessions, shuffles user, time, whether the row is a purchase, and a hash of the whole row that also covers where values are null.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 468 s, shuffle 2.43 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2443 -> 2002 s, shuffle 14.71 -> 9.30 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 478 -> 434 s, shuffle 2.28 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -272,11 +272,18 @@ SELECT user_id, min(d) AS streak_start, max(d) AS streak_end,
 
 
 def session_summary(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
-    """Each user's app activity split into sessions at silences over ``gap_minutes``."""
-    logs = read_table(spark, base, "app_logs").where(F.col("user_id").isNotNull()).dropDuplicates()
-    return session_totals(logs, "user_id", "logged_at", gap_minutes * 60, {
+    """Each user's app activity split into sessions at silences over ``gap_minutes``.
+
+    Repeated rows count once. A hash tells a user's rows of one instant apart, so payloads are not shuffled.
+    """
+    logs = read_table(spark, base, "app_logs").where(F.col("user_id").isNotNull())
+    # the hash passes over nulls, so where they are is hashed too
+    row = F.xxhash64(*logs.columns, *[F.col(c).isNull() for c in logs.columns])
+    events = logs.select("user_id", "logged_at", (F.col("event_type") == "purchase").alias("purchase"),
+                         row.alias("row")).dropDuplicates()
+    return session_totals(events, "user_id", "logged_at", gap_minutes * 60, {
         "event_count": F.count(F.lit(1)),
-        "purchase_count": F.count(F.when(F.col("event_type") == "purchase", 1))})
+        "purchase_count": F.count(F.when(F.col("purchase"), 1))})
 
 
 SESSION_SUMMARY_SQL = """

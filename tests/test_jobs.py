@@ -626,6 +626,20 @@ def test_near_texts_are_paired_by_one_shuffle_of_hashes(spark):
     assert "Join" not in plan and "Window" in plan
 
 
+def test_sessions_count_repeated_logs_once_without_shuffling_payloads(spark, tmp_path):
+    from siftwork.plans import growth
+
+    # the second and third row differ only in which column is null
+    log = lambda id, campaign, event, payload: (id, 1, "s", "web", event, campaign, T0, T0, payload)
+    rows = [log(5, 5, "view", "{}"), log(None, 5, "view", "{}"), log(5, None, "view", "{}"), log(5, None, "view", "{}"),
+            log(5, 5, "purchase", "{}"), log(5, 5, "purchase", "{}"), log(5, 5, "purchase", "")]
+    rows += [(9, None, "s", "web", "view", None, T0, T0, "{}")]
+    sessions = growth.session_summary(spark, write_tables(spark, str(tmp_path / "t"), {"app_logs": rows}))
+    assert [tuple(r) for r in sessions.collect()] == [(1, T0, T0, 5, 2)]
+    plan = sessions._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Aggregate" in line and "payload" in line]
+
+
 def test_peak_sessions_span_quiet_hours_and_exact_ends(spark, tmp_path):
     at = lambda h, m, s=0: dt.datetime(2026, 5, 1, h, m, s)
     rows = [log(1, 1, "click", at(8, 0)), log(2, 1, "click", at(8, 20)), log(3, 2, "click", at(8, 50)),
