peak_concurrent_sessions: form the sessions once

Symptom: over 0.06 GB of logs the query took 316 JVM CPU seconds a GB and read 182 MB of shuffle data.
Evidence: sessions were formed a second time, only to learn the first and last hour with an open session.
Fix: hours without a change are filled in from the table of hours, which already knows how many sessions each hour leaves open.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 468 s, shuffle 2.43 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2443 -> 2002 s, shuffle 14.71 -> 9.30 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 478 -> 434 s, shuffle 2.28 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -304,7 +304,7 @@ def peak_concurrent_sessions(spark: SparkSession, base: str, gap_minutes: int =
 
     A session is open from its first event until ``gap_minutes`` after its last, both included. Sessions add
     one where they open and take one away a microsecond after they end. These changes are summed
-    within each hour, and the number open at its start is carried over from the table of hours.
+    within each hour. The number open at its start, and hours without a change, come from the table of hours.
     """
     hour = 3_600_000_000
     sessions = session_summary(spark, base, gap_minutes).select(
@@ -312,19 +312,25 @@ def peak_concurrent_sessions(spark: SparkSession, base: str, gap_minutes: int =
         (micros("session_end") + gap_minutes * 60_000_000 + 1).alias("closes"))
     change = lambda at, by: F.struct(at.alias("at"), F.lit(by).cast("bigint").alias("change"))
     changes = sessions.select(F.inline(F.array(change(F.col("opens"), 1), change(F.col("closes"), -1))))
-    # an hour may have open sessions and no change; there are no more rows than hours
-    span = sessions.agg(F.min("opens").alias("a"), F.max("closes").alias("b")).where("a is not null")
-    hours = span.select(F.explode(F.sequence(F.expr(f"a - pmod(a, {hour})"), F.col("b"), F.lit(hour))).alias("at"))
-    at = changes.union(hours.withColumn("change", F.lit(0).cast("bigint"))).groupBy("at").agg(
-        F.sum("change").alias("change")).withColumn("hour", F.expr(f"at - pmod(at, {hour})"))
+    at = changes.groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour", F.expr(f"at - pmod(at, {hour})"))
     sofar = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
     peaks = at.withColumn("open", sofar).groupBy("hour").agg(
-        F.sum("change").alias("change"), F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak"))
-    carried = F.coalesce(F.sum("change").over(
-        Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return peaks.select("hour", (carried + F.col("peak.open")).alias("peak_sessions"), "peak").where(
-        "peak_sessions > 0").select(from_micros("hour").alias("hour_start"), "peak_sessions",
-                                    from_micros(-F.col("peak.before")).alias("peak_at"))
+        F.sum("change").alias("change"), F.min("at").alias("first"),
+        F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak"))
+    # until the first change of an hour, as many are open as at the end of the hour before
+    start = F.struct(F.lit(0).cast("bigint").alias("open"), (-F.col("hour")).alias("before"))
+    peak = F.when(F.col("first") > F.col("hour"), F.greatest("peak", start)).otherwise(F.col("peak"))
+    by_hour = Window.orderBy("hour")
+    carried = F.coalesce(F.sum("change").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hours = peaks.select("hour", "change", peak.alias("peak"), carried.alias("carried"),
+                         F.coalesce(F.lead("hour").over(by_hour), F.col("hour") + hour).alias("next"))
+    # an hour may have open sessions and no change
+    each = hours.select("*", F.explode(F.sequence("hour", F.col("next") - hour, F.lit(hour))).alias("at"))
+    quiet = F.col("at") > F.col("hour")
+    return each.select(
+        from_micros("at").alias("hour_start"),
+        (F.col("carried") + F.when(quiet, F.col("change")).otherwise(F.col("peak.open"))).alias("peak_sessions"),
+        from_micros(F.when(quiet, F.col("at")).otherwise(-F.col("peak.before"))).alias("peak_at")).where("peak_sessions > 0")
 
 
 PEAK_CONCURRENT_SESSIONS_SQL = f"""

@@ -651,6 +651,16 @@ def test_peak_sessions_span_quiet_hours_and_exact_ends(spark, tmp_path):
                    (at(11, 0), 1, at(11, 0))]
 
 
+def test_peak_sessions_form_the_sessions_once(spark, tmp_path):
+    at = lambda h, m, s=0, us=0: dt.datetime(2026, 5, 1, h, m, s, us)
+    # one of two sessions is closed from the very start of the hour on
+    rows = [log(1, 1, "click", at(8, 29, 59, 999999)), log(2, 2, "click", at(8, 40)), log(3, 3, "click", at(14, 0))]
+    found = growth.peak_concurrent_sessions(spark, write_tables(spark, str(tmp_path / "t"), {"app_logs": rows}))
+    assert [tuple(r) for r in found.orderBy("hour_start").collect()] == [
+        (at(8, 0), 2, at(8, 40)), (at(9, 0), 1, at(9, 0)), (at(14, 0), 1, at(14, 0))]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
 def test_event_paths_equal_all_orders_of_all_rows(spark, tmp_path):
     import random
 
